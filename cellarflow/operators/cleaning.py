@@ -93,10 +93,13 @@ def export_columns(df: DataFrame, file_col: str = INPUT_FILE) -> list[str]:
 
 def clean_sales(raw: DataFrame, run_ts: datetime, file_col: str = "input_file",
                 date_formats: list[str] = parse.SALES_DATE_FORMATS,
-                source_label: str = "sales_raw") -> DataFrame:
+                source_label: str = "sales_raw", with_flags: bool = False) -> DataFrame:
     """Bronze sales: normalized headers, null tokens, empty lines dropped, keys filled
     with UNKNOWN, USD_VOLUME parsed from the first *VOLUME* column, DATE parsed (default
-    2000-01-01), and lineage stamps LOADED_AT and SOURCE_FILE. Repeated lines are kept."""
+    2000-01-01), and lineage stamps LOADED_AT and SOURCE_FILE. Repeated lines are kept.
+
+    With `with_flags`, two audit columns are added: DATE_DEFAULTED (the date was null or
+    matched no format) and AMOUNT_INVALID (a non-null amount text did not parse)."""
     df = normalize_columns(raw)
     file_name = text.normalize_header(file_col)
     exports = [c for c in df.columns if c != file_name]
@@ -111,6 +114,11 @@ def clean_sales(raw: DataFrame, run_ts: datetime, file_col: str = "input_file",
         new_cols["USD_VOLUME"] = parse.usd_amount(F.col(volume))
     new_cols["LOADED_AT"] = F.lit(run_ts).cast("timestamp")
     new_cols["SOURCE_FILE"] = F.lit(source_label)
+    if with_flags:
+        new_cols["DATE_DEFAULTED"] = (parse.date_value(F.col("DATE"), date_formats).isNull()
+                                      if "DATE" in df.columns else F.lit(True))
+        new_cols["AMOUNT_INVALID"] = (parse.amount_is_bad(F.col(volume))
+                                      if volume is not None else F.lit(False))
     return df.withColumns(new_cols)
 
 

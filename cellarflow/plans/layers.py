@@ -39,6 +39,11 @@ class Layers:
     def sales_bronze(self) -> DataFrame:
         return cleaning.clean_sales(self.sales_lines, self.run_ts)
 
+    @cached_property
+    def sales_flagged(self) -> DataFrame:
+        """Bronze sales plus DATE_DEFAULTED and AMOUNT_INVALID audit flags."""
+        return cleaning.clean_sales(self.sales_lines, self.run_ts, with_flags=True)
+
     @cached_property
     def channel_bronze(self) -> DataFrame:
         return cleaning.clean_channel(self.lookup_lines, self.run_ts)

@@ -243,3 +243,107 @@ SELECT d.BTLR_ORG_LVL_C_DESC AS distributor,
 FROM dim_distributor d
 """
 FACT_SALE_IDS_COUNTS_SQL = f"{WITH_STAR} SELECT count(*) AS n FROM fact_unique"
+
+# Bronze sales with the two audit flags, for the reports that need them.
+SALES_FLAGGED_SQL = (
+    "SELECT " + ", ".join(_bronze_col(c) for c in SALES_COLUMNS) + ", INPUT_FILE, "
+    f"COALESCE({money_sql('VOLUME')}, 0::DECIMAL(18,4)) AS USD_VOLUME, "
+    f"{date_value_sql('\"DATE\"')} IS NULL AS DATE_DEFAULTED, "
+    f"(VOLUME IS NOT NULL AND {money_sql('VOLUME')} IS NULL) AS AMOUNT_INVALID "
+    f"FROM ({SALES_KEPT_SQL}) k"
+)
+WITH_FLAGGED = f"{WITH_STAR}, sales_flagged AS ({SALES_FLAGGED_SQL})"
+
+SALES_BY_DISTRIBUTOR_MONTH_SQL = f"""{WITH_STAR}
+SELECT BTLR_ORG_LVL_C_DESC AS distributor, year("DATE")::BIGINT AS year, month("DATE")::BIGINT AS month,
+       sum(USD_VOLUME)::DOUBLE AS total_sales_usd, count(*)::BIGINT AS n_lines
+FROM sales_bronze GROUP BY 1, 2, 3
+"""
+SALES_BY_REGION_MONTH_SQL = f"""{WITH_STAR}
+SELECT REGION AS region_name,
+       CASE WHEN REGION IS NULL OR REGION = '' THEN 'UNK' ELSE substr(upper(REGION), 1, 3) END AS region_code,
+       year("DATE")::BIGINT AS year, month("DATE")::BIGINT AS month, sum(USD_VOLUME)::DOUBLE AS total_sales_usd
+FROM sales_bronze GROUP BY REGION, 3, 4
+"""
+LINE_BRAND_MONTH_BODY = (
+    f"SELECT {brand_sql('BRAND_NM')} AS brand, year(\"DATE\")::BIGINT AS year, month(\"DATE\")::BIGINT AS month, "
+    "sum(USD_VOLUME) AS month_total FROM sales_bronze GROUP BY 1, 2, 3"
+)
+RUNNING_TOTAL_BY_BRAND_SQL = f"""{WITH_STAR}, m AS ({LINE_BRAND_MONTH_BODY})
+SELECT brand, year, month, month_total::DOUBLE AS month_total,
+       (sum(month_total) OVER (PARTITION BY brand ORDER BY year, month ROWS UNBOUNDED PRECEDING))::DOUBLE AS running_total
+FROM m
+"""
+MOVING_AVERAGE_3M_BY_BRAND_SQL = f"""{WITH_STAR}, m AS ({LINE_BRAND_MONTH_BODY})
+SELECT a.brand, a.year, a.month, a.month_total::DOUBLE AS month_total,
+       (SELECT sum(b.month_total) FROM m b WHERE b.brand = a.brand
+          AND b.year * 12 + b.month BETWEEN a.year * 12 + a.month - 2 AND a.year * 12 + a.month)::DOUBLE / 3 AS avg_3m
+FROM m a
+"""
+YOY_GROWTH_BY_BRAND_SQL = f"""{WITH_STAR}, m AS ({LINE_BRAND_MONTH_BODY})
+SELECT a.brand, a.year, a.month, a.month_total::DOUBLE AS month_total, p.month_total::DOUBLE AS prev_year_total,
+       CASE WHEN p.month_total <> 0 THEN (a.month_total::DOUBLE - p.month_total::DOUBLE) / p.month_total::DOUBLE END AS yoy
+FROM m a LEFT JOIN m p ON p.brand = a.brand AND p.year = a.year - 1 AND p.month = a.month
+"""
+PARETO_BRANDS_BY_DISTRIBUTOR_SQL = f"""{WITH_STAR}, t AS (
+  SELECT BTLR_ORG_LVL_C_DESC AS distributor, {brand_sql('BRAND_NM')} AS brand, sum(USD_VOLUME) AS t
+  FROM sales_bronze GROUP BY 1, 2 HAVING sum(USD_VOLUME) > 0),
+r AS (SELECT *, row_number() OVER (PARTITION BY distributor ORDER BY t DESC, brand) AS position,
+             sum(t) OVER (PARTITION BY distributor ORDER BY t DESC, brand ROWS UNBOUNDED PRECEDING) AS upto,
+             sum(t) OVER (PARTITION BY distributor) AS base FROM t)
+SELECT distributor, position::BIGINT AS position, brand, t::DOUBLE AS total_sales_usd,
+       upto::DOUBLE / base::DOUBLE AS cum_share
+FROM r WHERE upto - t < base * 0.8
+"""
+DAILY_SALES_GAP_FILLED_SQL = f"""{WITH_FLAGGED}, d AS (
+  SELECT BTLR_ORG_LVL_C_DESC AS distributor, CAST("DATE" AS DATE) AS day, sum(USD_VOLUME) AS t, count(*) AS n
+  FROM sales_flagged WHERE NOT DATE_DEFAULTED GROUP BY 1, 2),
+s AS (SELECT distributor, min(day) AS f, max(day) AS l FROM d GROUP BY 1),
+g AS (SELECT distributor, CAST(unnest(generate_series(f, l, INTERVAL 1 DAY)) AS DATE) AS day FROM s)
+SELECT g.distributor, g.day, COALESCE(d.t::DOUBLE, 0.0) AS total_sales_usd, COALESCE(d.n, 0)::BIGINT AS n_lines
+FROM g LEFT JOIN d ON g.distributor = d.distributor AND g.day = d.day
+"""
+DISTRIBUTOR_CHANNEL_PIVOT_SQL = f"""{WITH_STAR}, l AS (
+  SELECT s.BTLR_ORG_LVL_C_DESC AS distributor, s.USD_VOLUME AS v, c.TRADE_GROUP_DESC AS g
+  FROM sales_bronze s LEFT JOIN dim_channel c ON s.TRADE_CHNL_DESC = c.TRADE_CHNL_DESC)
+SELECT distributor,
+  COALESCE(sum(v) FILTER (WHERE g = 'GROCERY'), 0)::DOUBLE AS grocery,
+  COALESCE(sum(v) FILTER (WHERE g = 'CONVENIENCE'), 0)::DOUBLE AS convenience,
+  COALESCE(sum(v) FILTER (WHERE g = 'ON PREMISE'), 0)::DOUBLE AS on_premise,
+  COALESCE(sum(v) FILTER (WHERE g = 'LEISURE'), 0)::DOUBLE AS leisure,
+  COALESCE(sum(v) FILTER (WHERE g = 'TRAVEL'), 0)::DOUBLE AS travel,
+  COALESCE(sum(v) FILTER (WHERE g = 'INSTITUTIONAL'), 0)::DOUBLE AS institutional,
+  COALESCE(sum(v) FILTER (WHERE g = 'OTHER'), 0)::DOUBLE AS other,
+  COALESCE(sum(v) FILTER (WHERE g IS NOT NULL AND g NOT IN ('GROCERY', 'CONVENIENCE', 'ON PREMISE', 'LEISURE',
+    'TRAVEL', 'INSTITUTIONAL', 'OTHER')), 0)::DOUBLE AS other_groups,
+  COALESCE(sum(v) FILTER (WHERE g IS NULL), 0)::DOUBLE AS unmatched,
+  sum(v)::DOUBLE AS total
+FROM l GROUP BY 1
+"""
+WEEKLY_SALES_ISO_SQL = f"""{WITH_STAR}
+SELECT isoyear("DATE")::BIGINT AS iso_year, week("DATE")::BIGINT AS iso_week,
+       sum(USD_VOLUME)::DOUBLE AS total_sales_usd, count(*)::BIGINT AS n_lines
+FROM sales_bronze GROUP BY 1, 2
+"""
+TOP_BRANDS_OVERALL_SQL = f"""{WITH_STAR}, t AS (
+  SELECT {brand_sql('BRAND_NM')} AS brand, sum(USD_VOLUME) AS t FROM sales_bronze GROUP BY 1)
+SELECT rank, brand, total_sales_usd FROM (
+  SELECT row_number() OVER (ORDER BY t DESC, brand)::BIGINT AS rank, brand, t::DOUBLE AS total_sales_usd FROM t)
+WHERE rank <= 10
+"""
+BRAND_RANK_PER_DISTRIBUTOR_SQL = f"""{WITH_STAR}, t AS (
+  SELECT BTLR_ORG_LVL_C_DESC AS distributor, {brand_sql('BRAND_NM')} AS brand, sum(USD_VOLUME) AS t
+  FROM sales_bronze GROUP BY 1, 2)
+SELECT distributor, brand, t::DOUBLE AS total_sales_usd,
+       dense_rank() OVER (PARTITION BY distributor ORDER BY t DESC)::BIGINT AS rank FROM t
+"""
+SALES_BY_CHANNEL_GROUP_ROLLUP_SQL = f"""{WITH_STAR}, l AS (
+  SELECT c.TRADE_GROUP_DESC AS trade_group, c.TRADE_TYPE_DESC AS trade_type, s.USD_VOLUME AS v
+  FROM sales_bronze s JOIN dim_channel c ON s.TRADE_CHNL_DESC = c.TRADE_CHNL_DESC)
+SELECT 'type' AS level, trade_group, trade_type, sum(v)::DOUBLE AS total_sales_usd, count(*)::BIGINT AS n_lines
+FROM l GROUP BY 2, 3
+UNION ALL
+SELECT 'group', trade_group, NULL, sum(v)::DOUBLE, count(*)::BIGINT FROM l GROUP BY 2
+UNION ALL
+SELECT 'all', NULL, NULL, sum(v)::DOUBLE, count(*)::BIGINT FROM l
+"""

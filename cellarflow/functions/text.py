@@ -81,3 +81,24 @@ def normalize_header(name: str) -> str:
     if out[:1].isdigit():
         out = "col_" + out
     return out.upper()
+
+
+def strip_accents(c: Column) -> Column:
+    """Decompose (NFD) and drop combining marks. Spark SQL has no Unicode normalization,
+    so this is an Arrow-batched pandas UDF; apply it to distinct values, not raw lines.
+    The batch function is self-contained so it ships to Python workers by value."""
+    from pyspark.sql.functions import pandas_udf
+
+    def batch(values):
+        import unicodedata
+
+        import pandas as pd
+
+        def one(v):
+            if v is None:
+                return None
+            return "".join(ch for ch in unicodedata.normalize("NFD", v) if not unicodedata.combining(ch))
+
+        return pd.Series([one(v) for v in values], dtype=object)
+
+    return pandas_udf(batch, "string")(c)

@@ -347,3 +347,190 @@ SELECT 'group', trade_group, NULL, sum(v)::DOUBLE, count(*)::BIGINT FROM l GROUP
 UNION ALL
 SELECT 'all', NULL, NULL, sum(v)::DOUBLE, count(*)::BIGINT FROM l
 """
+
+# Routed lines after null tokens, with an empty-line flag; nothing dropped or filled.
+SALES_LINES_SQL = (f"SELECT *, (" + " AND ".join(f'"{c}" IS NULL' for c in SALES_COLUMNS)
+                   + f") AS EMPTY_LINE FROM ({SALES_TOKENS_SQL}) t")
+WITH_LINES = f"{WITH_FLAGGED}, lines AS ({SALES_LINES_SQL})"
+
+PARSE_MONEY_VALUES_SQL = f"""{WITH_LINES}
+SELECT VOLUME AS volume_text, COALESCE({money_sql('VOLUME')}, 0::DECIMAL(18,4)) AS usd_volume,
+       {money_sql('VOLUME')} IS NOT NULL AS valid, count(*)::BIGINT AS n_lines
+FROM lines WHERE NOT EMPTY_LINE AND VOLUME IS NOT NULL GROUP BY VOLUME
+"""
+PARSE_DATE_VALUES_SQL = f"""{WITH_LINES}
+SELECT "DATE" AS date_text, {date_format_sql('"DATE"')} AS matched_format, {sale_date_sql('"DATE"')} AS parsed,
+       count(*)::BIGINT AS n_lines
+FROM lines WHERE NOT EMPTY_LINE AND "DATE" IS NOT NULL GROUP BY "DATE"
+"""
+BRAND_NAME_SPLIT_SQL = f"""{WITH_STAR}
+SELECT BRAND_NM AS brand_nm, {brand_sql('BRAND_NM')} AS brand, {flavor_sql('BRAND_NM')} AS flavor,
+       count(*)::BIGINT AS n_lines FROM sales_bronze GROUP BY BRAND_NM
+"""
+BRAND_NAME_VARIANTS_SQL = f"""{WITH_STAR}, n AS (
+  SELECT BRAND_NM, count(*) AS c,
+         upper(strip_accents(regexp_replace({stripped_sql('BRAND_NM')}, '{WS}+', ' ', 'g'))) AS normalized_name
+  FROM sales_bronze WHERE BRAND_NM IS NOT NULL GROUP BY BRAND_NM)
+SELECT normalized_name, count(*)::BIGINT AS n_variants, list_sort(list(BRAND_NM)) AS variants,
+       sum(c)::BIGINT AS n_lines
+FROM n GROUP BY normalized_name HAVING count(*) >= 2
+"""
+BRAND_PREVIEW_SQL = f"""{WITH_STAR}, p AS (SELECT DISTINCT CE_BRAND_FLVR, BRAND_NM FROM sales_bronze)
+SELECT * FROM (
+  SELECT row_number() OVER (ORDER BY CE_BRAND_FLVR NULLS FIRST, BRAND_NM NULLS FIRST)::BIGINT AS rank,
+         CE_BRAND_FLVR, BRAND_NM, {brand_sql('BRAND_NM')} AS brand, {flavor_sql('BRAND_NM')} AS flavor FROM p)
+WHERE rank <= 5
+"""
+BRAND_CODE_FANOUT_REPORT_SQL = f"""{WITH_STAR}, c AS (
+  SELECT CE_BRAND_FLVR, count(DISTINCT COALESCE(BRAND_NM, chr(0) || 'null')) AS n_names, count(*) AS n_lines,
+         sum(USD_VOLUME) AS t FROM sales_bronze GROUP BY 1)
+SELECT CE_BRAND_FLVR, n_names::BIGINT AS n_names, n_lines::BIGINT AS n_lines,
+       (n_lines * (n_names - 1))::BIGINT AS extra_fact_rows, (t * (n_names - 1))::DOUBLE AS extra_usd
+FROM c WHERE n_names > 1
+"""
+UNMATCHED_CHANNEL_REPORT_SQL = f"""{WITH_STAR}
+SELECT s.TRADE_CHNL_DESC AS channel, count(*)::BIGINT AS n_lines, sum(USD_VOLUME)::DOUBLE AS total_sales_usd,
+       upper({stripped_sql('s.TRADE_CHNL_DESC')}) IN (SELECT upper({stripped_sql('TRADE_CHNL_DESC')}) FROM dim_channel)
+         AS near_match
+FROM sales_bronze s WHERE s.TRADE_CHNL_DESC NOT IN (SELECT TRADE_CHNL_DESC FROM dim_channel)
+GROUP BY s.TRADE_CHNL_DESC
+"""
+CHANNEL_LOOKUP_CONFLICTS_SQL = f"""{WITH_STAR}, p AS (SELECT DISTINCT TRADE_CHNL_DESC, TRADE_GROUP_DESC, TRADE_TYPE_DESC FROM channel_bronze)
+SELECT TRADE_CHNL_DESC AS channel, count(*)::BIGINT AS n_variants,
+       list_sort(list_distinct(list(TRADE_GROUP_DESC))) AS groups, list_sort(list_distinct(list(TRADE_TYPE_DESC))) AS types,
+       min({{'g': TRADE_GROUP_DESC, 't': TRADE_TYPE_DESC}}).g AS kept_group,
+       min({{'g': TRADE_GROUP_DESC, 't': TRADE_TYPE_DESC}}).t AS kept_type
+FROM p GROUP BY 1 HAVING count(*) > 1
+"""
+_LOOKUP_TOKENS = "SELECT " + ", ".join(_tok(c) for c in LOOKUP_COLUMNS) + f" FROM ({LATEST_LOOKUP_SQL}) l"
+CLEANING_AUDIT_CHANNEL_SQL = f"""WITH t AS ({_LOOKUP_TOKENS}), d AS (SELECT DISTINCT * FROM t)
+SELECT (SELECT count(*) FROM t)::BIGINT AS rows_in,
+       ((SELECT count(*) FROM t) - (SELECT count(*) FROM d))::BIGINT AS duplicates_removed,
+       (SELECT count(*) FROM d)::BIGINT AS rows_out,
+       CASE WHEN (SELECT count(*) FROM t) > 0 THEN (SELECT count(*) FROM d) * 100.0 / (SELECT count(*) FROM t) END::DOUBLE AS pct_kept,
+       (SELECT count(*) FROM d WHERE TRADE_CHNL_DESC IS NULL)::BIGINT AS filled_channel,
+       (SELECT count(*) FROM d WHERE TRADE_GROUP_DESC IS NULL)::BIGINT AS filled_group,
+       (SELECT count(*) FROM d WHERE TRADE_TYPE_DESC IS NULL)::BIGINT AS filled_type
+"""
+CLEANING_AUDIT_SALES_SQL = f"""{WITH_LINES}, c AS (
+  SELECT count(*) AS rows_in, count(*) FILTER (WHERE EMPTY_LINE) AS empty_rows,
+    count(*) FILTER (WHERE NOT EMPTY_LINE AND "DATE" IS NULL) AS filled_date,
+    count(*) FILTER (WHERE NOT EMPTY_LINE AND CE_BRAND_FLVR IS NULL) AS filled_code,
+    count(*) FILTER (WHERE NOT EMPTY_LINE AND BTLR_ORG_LVL_C_DESC IS NULL) AS filled_distributor,
+    count(*) FILTER (WHERE NOT EMPTY_LINE AND TRADE_CHNL_DESC IS NULL) AS filled_channel,
+    count(*) FILTER (WHERE NOT EMPTY_LINE AND VOLUME IS NOT NULL AND {money_sql('VOLUME')} IS NULL) AS bad_amounts,
+    count(*) FILTER (WHERE NOT EMPTY_LINE AND {date_value_sql('"DATE"')} IS NULL) AS bad_dates
+  FROM lines),
+d AS (SELECT count(*) AS n FROM (SELECT DISTINCT * FROM sales_bronze))
+SELECT rows_in::BIGINT AS rows_in, empty_rows::BIGINT AS empty_rows, (rows_in - empty_rows)::BIGINT AS rows_out,
+  CASE WHEN rows_in > 0 THEN (rows_in - empty_rows) * 100.0 / rows_in END::DOUBLE AS pct_kept,
+  filled_date::BIGINT AS filled_date, filled_code::BIGINT AS filled_code,
+  filled_distributor::BIGINT AS filled_distributor, filled_channel::BIGINT AS filled_channel,
+  bad_amounts::BIGINT AS bad_amounts, bad_dates::BIGINT AS bad_dates,
+  (rows_in - empty_rows - d.n)::BIGINT AS repeated_rows
+FROM c, d
+"""
+_RAW_PROFILE = " UNION ALL ".join(
+    f"SELECT 'raw' AS stage, '{c}' AS column_name, count(*) FILTER (WHERE \"{c}\" IS NULL) AS n, count(*) AS rows, "
+    f"{len(SALES_COLUMNS)} AS columns FROM raw" for c in SALES_COLUMNS)
+_BRONZE_PROFILE_COLS = SALES_COLUMNS + ["INPUT_FILE", "USD_VOLUME", "LOADED_AT", "SOURCE_FILE"]
+_BRONZE_PROFILE = " UNION ALL ".join(
+    f"SELECT 'bronze', '{c}', count(*) FILTER (WHERE \"{c}\" IS NULL), count(*), {len(_BRONZE_PROFILE_COLS)} "
+    "FROM (SELECT *, now() AS LOADED_AT FROM sales_bronze)" for c in _BRONZE_PROFILE_COLS)
+NULL_PROFILE_SALES_SQL = f"""{WITH_LINES}, raw AS (SELECT * EXCLUDE (INPUT_FILE, EMPTY_LINE) FROM lines)
+SELECT stage, column_name, n::BIGINT AS null_count, n * 100.0 / rows AS null_pct, rows::BIGINT AS rows,
+       columns::BIGINT AS columns
+FROM ({_RAW_PROFILE} UNION ALL {_BRONZE_PROFILE}) p WHERE n > 0
+"""
+MEASURE_STATS_SQL = f"""{WITH_STAR}
+SELECT 'sales_bronze' AS table_name, min(USD_VOLUME)::DOUBLE AS min_usd, max(USD_VOLUME)::DOUBLE AS max_usd,
+       avg(USD_VOLUME)::DOUBLE AS mean_usd FROM sales_bronze
+UNION ALL
+SELECT 'fact_sales', min(USD_VOLUME)::DOUBLE, max(USD_VOLUME)::DOUBLE, avg(USD_VOLUME)::DOUBLE FROM fact_sales
+"""
+COUNT_DISTINCT_REGION_KEYS_SQL = f"{WITH_STAR} SELECT count(DISTINCT region_id)::BIGINT AS n_region_keys FROM fact_sales"
+FACT_DIMENSION_INTEGRITY_SQL = f"{WITH_STAR} " + " UNION ALL ".join(
+    f"SELECT '{k}' AS key_column, count(*)::BIGINT AS fact_rows, count(*) FILTER (WHERE f.{k} IS NULL)::BIGINT AS null_keys, "
+    f"count(*) FILTER (WHERE f.{k} IS NOT NULL AND f.{k} NOT IN (SELECT {k} FROM {d}))::BIGINT AS orphan_keys "
+    "FROM fact_sales f"
+    for k, d in [("brand_id", "dim_brand"), ("distributor_id", "dim_distributor"),
+                 ("channel_id", "dim_channel"), ("region_id", "dim_region")])
+RECONCILE_BRONZE_FACT_SQL = f"""{WITH_STAR}, b AS (SELECT count(*) AS r, COALESCE(sum(USD_VOLUME), 0) AS u FROM sales_bronze),
+f AS (SELECT count(*) AS r, COALESCE(sum(USD_VOLUME), 0) AS u FROM fact_sales)
+SELECT b.r::BIGINT AS bronze_rows, b.u::DECIMAL(38,4) AS bronze_usd, f.r::BIGINT AS fact_rows,
+       f.u::DECIMAL(38,4) AS fact_usd, (f.r - b.r)::BIGINT AS fanout_rows, (f.u - b.u)::DECIMAL(38,4) AS fanout_usd
+FROM b, f
+"""
+QUARANTINE_INVALID_SALES_SQL = f"""{WITH_LINES}, r AS (
+  SELECT l.INPUT_FILE, l."DATE", l.CE_BRAND_FLVR, l.BTLR_ORG_LVL_C_DESC, l.TRADE_CHNL_DESC, l.VOLUME,
+    list_filter([
+      CASE WHEN l.VOLUME IS NOT NULL AND {money_sql('l.VOLUME')} IS NULL THEN 'bad_amount' END,
+      CASE WHEN l."DATE" IS NOT NULL AND {date_value_sql('l."DATE"')} IS NULL THEN 'bad_date' END,
+      CASE WHEN l.VOLUME IS NULL THEN 'missing_amount' END,
+      CASE WHEN l.CE_BRAND_FLVR IS NULL THEN 'missing_code' END,
+      CASE WHEN l."DATE" IS NULL THEN 'missing_date' END,
+      CASE WHEN l.BTLR_ORG_LVL_C_DESC IS NULL THEN 'missing_distributor' END,
+      CASE WHEN c.TRADE_CHNL_DESC IS NULL THEN 'unknown_channel' END], lambda x: x IS NOT NULL) AS reasons
+  FROM lines l LEFT JOIN dim_channel c ON l.TRADE_CHNL_DESC = c.TRADE_CHNL_DESC WHERE NOT l.EMPTY_LINE)
+SELECT * FROM r WHERE len(reasons) > 0
+"""
+FILE_INGEST_SUMMARY_SQL = f"""{WITH_LINES}, p AS (
+  SELECT INPUT_FILE AS path, count(*) AS n_lines, count(*) FILTER (WHERE EMPTY_LINE) AS n_empty FROM lines GROUP BY 1),
+b AS (SELECT INPUT_FILE AS path, sum(USD_VOLUME) AS usd_total,
+        min("DATE") FILTER (WHERE NOT DATE_DEFAULTED) AS min_date, max("DATE") FILTER (WHERE NOT DATE_DEFAULTED) AS max_date,
+        count(*) FILTER (WHERE DATE_DEFAULTED) AS n_default_dates FROM sales_flagged GROUP BY 1)
+SELECT p.path, p.n_lines::BIGINT AS n_lines, p.n_empty::BIGINT AS n_empty,
+       COALESCE(b.usd_total, 0)::DECIMAL(38,4) AS usd_total, b.min_date, b.max_date,
+       COALESCE(b.n_default_dates, 0)::BIGINT AS n_default_dates, o.landed_at, o.content_md5
+FROM p LEFT JOIN b ON p.path = b.path LEFT JOIN landing_objects o ON o.path = p.path
+"""
+RESENT_FILE_DETECTION_SQL = """
+WITH f AS (SELECT path, landed_at, content_md5,
+                  row_number() OVER (PARTITION BY content_md5 ORDER BY landed_at, path) AS rn
+           FROM landing_objects WHERE suffix(path, '.csv') AND contains(lower(path), 'sales'))
+SELECT c.content_md5, o.path AS original_path, c.path AS copy_path, c.landed_at AS copy_landed_at,
+       (SELECT count(*) FROM sales_raw s WHERE s.input_file = c.path)::BIGINT AS copy_lines
+FROM f c JOIN f o ON c.content_md5 = o.content_md5 AND o.rn = 1 WHERE c.rn > 1
+"""
+LATE_ARRIVALS_REPORT_SQL = f"""{WITH_LINES}, files AS (SELECT DISTINCT INPUT_FILE AS path FROM lines),
+d AS (SELECT s.INPUT_FILE AS path, date_diff('day', CAST(s."DATE" AS DATE), CAST(o.landed_at AS DATE)) AS lag
+      FROM sales_flagged s JOIN landing_objects o ON o.path = s.INPUT_FILE WHERE NOT s.DATE_DEFAULTED)
+SELECT f.path, o.landed_at, count(d.lag)::BIGINT AS n_dated, count(*) FILTER (WHERE d.lag > 30)::BIGINT AS n_late,
+       max(d.lag)::BIGINT AS max_lag_days
+FROM files f JOIN landing_objects o ON o.path = f.path LEFT JOIN d ON d.path = f.path
+GROUP BY f.path, o.landed_at
+"""
+_RAW_CONTENT = ", ".join(f'"{c}"' for c in SALES_COLUMNS)
+DUPLICATE_LINE_REPORT_SQL = f"""WITH r AS ({ROUTED_SALES_SQL}),
+pc AS (SELECT input_file AS path, {_RAW_CONTENT}, count(*) AS n FROM r GROUP BY ALL),
+sp AS (SELECT {_RAW_CONTENT}, count(*) AS nf FROM pc GROUP BY ALL),
+j AS (SELECT pc.path, pc.n, sp.nf FROM pc JOIN sp ON """ + " AND ".join(
+    f'pc."{c}" IS NOT DISTINCT FROM sp."{c}"' for c in SALES_COLUMNS) + """)
+SELECT path, sum(n)::BIGINT AS n_lines, (sum(n) - count(*))::BIGINT AS repeats_within,
+       COALESCE(sum(n) FILTER (WHERE nf > 1), 0)::BIGINT AS shared_lines
+FROM j GROUP BY path
+"""
+HOT_KEY_SKEW_REPORT_SQL = f"""{WITH_STAR}, c AS (""" + " UNION ALL ".join(
+    f"SELECT '{c}' AS column_name, CAST({c} AS VARCHAR) AS value, count(*) AS n FROM sales_bronze GROUP BY 2"
+    for c in ["CE_BRAND_FLVR", "BTLR_ORG_LVL_C_DESC", "OUTLET_CD", "TRADE_CHNL_DESC"]) + """),
+r AS (SELECT *, row_number() OVER (PARTITION BY column_name ORDER BY n DESC, value NULLS FIRST) AS rank FROM c)
+SELECT column_name, rank::BIGINT AS rank, value, n::BIGINT AS n_lines,
+       n / (SELECT count(*) FROM sales_bronze) AS share FROM r WHERE rank <= 3
+"""
+_VERSIONS = f"""v AS (SELECT input_file AS version, {', '.join(_tok(c) for c in LOOKUP_COLUMNS)}
+  FROM channel_raw WHERE suffix(input_file, '.csv') AND contains(lower(input_file), 'channel')
+    AND NOT contains(lower(input_file), 'sales')),
+vd AS (SELECT DISTINCT version, """ + ", ".join(f"COALESCE(\"{c}\", 'UNKNOWN') AS \"{c}\"" for c in LOOKUP_COLUMNS) + """ FROM v),
+red AS (SELECT version, TRADE_CHNL_DESC AS channel,
+          min({'g': TRADE_GROUP_DESC, 't': TRADE_TYPE_DESC}) AS k FROM vd GROUP BY 1, 2)"""
+LOOKUP_VERSION_DIFF_SQL = f"""WITH {_VERSIONS},
+vs AS (SELECT version, row_number() OVER (ORDER BY version DESC) AS pos FROM (SELECT DISTINCT version FROM red)),
+n AS (SELECT r.channel, r.k FROM red r JOIN vs ON r.version = vs.version AND vs.pos = 1),
+o AS (SELECT r.channel, r.k FROM red r JOIN vs ON r.version = vs.version AND vs.pos = 2),
+j AS (SELECT COALESCE(o.channel, n.channel) AS channel, o.k.g AS old_group, o.k.t AS old_type,
+             n.k.g AS new_group, n.k.t AS new_type
+      FROM o FULL JOIN n ON o.channel = n.channel WHERE (SELECT count(*) FROM vs) >= 2)
+SELECT channel, CASE WHEN old_group IS NULL THEN 'added' WHEN new_group IS NULL THEN 'removed' ELSE 'changed' END AS change,
+       old_group, old_type, new_group, new_type
+FROM j WHERE old_group IS NULL OR new_group IS NULL OR old_group <> new_group OR old_type <> new_type
+"""

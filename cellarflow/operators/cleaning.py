@@ -132,3 +132,33 @@ def clean_channel(lookup_lines: DataFrame, run_ts: datetime, file_col: str = "in
                                          if isinstance(f.dataType, StringType)])
     return df.withColumns({"LOADED_AT": F.lit(run_ts).cast("timestamp"),
                            "SOURCE_FILE": F.lit(source_label)})
+
+
+# Legacy export headers and their current-layout names.
+LEGACY_HEADER_MAP = {"DATA": "DATE", "VOLUME_USD": "VOLUME", "REGIAO": "REGION"}
+HARMONIZED_COLUMNS = ["DATE", "CE_BRAND_FLVR", "BRAND_NM", "BTLR_ORG_LVL_C_DESC", "TRADE_CHNL_DESC",
+                      "VOLUME", "REGION", "INPUT_FILE", "USD_VOLUME"]
+
+
+def clean_legacy_sales(raw: DataFrame, file_col: str = "input_file") -> DataFrame:
+    """Legacy-layout lines in the current bronze shape: headers mapped by name, null
+    tokens, blank lines dropped, keys filled, day-first dates and decimal-comma amounts."""
+    df = normalize_columns(raw)
+    df = df.toDF(*[LEGACY_HEADER_MAP.get(c, c) for c in df.columns])
+    file_name = text.normalize_header(file_col)
+    exports = [c for c in df.columns if c != file_name]
+    df = nullify_tokens(df, exports)
+    df = drop_empty_rows(df, exports)
+    df = fill_unknown(df, SALES_KEY_COLUMNS)
+    return df.withColumns({
+        "DATE": parse.sale_date(F.col("DATE"), parse.LEGACY_DATE_FORMATS),
+        "USD_VOLUME": F.coalesce(parse.legacy_money_value(F.col("VOLUME")), F.lit(0).cast(parse.MONEY_TYPE)),
+    })
+
+
+def harmonize_layouts(current_bronze: DataFrame, legacy_bronze: DataFrame) -> DataFrame:
+    """Union of current and legacy bronze lines in one shape, with their layout."""
+    def shaped(df: DataFrame, layout: str) -> DataFrame:
+        cols = [F.col(c) if c in df.columns else F.lit(None).cast("string").alias(c) for c in HARMONIZED_COLUMNS]
+        return df.select(*cols, F.lit(layout).alias("layout"))
+    return shaped(current_bronze, "current").unionByName(shaped(legacy_bronze, "legacy"))

@@ -24,3 +24,11 @@ def sales_bronze(spark: SparkSession, data_dir: str, run_ts: datetime | None = N
 def channel_bronze(spark: SparkSession, data_dir: str, run_ts: datetime | None = None) -> DataFrame:
     """The cleaned current channel lookup."""
     return Layers(spark, data_dir, run_ts).channel_bronze
+
+
+def harmonize_legacy_exports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Current and legacy-layout sales lines in one bronze shape, with their layout."""
+    from cellarflow.operators import cleaning
+
+    legacy = cleaning.clean_legacy_sales(tables.legacy_sales_raw(spark, data_dir))
+    return cleaning.harmonize_layouts(Layers(spark, data_dir).sales_bronze, legacy)

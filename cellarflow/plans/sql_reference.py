@@ -534,3 +534,21 @@ SELECT channel, CASE WHEN old_group IS NULL THEN 'added' WHEN new_group IS NULL
        old_group, old_type, new_group, new_type
 FROM j WHERE old_group IS NULL OR new_group IS NULL OR old_group <> new_group OR old_type <> new_type
 """
+
+LEGACY_COLUMNS = ["DATA", "CE_BRAND_FLVR", "BRAND_NM", "BTLR_ORG_LVL_C_DESC", "TRADE_CHNL_DESC", "VOLUME_USD", "REGIAO"]
+_LEGACY_KEPT = ("SELECT * FROM (SELECT " + ", ".join(_tok(c) for c in LEGACY_COLUMNS)
+                + ", input_file FROM legacy_sales_raw) t WHERE NOT ("
+                + " AND ".join(f'"{c}" IS NULL' for c in LEGACY_COLUMNS) + ")")
+HARMONIZE_LEGACY_EXPORTS_SQL = f"""{WITH_STAR}
+SELECT "DATE", CE_BRAND_FLVR, BRAND_NM, BTLR_ORG_LVL_C_DESC, TRADE_CHNL_DESC, VOLUME, REGION, INPUT_FILE, USD_VOLUME,
+       'current' AS layout FROM sales_bronze
+UNION ALL
+SELECT COALESCE(CASE WHEN regexp_full_match(COALESCE(DATA, 'UNKNOWN'), '[0-9]{{2}}/[0-9]{{2}}/[0-9]{{4}}')
+                     THEN try_strptime(COALESCE(DATA, 'UNKNOWN'), '%d/%m/%Y') END, TIMESTAMP '2000-01-01 00:00:00'),
+       COALESCE(CE_BRAND_FLVR, 'UNKNOWN'), BRAND_NM, COALESCE(BTLR_ORG_LVL_C_DESC, 'UNKNOWN'),
+       COALESCE(TRADE_CHNL_DESC, 'UNKNOWN'), VOLUME_USD, REGIAO, input_file,
+       COALESCE(CASE WHEN regexp_full_match(VOLUME_USD, '-?[0-9]+(,[0-9]+)?')
+                     THEN TRY_CAST(replace(VOLUME_USD, ',', '.') AS DECIMAL(18,4)) END, 0::DECIMAL(18,4)),
+       'legacy'
+FROM ({_LEGACY_KEPT}) l
+"""

@@ -44,3 +44,9 @@ def test_fact_sale_ids_unique_and_complete(spark, sf0001):
     assert df.select("sale_id").distinct().count() == n
     again = silver.fact_sale_ids(spark, sf0001).repartition(5)
     assert sorted(map(tuple, df.collect())) == sorted(map(tuple, again.collect()))
+
+
+@pytest.mark.parametrize("folder", ["sf001", "odd"])
+def test_harmonized_layouts_match_reference_sql(spark, request, folder):
+    data_dir = request.getfixturevalue(folder)
+    assert_matches_sql(bronze.harmonize_legacy_exports(spark, data_dir), ref.HARMONIZE_LEGACY_EXPORTS_SQL, data_dir)

@@ -15,6 +15,18 @@ def run_time(run_ts: datetime | None = None) -> datetime:
     return datetime.now(timezone.utc).replace(microsecond=0)
 
 
+def ensure_checkpoint_dir(spark: SparkSession) -> str:
+    """The session's checkpoint folder (`spark.checkpoint.dir`); where none is set, a
+    folder under the warehouse (shared storage on a cluster) is set and returned."""
+    base = spark.sparkContext.getCheckpointDir()
+    if not base:
+        base = spark.conf.get("spark.checkpoint.dir", None)
+        if not base:
+            base = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_checkpoints"
+        spark.sparkContext.setCheckpointDir(base)
+    return base
+
+
 def shared_state_dir(spark: SparkSession, job: str) -> str:
     """A fresh folder for a job's state under the cluster's shared checkpoint folder.
 
@@ -22,13 +34,7 @@ def shared_state_dir(spark: SparkSession, job: str) -> str:
     folder under the warehouse (which is shared storage on a cluster) is set as the
     checkpoint folder first.
     """
-    base = spark.sparkContext.getCheckpointDir()
-    if not base:
-        base = spark.conf.get("spark.checkpoint.dir", None)
-    if not base:
-        warehouse = spark.conf.get("spark.sql.warehouse.dir")
-        base = warehouse.rstrip("/") + "/_checkpoints"
-        spark.sparkContext.setCheckpointDir(base)
+    base = ensure_checkpoint_dir(spark)
     return f"{base.rstrip('/')}/cellarflow/{job}/{uuid.uuid4().hex}"
 
 

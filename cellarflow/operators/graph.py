@@ -17,6 +17,9 @@ def connected_components(edges: DataFrame, node: str, via: str, max_rounds: int
 
     Returns (node, component) where component is the smallest node in the component.
     """
+    from cellarflow import config
+
+    config.ensure_checkpoint_dir(edges.sparkSession)
     edges = edges.select(node, via).distinct().checkpoint()
     labels = edges.groupBy(node).agg(F.col(node).alias("label")).checkpoint()
     for _ in range(max_rounds):

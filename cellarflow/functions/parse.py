@@ -42,8 +42,22 @@ def legacy_money_value(text: Column) -> Column:
     return F.when(ok, F.translate(text, ",", ".").try_cast(MONEY_TYPE))
 
 
+# Shape of the texts each pattern can possibly parse. Checking the shape first means a
+# text is only handed to the (exception-based) parser for patterns it could match.
+_SHAPES = {
+    "M/d/yyyy": r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}$",
+    "d/M/yyyy": r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}$",
+    "dd/MM/yyyy": r"^[0-9]{2}/[0-9]{2}/[0-9]{4}$",
+    "M/d/yyyy H:mm": r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4} [0-9]{1,2}:[0-9]{2}$",
+    "yyyyMMdd": r"^[0-9]{8}$",
+    "yyyy-MM-dd": r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$",
+}
+
+
 def _parsed_with(text: Column, fmt: str) -> Column:
-    return F.try_to_timestamp(text, F.lit(fmt)).cast("timestamp_ntz")
+    parsed = F.try_to_timestamp(text, F.lit(fmt)).cast("timestamp_ntz")
+    shape = _SHAPES.get(fmt)
+    return F.when(text.rlike(shape), parsed) if shape else parsed
 
 
 def date_value(text: Column, formats: list[str] = SALES_DATE_FORMATS) -> Column:

@@ -142,3 +142,29 @@ def fact_sale_ids(fact: DataFrame) -> DataFrame:
     sale_id = F.md5(F.concat_ws("#", content, F.col("_ord").cast("string")))
     return rows.select(sale_id.alias("sale_id"), calendar.date_id(F.col("date")).alias("date_id"),
                        *value_cols)
+
+
+def fact_monthly_summary(bronze: DataFrame, dim_brand_df: DataFrame, dim_channel_df: DataFrame) -> DataFrame:
+    """The fan-out fact summed to (brand, distributor, channel, region, month) grain.
+
+    Every gold KPI is a sum over fact rows, so it can run on this summary with identical
+    (exact decimal) results. The lines are first summed per natural key and month (a
+    partial aggregation on each task, which also collapses hot keys), and only those
+    sums meet the brand dimension, so the fan-out multiplies summary rows rather than
+    lines. `date` is the first day of the month and `n_rows` the fact rows summed.
+    """
+    region = cleaning.region_column(bronze.columns)
+    region_key = (keys.surrogate_key(F.col("_region"), null_text="None") if region
+                  else keys.surrogate_key(F.lit(DEFAULT_REGION)))
+    month_start = F.date_trunc("month", F.col("DATE")).cast("timestamp_ntz")
+    sums = (bronze.groupBy("CE_BRAND_FLVR", "BTLR_ORG_LVL_C_DESC", "TRADE_CHNL_DESC",
+                           (F.col(region) if region else F.lit(None).cast("string")).alias("_region"),
+                           month_start.alias("date"))
+            .agg(F.sum("USD_VOLUME").alias("USD_VOLUME"), F.count(F.lit(1)).alias("n_rows")))
+    sums = sums.select("date", "CE_BRAND_FLVR", "TRADE_CHNL_DESC",
+                       keys.surrogate_key(F.col("BTLR_ORG_LVL_C_DESC")).alias("distributor_id"),
+                       region_key.alias("region_id"), "USD_VOLUME", "n_rows")
+    with_brand = sums.join(dim_brand_df.select("CE_BRAND_FLVR", "brand_id"), "CE_BRAND_FLVR")
+    channels = joins.broadcast_if_bounded(dim_channel_df.select("TRADE_CHNL_DESC", "channel_id"))
+    return (with_brand.join(channels, "TRADE_CHNL_DESC", "left")
+            .select("date", "brand_id", "distributor_id", "channel_id", "region_id", "USD_VOLUME", "n_rows"))

@@ -82,3 +82,33 @@ def lookup_paths_with_times(landing: DataFrame, versions: DataFrame) -> DataFram
 
 
 __all__ = ["reduced_versions", "version_diff", "scd2_history", "lookup_paths_with_times", "dimensions"]
+
+
+HISTORY_SCHEMA = ("channel string, trade_group string, trade_type string, valid_from timestamp, "
+                  "valid_to timestamp, is_current boolean")
+
+
+def merge_version(history: DataFrame, version: DataFrame, effective: datetime) -> DataFrame:
+    """Merge one new lookup version (channel, trade_group, trade_type) effective at
+    `effective` into a type-2 history.
+
+    Current rows whose label is absent from the version or whose (group, type) changed
+    are closed at `effective`; labels new or changed in the version open a current row.
+    Unchanged current rows and all closed rows are kept as they are.
+    """
+    eff = F.lit(effective).cast("timestamp")
+    current = history.where(F.col("is_current"))
+    closed = history.where(~F.col("is_current"))
+    v = version.select("channel", F.col("trade_group").alias("g"), F.col("trade_type").alias("t"))
+    joined = current.join(v, "channel", "left")
+    same = (F.col("g") == F.col("trade_group")) & (F.col("t") == F.col("trade_type"))
+    kept = joined.where(F.coalesce(same, F.lit(False))).select(*current.columns)
+    ended = (joined.where(~F.coalesce(same, F.lit(False)))
+             .select("channel", "trade_group", "trade_type", "valid_from", eff.alias("valid_to"),
+                     F.lit(False).alias("is_current")))
+    unchanged = kept.select("channel", "trade_group", "trade_type")
+    opened = (v.join(unchanged.select("channel"), "channel", "left_anti")
+              .select("channel", F.col("g").alias("trade_group"), F.col("t").alias("trade_type"),
+                      eff.alias("valid_from"), F.lit(None).cast("timestamp").alias("valid_to"),
+                      F.lit(True).alias("is_current")))
+    return closed.unionByName(kept).unionByName(ended).unionByName(opened)

@@ -1,4 +1,8 @@
-"""Gold-layer jobs: KPI tables over the star schema."""
+"""Gold-layer jobs: KPI tables over the star schema.
+
+The KPIs are sums over fact rows, so these jobs feed them the fact summed per
+(brand, distributor, channel, region, month) instead of the line-grain fact; the stored
+gold job reads the stored fact itself."""
 
 from __future__ import annotations
 
@@ -11,25 +15,25 @@ from cellarflow.plans.layers import Layers
 def sales_top3_tradegroups_by_region(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each distributor's three best-selling trade channels."""
     m = Layers(spark, data_dir)
-    return kpis.top_channels_per_distributor(m.fact_sales, m.dim_distributor, m.dim_channel)
+    return kpis.top_channels_per_distributor(m.fact_summary, m.dim_distributor, m.dim_channel)
 
 
 def sales_by_brand_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sales by brand, year and month, rounded to cents."""
     m = Layers(spark, data_dir)
-    return kpis.sales_by_brand_month(m.fact_sales, m.dim_brand)
+    return kpis.sales_by_brand_month(m.fact_summary, m.dim_brand)
 
 
 def lowest_brand_by_region(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each distributor's weakest brand."""
     m = Layers(spark, data_dir)
-    return kpis.lowest_brand_per_distributor(m.fact_sales, m.dim_brand, m.dim_distributor)
+    return kpis.lowest_brand_per_distributor(m.fact_summary, m.dim_brand, m.dim_distributor)
 
 
 def sales_market_share_by_region(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each brand's share of its distributor's sales."""
     m = Layers(spark, data_dir)
-    return kpis.market_share_by_distributor(m.fact_sales, m.dim_brand, m.dim_distributor)
+    return kpis.market_share_by_distributor(m.fact_summary, m.dim_brand, m.dim_distributor)
 
 
 def sales_growth_monthly_by_brand(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -40,7 +44,7 @@ def sales_growth_monthly_by_brand(spark: SparkSession, data_dir: str) -> DataFra
 def sales_channel_mix_over_time(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each channel's share of its month's matched sales."""
     m = Layers(spark, data_dir)
-    return kpis.channel_mix_over_time(m.fact_sales, m.dim_channel)
+    return kpis.channel_mix_over_time(m.fact_summary, m.dim_channel)
 
 
 def distributor_portfolio_diversity(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -73,6 +73,12 @@ class Layers:
     def fact_sales(self) -> DataFrame:
         return dimensions.fact_sales(self.sales_bronze, self.dim_brand, self.dim_channel, self.run_ts)
 
+    @cached_property
+    def fact_summary(self) -> DataFrame:
+        """fact_sales summed to (brand, distributor, channel, region, month); what the
+        gold KPIs aggregate, since they only ever sum fact rows."""
+        return dimensions.fact_monthly_summary(self.sales_bronze, self.dim_brand, self.dim_channel)
+
     @cached_property
     def fact_sales_unique_keys(self) -> DataFrame:
         return dimensions.fact_sales(self.sales_bronze, None, self.dim_channel, self.run_ts,

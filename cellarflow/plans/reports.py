@@ -167,12 +167,27 @@ def lookup_version_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     return lookup.version_diff(_reduced_versions(spark, data_dir, m))
 
 
-def channel_scd2_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Type-2 history of each channel's group and type across lookup versions."""
+def channel_scd2_history(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
+    """Type-2 history of each channel's group and type across lookup versions.
+
+    Versions are merged one at a time, in path order, into a history stored under
+    `state_dir` (default: a fresh folder under the checkpoint folder); each merged
+    history is written as its own version folder and read back, so the stored history
+    is always whole. The number of versions is the number of lookup files, so looping
+    over them on the driver handles metadata only."""
+    from cellarflow import config
+
     m = Layers(spark, data_dir)
     reduced = _reduced_versions(spark, data_dir, m)
     times = lookup.lookup_paths_with_times(tables.landing_objects(spark, data_dir), reduced)
-    return lookup.scd2_history(reduced, times)
+    state = state_dir or config.shared_state_dir(spark, "channel_history")
+    history = spark.createDataFrame([], lookup.HISTORY_SCHEMA)
+    for i, v in enumerate(times.orderBy("version").collect()):
+        version = reduced.where(F.col("version") == v.version).drop("version")
+        merged = lookup.merge_version(history, version, v.landed_at)
+        merged.write.mode("overwrite").parquet(f"{state}/v={i:06d}")
+        history = spark.read.parquet(f"{state}/v={i:06d}")
+    return history
 
 
 __all__ = [n for n in dir() if not n.startswith("_") and n not in ("F", "DataFrame", "SparkSession")]

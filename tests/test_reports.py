@@ -1,4 +1,5 @@
 import pytest
+from pyspark.sql import functions as F
 
 from cellarflow.plans import reports
 from cellarflow.plans import sql_reference as ref
@@ -73,3 +74,37 @@ def test_header_report_lists_every_column(spark, sf001):
     rows = reports.header_normalization_report(spark, sf001).collect()
     assert {(r.table_name, r.source_column): r.normalized_column for r in rows}[("sales_raw", "input_file")] == "INPUT_FILE"
     assert len(rows) == 12 + 8 + 4
+
+
+def test_scd2_merge_matches_whole_history(spark, sf001):
+    from collections import Counter
+
+    from cellarflow.operators import lookup
+    from cellarflow.plans.layers import Layers
+    from cellarflow.sources import routing, tables
+
+    merged = reports.channel_scd2_history(spark, sf001)
+    versions = lookup.reduced_versions(routing.lookup_versions(tables.channel_raw(spark, sf001)),
+                                       Layers(spark, sf001).run_ts)
+    times = lookup.lookup_paths_with_times(tables.landing_objects(spark, sf001), versions)
+    whole = lookup.scd2_history(versions, times)
+    assert Counter(map(tuple, merged.collect())) == Counter(map(tuple, whole.select(*merged.columns).collect()))
+    latest = versions.agg(F.max("version")).first()[0]
+    assert merged.where("is_current").count() == versions.where(F.col("version") == latest).count()
+
+
+def test_scd2_label_absent_then_back_starts_new_row(spark):
+    from datetime import datetime as dt
+
+    from cellarflow.operators import lookup
+
+    # Made-up lookup versions: K disappears in v2 and comes back in v3.
+    v1 = spark.createDataFrame([("K", "G", "T"), ("L", "G", "T")], "channel string, trade_group string, trade_type string")
+    v2 = spark.createDataFrame([("L", "G2", "T")], "channel string, trade_group string, trade_type string")
+    h = spark.createDataFrame([], lookup.HISTORY_SCHEMA)
+    for v, t in [(v1, dt(2021, 1, 1)), (v2, dt(2022, 1, 1)), (v1, dt(2023, 1, 1))]:
+        h = lookup.merge_version(h, v, t)
+    rows = sorted((r.channel, r.trade_group, r.valid_from.year, r.valid_to.year if r.valid_to else None)
+                  for r in h.collect())
+    assert rows == [("K", "G", 2021, 2022), ("K", "G", 2023, None), ("L", "G", 2021, 2022),
+                    ("L", "G", 2023, None), ("L", "G2", 2022, 2023)]

@@ -47,3 +47,9 @@ def fact_sales_unique_keys(spark: SparkSession, data_dir: str, run_ts: datetime
 def fact_sale_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """The one-row-per-line fact with a unique, rerun-stable sale_id and a date_id."""
     return dimensions.fact_sale_ids(Layers(spark, data_dir).fact_sales_unique_keys)
+
+
+def fact_monthly_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fan-out fact summed per (brand, distributor, channel, region, month), with the
+    number of fact rows in each cell; the input the gold KPIs aggregate."""
+    return Layers(spark, data_dir).fact_summary

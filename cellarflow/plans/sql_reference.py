@@ -552,3 +552,9 @@ SELECT COALESCE(CASE WHEN regexp_full_match(COALESCE(DATA, 'UNKNOWN'), '[0-9]{{2
        'legacy'
 FROM ({_LEGACY_KEPT}) l
 """
+
+FACT_MONTHLY_SUMMARY_SQL = f"""{WITH_STAR}
+SELECT date_trunc('month', "date")::TIMESTAMP AS "date", brand_id, distributor_id, channel_id, region_id,
+       sum(USD_VOLUME) AS USD_VOLUME, count(*)::BIGINT AS n_rows
+FROM fact_sales GROUP BY ALL
+"""

@@ -20,6 +20,7 @@ CASES = [
     (silver.dim_date_daily, ref.DIM_DATE_DAILY_SQL, ()),
     (lambda s, d: silver.fact_sales(s, d, RUN), ref.FACT_SALES_SQL, ("created_at",)),
     (lambda s, d: silver.fact_sales_unique_keys(s, d, RUN), ref.FACT_SALES_UNIQUE_KEYS_SQL, ("created_at",)),
+    (silver.fact_monthly_summary, ref.FACT_MONTHLY_SUMMARY_SQL, ()),
     (gold.sales_top3_tradegroups_by_region, ref.SALES_TOP3_TRADEGROUPS_BY_REGION_SQL, ()),
     (gold.sales_by_brand_month, ref.SALES_BY_BRAND_MONTH_SQL, ()),
     (gold.lowest_brand_by_region, ref.LOWEST_BRAND_BY_REGION_SQL, ()),

@@ -167,4 +167,5 @@ def fact_monthly_summary(bronze: DataFrame, dim_brand_df: DataFrame, dim_channel
     with_brand = sums.join(dim_brand_df.select("CE_BRAND_FLVR", "brand_id"), "CE_BRAND_FLVR")
     channels = joins.broadcast_if_bounded(dim_channel_df.select("TRADE_CHNL_DESC", "channel_id"))
     return (with_brand.join(channels, "TRADE_CHNL_DESC", "left")
-            .select("date", "brand_id", "distributor_id", "channel_id", "region_id", "USD_VOLUME", "n_rows"))
+            .groupBy("date", "brand_id", "distributor_id", "channel_id", "region_id")
+            .agg(F.sum("USD_VOLUME").alias("USD_VOLUME"), F.sum("n_rows").alias("n_rows")))

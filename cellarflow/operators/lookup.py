@@ -29,12 +29,12 @@ def version_diff(reduced: DataFrame) -> DataFrame:
               .withColumn("pos", F.row_number().over(Window.partitionBy(F.lit(0)).orderBy(F.desc("version"))))
               .where(F.col("pos") <= 2))
     both = reduced.join(F.broadcast(latest), "version")
-    n_versions = latest.agg(F.count(F.lit(1)).alias("nv"))
+    n_versions = latest.agg(F.count(F.lit(1))).scalar()
     newer = both.where(F.col("pos") == 1).select("channel", F.col("trade_group").alias("new_group"),
                                                  F.col("trade_type").alias("new_type"))
     older = both.where(F.col("pos") == 2).select("channel", F.col("trade_group").alias("old_group"),
                                                  F.col("trade_type").alias("old_type"))
-    joined = older.join(newer, "channel", "full").crossJoin(n_versions).where(F.col("nv") == 2)
+    joined = older.join(newer, "channel", "full").where(n_versions == 2)
     change = (F.when(F.col("old_group").isNull(), "added").when(F.col("new_group").isNull(), "removed")
               .when((F.col("old_group") != F.col("new_group")) | (F.col("old_type") != F.col("new_type")), "changed"))
     return (joined.withColumn("change", change).where(F.col("change").isNotNull())

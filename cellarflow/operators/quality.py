@@ -116,12 +116,12 @@ def channel_lookup_conflicts(channel_bronze: DataFrame) -> DataFrame:
 def cleaning_audit_channel(lookup_lines: DataFrame, file_col: str = "input_file") -> DataFrame:
     lines = cleaning.nullify_tokens(cleaning.normalize_columns(lookup_lines.drop(file_col)))
     cols = lines.columns
-    rows_in = lines.agg(F.count(F.lit(1)).alias("rows_in"))
+    rows_in = lines.agg(F.count(F.lit(1))).scalar()
     distinct = lines.distinct()
     fills = distinct.agg(F.count(F.lit(1)).alias("rows_out"),
                          *[F.count_if(F.col(c).isNull()).alias(f"filled_{k}")
                            for c, k in zip(cols, ["channel", "group", "type"])])
-    out = rows_in.crossJoin(fills)
+    out = fills.withColumn("rows_in", rows_in)
     return out.select(
         "rows_in", (F.col("rows_in") - F.col("rows_out")).alias("duplicates_removed"), "rows_out",
         F.try_divide(F.col("rows_out") * 100.0, F.col("rows_in")).alias("pct_kept"),
@@ -140,8 +140,8 @@ def cleaning_audit_sales(lines: DataFrame, bronze: DataFrame) -> DataFrame:
                        ("TRADE_CHNL_DESC", "channel")]],
         F.count_if(kept & parse.amount_is_bad(F.col("VOLUME"))).alias("bad_amounts"),
         F.count_if(kept & parse.date_value(F.col("DATE")).isNull()).alias("bad_dates"))
-    distinct_rows = bronze.drop("LOADED_AT").distinct().agg(F.count(F.lit(1)).alias("distinct_rows"))
-    out = counts.crossJoin(distinct_rows)
+    distinct_rows = bronze.drop("LOADED_AT").distinct().agg(F.count(F.lit(1))).scalar()
+    out = counts.withColumn("distinct_rows", distinct_rows)
     rows_out = F.col("rows_in") - F.col("empty_rows")
     return out.select(
         F.col("rows_in").cast("bigint"), F.col("empty_rows").cast("bigint"), rows_out.cast("bigint").alias("rows_out"),
@@ -209,9 +209,9 @@ def fact_dimension_integrity(fact: DataFrame, dims: list[tuple[str, DataFrame]])
 def reconcile_bronze_fact(bronze: DataFrame, fact: DataFrame) -> DataFrame:
     b = bronze.agg(F.count(F.lit(1)).alias("bronze_rows"),
                    F.coalesce(F.sum("USD_VOLUME"), F.lit(0)).cast("decimal(38,4)").alias("bronze_usd"))
-    f = fact.agg(F.count(F.lit(1)).alias("fact_rows"),
-                 F.coalesce(F.sum("USD_VOLUME"), F.lit(0)).cast("decimal(38,4)").alias("fact_usd"))
-    out = b.crossJoin(f)
+    out = b.withColumns({
+        "fact_rows": fact.agg(F.count(F.lit(1))).scalar(),
+        "fact_usd": fact.agg(F.coalesce(F.sum("USD_VOLUME"), F.lit(0)).cast("decimal(38,4)")).scalar()})
     return out.select(
         F.col("bronze_rows").cast("bigint"), "bronze_usd", F.col("fact_rows").cast("bigint"), "fact_usd",
         (F.col("fact_rows") - F.col("bronze_rows")).cast("bigint").alias("fanout_rows"),

@@ -42,3 +42,9 @@ def month_index(y: Column, m: Column) -> Column:
 def date_id(c: Column) -> Column:
     """YYYYMMDD as a number."""
     return (F.year(c) * 10000 + F.month(c) * 100 + F.dayofmonth(c)).cast("bigint")
+
+
+def utc_day(ts: Column, session_time_zone: str) -> Column:
+    """Calendar day in UTC of a zoned timestamp, whatever the session time zone."""
+    local = ts.cast("timestamp_ntz")
+    return F.to_date(F.convert_timezone(F.lit(session_time_zone), F.lit("UTC"), local))

@@ -55,9 +55,23 @@ _SHAPES = {
 
 
 def _parsed_with(text: Column, fmt: str) -> Column:
-    parsed = F.try_to_timestamp(text, F.lit(fmt)).cast("timestamp_ntz")
+    """The text parsed by one pattern as a timestamp_ntz, or null.
+
+    Parsing goes through dates (and, for a time of day, separate hour and minute
+    fields), never through a zoned timestamp, so the result does not depend on the
+    session time zone (a zoned parse would shift dates that fall in a DST gap)."""
     shape = _SHAPES.get(fmt)
-    return F.when(text.rlike(shape), parsed) if shape else parsed
+    guard = text.rlike(shape) if shape else F.lit(True)
+    if " " not in fmt:
+        return F.when(guard, F.try_to_date(text, fmt).cast("timestamp_ntz"))
+    date_fmt = fmt.split(" ")[0]
+    pattern = r"^(\S+) ([0-9]{1,2}):([0-9]{2})$"
+    day = F.try_to_date(F.regexp_extract(text, pattern, 1), date_fmt)
+    hour = F.regexp_extract(text, pattern, 2).try_cast("int")
+    minute = F.regexp_extract(text, pattern, 3).try_cast("int")
+    ok = guard & day.isNotNull() & (hour < 24) & (minute < 60)
+    return F.when(ok, F.try_make_timestamp_ntz(F.year(day), F.month(day), F.dayofmonth(day), hour, minute,
+                                               F.lit(0)))
 
 
 def date_value(text: Column, formats: list[str] = SALES_DATE_FORMATS) -> Column:

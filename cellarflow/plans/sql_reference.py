@@ -493,7 +493,7 @@ SELECT c.content_md5, o.path AS original_path, c.path AS copy_path, c.landed_at
 FROM f c JOIN f o ON c.content_md5 = o.content_md5 AND o.rn = 1 WHERE c.rn > 1
 """
 LATE_ARRIVALS_REPORT_SQL = f"""{WITH_LINES}, files AS (SELECT DISTINCT INPUT_FILE AS path FROM lines),
-d AS (SELECT s.INPUT_FILE AS path, date_diff('day', CAST(s."DATE" AS DATE), CAST(o.landed_at AS DATE)) AS lag
+d AS (SELECT s.INPUT_FILE AS path, date_diff('day', CAST(s."DATE" AS DATE), CAST(timezone('UTC', o.landed_at) AS DATE)) AS lag
       FROM sales_flagged s JOIN landing_objects o ON o.path = s.INPUT_FILE WHERE NOT s.DATE_DEFAULTED)
 SELECT f.path, o.landed_at, count(d.lag)::BIGINT AS n_dated, count(*) FILTER (WHERE d.lag > 30)::BIGINT AS n_late,
        max(d.lag)::BIGINT AS max_lag_days

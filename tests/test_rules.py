@@ -115,3 +115,14 @@ def test_header_only_input_gives_empty_tables(spark):
                                     "TRADE_CHNL_DESC string, VOLUME string, input_file string")
     bronze = cleaning.clean_sales(raw, RUN)
     assert bronze.count() == 0 and dimensions.dim_brand(bronze).count() == 0
+
+
+def test_dates_do_not_depend_on_the_session_time_zone(spark):
+    df = _one_col(spark, ["11/4/2018", "11/4/2018 0:30", "2018-11-04"])
+    before = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/Sao_Paulo")
+    try:
+        got = [r[0] for r in df.select(parse.sale_date(F.col("v"))).collect()]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    assert got == [datetime(2018, 11, 4), datetime(2018, 11, 4, 0, 30), datetime(2018, 11, 4)]

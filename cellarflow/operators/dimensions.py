@@ -86,36 +86,48 @@ def dim_date_daily(bronze: DataFrame) -> DataFrame:
                     calendar.weekday_name(d).alias("weekday")))
 
 
-def _region_key(bronze: DataFrame):
-    col = cleaning.region_column(bronze.columns)
-    if col is None:
-        return keys.surrogate_key(F.lit(DEFAULT_REGION))
-    return keys.surrogate_key(F.col(col), null_text="None")
-
-
 def fact_sales(bronze: DataFrame, dim_brand_df: DataFrame | None, dim_channel_df: DataFrame,
-               run_ts: datetime, unique_keys: bool = False) -> DataFrame:
+               run_ts: datetime, unique_keys: bool = False, dim_distributor_df: DataFrame | None = None,
+               dim_region_df: DataFrame | None = None) -> DataFrame:
     """Bronze lines with natural keys swapped for hashed keys.
 
     With `unique_keys=False` each line joins every dim_brand row of its code, so a code
     with k raw names yields k fact rows per line. With `unique_keys=True` the brand key is
     the hash of the code and each line yields exactly one row. Unmatched channels give a
     null channel_id. Lines are never dropped.
+
+    The date column is `date`, else `DATE`, else the first column whose name contains
+    'date' or 'data'. Distributor and region keys are looked up in the given dimension
+    tables (left join on the label; null-safe join on the region, so a null region finds
+    its member); without them they are computed from the same hash the dimensions use.
     """
-    if "DATE" not in bronze.columns:
-        cleaning.date_column(bronze.columns)
+    date_col = cleaning.date_column(bronze.columns)
+    region_col = cleaning.region_column(bronze.columns)
     facts = bronze.select(
-        F.col("DATE").alias("date"), "CE_BRAND_FLVR", "TRADE_CHNL_DESC",
-        keys.surrogate_key(F.col("BTLR_ORG_LVL_C_DESC")).alias("distributor_id"),
-        _region_key(bronze).alias("region_id"),
+        F.col(date_col).cast("timestamp_ntz").alias("date"), "CE_BRAND_FLVR", "TRADE_CHNL_DESC",
+        "BTLR_ORG_LVL_C_DESC", (F.col(region_col) if region_col else F.lit(None).cast("string")).alias("_region"),
         (F.col("USD_VOLUME") if "USD_VOLUME" in bronze.columns
          else F.lit(0).cast("decimal(18,4)")).alias("USD_VOLUME"))
+    if dim_distributor_df is None:
+        facts = facts.withColumn("distributor_id", keys.surrogate_key(F.col("BTLR_ORG_LVL_C_DESC")))
+    else:
+        members = joins.broadcast_if_bounded(dim_distributor_df.select("BTLR_ORG_LVL_C_DESC", "distributor_id"))
+        facts = joins.lookup_left_join(facts, members, "BTLR_ORG_LVL_C_DESC")
+    if region_col is None:
+        first = (dim_region_df.agg(F.coalesce(F.min("region_id"), F.lit("unknown"))).scalar()
+                 if dim_region_df is not None else keys.surrogate_key(F.lit(DEFAULT_REGION)))
+        facts = facts.withColumn("region_id", first)
+    elif dim_region_df is None:
+        facts = facts.withColumn("region_id", keys.surrogate_key(F.col("_region"), null_text="None"))
+    else:
+        regions = joins.broadcast_if_bounded(dim_region_df.select("region_name", "region_id"))
+        facts = joins.null_safe_left_join(facts, regions, "_region", "region_name").drop("region_name")
     if unique_keys or dim_brand_df is None:
         facts = facts.withColumn("brand_id", keys.surrogate_key(F.col("CE_BRAND_FLVR")))
     else:
-        facts = facts.join(dim_brand_df.select("CE_BRAND_FLVR", "brand_id"), "CE_BRAND_FLVR", "left")
+        facts = joins.lookup_left_join(facts, dim_brand_df.select("CE_BRAND_FLVR", "brand_id"), "CE_BRAND_FLVR")
     channels = joins.broadcast_if_bounded(dim_channel_df.select("TRADE_CHNL_DESC", "channel_id"))
-    facts = facts.join(channels, "TRADE_CHNL_DESC", "left")
+    facts = joins.lookup_left_join(facts, channels, "TRADE_CHNL_DESC")
     return facts.select("date", "brand_id", "distributor_id", "channel_id", "region_id", "USD_VOLUME",
                         F.lit(run_ts).cast("timestamp").alias("created_at"))
 

@@ -67,11 +67,12 @@ def _bronze_current(spark: SparkSession, data_dir: str, database: str) -> bool:
 
 
 def run_silver(spark: SparkSession, data_dir: str, run_ts: datetime | None = None,
-               bronze_db: str = "bronze", database: str = "silver") -> DataFrame:
+               bronze_db: str = "bronze", database: str = "silver", quality_database: str = "quality") -> DataFrame:
     """Build the five dimensions and the fact from the stored bronze tables.
 
-    Dimensions are written first and read back, so the fact joins stored, countable
-    tables (the lookup-sized channel dimension is broadcast after a row-count check)."""
+    Dimensions are written first and read back, so the fact looks its keys up in stored,
+    countable tables (each broadcast only after a row-count check). The fact's amount
+    range, mean and distinct region keys are stored as `quality.fact_measures`."""
     run_ts = config.run_time(run_ts)
     if not _bronze_current(spark, data_dir, bronze_db):
         run_bronze(spark, data_dir, run_ts, bronze_db)
@@ -84,8 +85,12 @@ def run_silver(spark: SparkSession, data_dir: str, run_ts: datetime | None = Non
             "dim_date": dimensions.dim_date(sales)}
     rows = [(f"{database}.{n}", catalog.replace_table(df, f"{database}.{n}", data_dir, stamp)) for n, df in dims.items()]
     fact = dimensions.fact_sales(sales, spark.table(f"{database}.dim_brand"),
-                                 spark.table(f"{database}.dim_channel"), run_ts)
+                                 spark.table(f"{database}.dim_channel"), run_ts,
+                                 dim_distributor_df=spark.table(f"{database}.dim_distributor"),
+                                 dim_region_df=spark.table(f"{database}.dim_region"))
     rows.append((f"{database}.fact_sales", catalog.replace_table(fact, f"{database}.fact_sales", data_dir, stamp)))
+    catalog.ensure_database(spark, quality_database)
+    catalog.replace_table(fact_measure_log(spark, database), f"{quality_database}.fact_measures", data_dir, stamp)
     return _result(spark, rows, run_ts)
 
 

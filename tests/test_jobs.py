@@ -42,3 +42,12 @@ def test_bronze_fails_before_writing_without_a_lookup(spark, sf0001, scratch_dir
     with pytest.raises(jobs.RoutingError):
         jobs.run_bronze(spark, folder, RUN, database="bronze_missing_lookup")
     assert not spark.catalog.tableExists("bronze_missing_lookup.sales_bronze")
+
+
+def test_stored_fact_keys_come_from_the_dimensions(spark, sf0001):
+    jobs.daily_refresh_all_layers(spark, sf0001, RUN)
+    stored = spark.table("silver.fact_sales").drop("created_at")
+    m = Layers(spark, sf0001, RUN)
+    assert Counter(map(tuple, stored.collect())) == Counter(map(tuple, m.fact_sales.drop("created_at").collect()))
+    log = spark.table("quality.fact_measures").first()
+    assert log.n_region_keys == m.fact_sales.select("region_id").distinct().count()

@@ -126,3 +126,15 @@ def test_dates_do_not_depend_on_the_session_time_zone(spark):
     finally:
         spark.conf.set("spark.sql.session.timeZone", before)
     assert got == [datetime(2018, 11, 4), datetime(2018, 11, 4, 0, 30), datetime(2018, 11, 4)]
+
+
+def test_fact_date_column_fallback_and_default_region(spark):
+    raw = spark.createDataFrame([("2021-01-02 00:00:00", "7", "A", "D", "K", Decimal("5"))],
+                                "data_venda string, CE_BRAND_FLVR string, BRAND_NM string, "
+                                "BTLR_ORG_LVL_C_DESC string, TRADE_CHNL_DESC string, USD_VOLUME decimal(18,4)")
+    dim_channel = spark.createDataFrame([], "channel_id string, TRADE_CHNL_DESC string")
+    regions = dimensions.dim_region(raw)
+    fact = dimensions.fact_sales(raw, None, dim_channel, RUN, dim_region_df=regions)
+    row = fact.first()
+    assert row.date == datetime(2021, 1, 2) and row.region_id == regions.first().region_id
+    assert regions.first().region_name == "DEFAULT_REGION"

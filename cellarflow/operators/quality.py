@@ -251,3 +251,9 @@ def header_report(named_columns: list[tuple[str, list[str]]]) -> list[tuple[str,
         names = cleaning.normalized_names(columns)
         rows.extend((table, c, i + 1, n) for i, (c, n) in enumerate(zip(columns, names)))
     return rows
+
+
+def quarantine_reason_counts(quarantined: DataFrame) -> DataFrame:
+    """Quarantined lines per reason (a line with several reasons counts under each)."""
+    return (quarantined.select(F.explode("reasons").alias("reason"))
+            .groupBy("reason").agg(F.count(F.lit(1)).cast("bigint").alias("n_lines")))

@@ -190,4 +190,11 @@ def channel_scd2_history(spark: SparkSession, data_dir: str, state_dir: str | No
     return history
 
 
+
+
+def quarantine_reason_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many routed sales lines fail each validation check."""
+    return quality.quarantine_reason_counts(quarantine_invalid_sales(spark, data_dir))
+
+
 __all__ = [n for n in dir() if not n.startswith("_") and n not in ("F", "DataFrame", "SparkSession")]

@@ -558,3 +558,6 @@ SELECT date_trunc('month', "date")::TIMESTAMP AS "date", brand_id, distributor_i
        sum(USD_VOLUME) AS USD_VOLUME, count(*)::BIGINT AS n_rows
 FROM fact_sales GROUP BY ALL
 """
+
+QUARANTINE_REASON_COUNTS_SQL = (f"SELECT reason, count(*)::BIGINT AS n_lines FROM "
+                                f"(SELECT unnest(reasons) AS reason FROM ({QUARANTINE_INVALID_SALES_SQL})) GROUP BY reason")

@@ -22,6 +22,7 @@ CASES = [
     (reports.fact_dimension_integrity, ref.FACT_DIMENSION_INTEGRITY_SQL, ()),
     (reports.reconcile_bronze_fact, ref.RECONCILE_BRONZE_FACT_SQL, ()),
     (reports.quarantine_invalid_sales, ref.QUARANTINE_INVALID_SALES_SQL, ()),
+    (reports.quarantine_reason_counts, ref.QUARANTINE_REASON_COUNTS_SQL, ()),
     (reports.file_ingest_summary, ref.FILE_INGEST_SUMMARY_SQL, ()),
     (reports.resent_file_detection, ref.RESENT_FILE_DETECTION_SQL, ()),
     (reports.late_arrivals_report, ref.LATE_ARRIVALS_REPORT_SQL, ()),

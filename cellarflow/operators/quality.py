@@ -186,12 +186,15 @@ def count_distinct_region_keys(fact: DataFrame) -> DataFrame:
     return fact.agg(F.count_distinct("region_id").cast("bigint").alias("n_region_keys"))
 
 
-def fact_dimension_integrity(fact: DataFrame, dims: list[tuple[str, DataFrame]]) -> DataFrame:
+def fact_dimension_integrity(fact: DataFrame, dims: list[tuple[str, DataFrame]],
+                             rows_col: str | None = None) -> DataFrame:
     """Null and orphan foreign keys per key column. The fact is first reduced to one row
-    per key value with its row count, so the membership joins are small."""
+    per key value with its row count (`rows_col` holds row counts when the fact is
+    already summarized), so the membership joins are small."""
+    weight = F.col(rows_col) if rows_col else F.lit(1)
     parts = []
     for key, dim in dims:
-        per_key = fact.groupBy(key).agg(F.count(F.lit(1)).alias("n"))
+        per_key = fact.groupBy(key).agg(F.sum(weight).alias("n"))
         members = dim.select(key).distinct().withColumn("_hit", F.lit(True))
         joined = per_key.join(members, key, "left")
         parts.append(joined.agg(
@@ -206,11 +209,14 @@ def fact_dimension_integrity(fact: DataFrame, dims: list[tuple[str, DataFrame]])
     return out
 
 
-def reconcile_bronze_fact(bronze: DataFrame, fact: DataFrame) -> DataFrame:
+def reconcile_bronze_fact(bronze: DataFrame, fact: DataFrame, rows_col: str | None = None) -> DataFrame:
+    """Row counts and exact amount totals of bronze and the fact, and their differences
+    (the brand fan-out). `rows_col` names the row counts of a summarized fact."""
     b = bronze.agg(F.count(F.lit(1)).alias("bronze_rows"),
                    F.coalesce(F.sum("USD_VOLUME"), F.lit(0)).cast("decimal(38,4)").alias("bronze_usd"))
+    fact_rows = F.sum(rows_col) if rows_col else F.count(F.lit(1))
     out = b.withColumns({
-        "fact_rows": fact.agg(F.count(F.lit(1))).scalar(),
+        "fact_rows": fact.agg(F.coalesce(fact_rows, F.lit(0))).scalar(),
         "fact_usd": fact.agg(F.coalesce(F.sum("USD_VOLUME"), F.lit(0)).cast("decimal(38,4)")).scalar()})
     return out.select(
         F.col("bronze_rows").cast("bigint"), "bronze_usd", F.col("fact_rows").cast("bigint"), "fact_usd",
@@ -218,6 +224,16 @@ def reconcile_bronze_fact(bronze: DataFrame, fact: DataFrame) -> DataFrame:
         (F.col("fact_usd") - F.col("bronze_usd")).cast("decimal(38,4)").alias("fanout_usd"))
 
 
+def fact_measures_from_summary(bronze: DataFrame, summary: DataFrame) -> DataFrame:
+    """Amount min, max and mean over the fan-out fact's rows, from bronze and the fact
+    summary: fan-out only repeats lines, so min and max are bronze's, and the mean is the
+    summary's amount total over its row total."""
+    extremes = bronze.agg(F.min("USD_VOLUME").cast("double").alias("min_usd"),
+                          F.max("USD_VOLUME").cast("double").alias("max_usd"))
+    mean = summary.agg(F.try_divide(F.sum("USD_VOLUME"), F.sum("n_rows")).cast("double")).scalar()
+    return extremes.select(F.lit("fact_sales").alias("table_name"), "min_usd", "max_usd", mean.alias("mean_usd"))
+
+
 QUARANTINE_COLUMNS = ["INPUT_FILE", "DATE", "CE_BRAND_FLVR", "BTLR_ORG_LVL_C_DESC", "TRADE_CHNL_DESC", "VOLUME"]
 
 

@@ -74,28 +74,31 @@ def null_profile_sales(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def measure_stats(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Min, max and mean amount in the bronze sales table and in the sales fact."""
+    """Min, max and mean amount in the bronze sales table and in the sales fact (the
+    fact's figures come from bronze and the fact summary, without materializing the
+    fan-out)."""
     m = Layers(spark, data_dir)
-    return quality.measure_stats([("sales_bronze", m.sales_bronze), ("fact_sales", m.fact_sales)])
+    return quality.measure_stats([("sales_bronze", m.sales_bronze)]).unionByName(
+        quality.fact_measures_from_summary(m.sales_bronze, m.fact_summary))
 
 
 def count_distinct_region_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct non-null region keys in the sales fact."""
-    return quality.count_distinct_region_keys(Layers(spark, data_dir).fact_sales)
+    return quality.count_distinct_region_keys(Layers(spark, data_dir).fact_summary)
 
 
 def fact_dimension_integrity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Null and orphan foreign keys of the sales fact."""
     m = Layers(spark, data_dir)
-    return quality.fact_dimension_integrity(m.fact_sales, [
+    return quality.fact_dimension_integrity(m.fact_summary, [
         ("brand_id", m.dim_brand), ("distributor_id", m.dim_distributor),
-        ("channel_id", m.dim_channel), ("region_id", m.dim_region)])
+        ("channel_id", m.dim_channel), ("region_id", m.dim_region)], rows_col="n_rows")
 
 
 def reconcile_bronze_fact(spark: SparkSession, data_dir: str) -> DataFrame:
     """Row and amount reconciliation of bronze against the fan-out fact."""
     m = Layers(spark, data_dir)
-    return quality.reconcile_bronze_fact(m.sales_bronze, m.fact_sales)
+    return quality.reconcile_bronze_fact(m.sales_bronze, m.fact_summary, rows_col="n_rows")
 
 
 def quarantine_invalid_sales(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -55,7 +55,10 @@ def exact_group_quantile_rows(values: DataFrame, group_cols: list[str], value_co
     ordered = (values.repartitionByRange(n_parts, *group_cols, value_col)
                .sortWithinPartitions(*group_cols, value_col))
     ranked = _local_ranks(ordered, group_cols, value_col)
-    part_totals = ranked.groupBy("_part", *group_cols).agg(F.max("_upto").alias("_tot"))
+    # Per-(partition, group) totals straight from the range-partitioned rows (the same
+    # exchange is reused), so the Python rank pass runs once.
+    part_totals = (ordered.withColumn("_part", F.spark_partition_id().cast("long"))
+                   .groupBy("_part", *group_cols).agg(F.sum("_n").alias("_tot")))
     w = Window.partitionBy(*group_cols).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = part_totals.withColumn("_off", F.coalesce(F.sum("_tot").over(w), F.lit(0))).drop("_tot")
     glob = (ranked.join(offsets, ["_part", *group_cols])

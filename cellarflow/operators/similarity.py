@@ -1,10 +1,13 @@
 """Cosine similarity of sparse vectors, exact, without a cross join.
 
-Vectors are (entity, dimension, value) rows. Dot products come from a join on the
-dimension over pre-aggregated vectors (the work of a sparse product, proportional to
-the pairs that share a dimension). Pairs sharing no dimension have similarity 0; for
-the top-k they are added through an equi-join on name rank: each entity needs at most
-k + (its number of non-zero peers) + 1 of the smallest-named entities as candidates.
+Vectors are (entity, dimension, value) rows, one per entity and dimension. Dot products
+are a Gram matrix computed the distributed way: the entries of each dimension are
+co-located and sorted, each task streams through its dimensions adding every entry
+pair's product into per-task partial sums, and only those partial sums (at most one per
+entity pair and task) are shuffled and added up. No per-dimension pair rows are ever
+emitted. Pairs sharing no dimension have similarity 0; for the top-k they are added
+through an equi-join on name rank: each entity needs at most k + (its number of
+non-zero peers) + 1 of the smallest-named entities as candidates.
 """
 
 from __future__ import annotations
@@ -16,14 +19,48 @@ from pyspark.sql.window import Window
 from cellarflow.operators import ranking
 
 
+def pair_dot_products(vec: DataFrame) -> DataFrame:
+    """(a, p, dot) for every ordered pair of distinct entities sharing a dimension."""
+    from pyspark.sql.types import DoubleType, StringType, StructField, StructType
+
+    schema = StructType([StructField("a", StringType()), StructField("p", StringType()),
+                         StructField("dot", DoubleType())])
+
+    def partial_sums(batches):
+        import pandas as pd
+
+        acc: dict = {}
+        current, members = None, []
+
+        def flush():
+            for i, (ea, va) in enumerate(members):
+                for eb, vb in members[i + 1:]:
+                    acc[(ea, eb)] = acc.get((ea, eb), 0.0) + va * vb
+
+        for pdf in batches:
+            for d, e, v in zip(pdf["d"], pdf["e"], pdf["v"]):
+                if d != current:
+                    flush()
+                    current, members = d, []
+                members.append((e, v))
+        flush()
+        if acc:
+            keys = list(acc)
+            a = [k[0] for k in keys] + [k[1] for k in keys]
+            p = [k[1] for k in keys] + [k[0] for k in keys]
+            dot = [acc[k] for k in keys] * 2
+            yield pd.DataFrame({"a": a, "p": p, "dot": dot})
+
+    grouped = vec.select("d", "e", "v").repartition("d").sortWithinPartitions("d", "e")
+    partial = grouped.mapInPandas(partial_sums, schema)
+    return partial.groupBy("a", "p").agg(F.sum("dot").alias("dot"))
+
+
 def top_k_cosine_peers(vectors: DataFrame, entity: str, dim: str, value: str, k: int = 5) -> DataFrame:
     vec = vectors.select(F.col(entity).alias("e"), F.col(dim).alias("d"), F.col(value).cast("double").alias("v"))
     norms = vec.groupBy("e").agg(F.sqrt(F.sum(F.col("v") * F.col("v"))).alias("norm")).where(F.col("norm") > 0)
     a = vec.join(norms.select("e"), "e")
-    left = a.select(F.col("e").alias("a"), "d", F.col("v").alias("va"))
-    right = a.select(F.col("e").alias("p"), "d", F.col("v").alias("vp"))
-    dots = (left.join(right, "d").where(F.col("a") != F.col("p"))
-            .groupBy("a", "p").agg(F.sum(F.col("va") * F.col("vp")).alias("dot")))
+    dots = pair_dot_products(a)
     na = norms.select(F.col("e").alias("a"), F.col("norm").alias("na"))
     np_ = norms.select(F.col("e").alias("p"), F.col("norm").alias("np"))
     sims = dots.join(na, "a").join(np_, "p").select("a", "p", (F.col("dot") / (F.col("na") * F.col("np"))).alias("similarity"))

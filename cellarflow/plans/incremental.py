@@ -111,7 +111,7 @@ class BronzeLoader(FileBatchLoader):
 
 
 def incremental_bronze_load(spark: SparkSession, data_dir: str, state_dir: str | None = None,
-                            batch_size: int = 4, run_ts: datetime | None = None) -> DataFrame:
+                            batch_size: int = 8, run_ts: datetime | None = None) -> DataFrame:
     """Bronze rows of every routed sales file loaded once, re-delivered copies skipped."""
     loader = BronzeLoader(spark, data_dir, state_dir or config.shared_state_dir(spark, "bronze_load"),
                           batch_size, config.run_time(run_ts))
@@ -151,7 +151,7 @@ class BrandUpsert(FileBatchLoader):
 
 
 def dim_brand_upsert(spark: SparkSession, data_dir: str, state_dir: str | None = None,
-                     batch_size: int = 4) -> DataFrame:
+                     batch_size: int = 8) -> DataFrame:
     """The brand dimension maintained batch by batch, with each pair's first file."""
     job = BrandUpsert(spark, data_dir, state_dir or config.shared_state_dir(spark, "brand_upsert"),
                       batch_size, config.run_time(None))
@@ -178,28 +178,31 @@ class BrandMonthRefresh(FileBatchLoader):
         spark = self.spark
         bronze_new = cleaning.clean_sales(self.lines_of([f.path for f in files]), self.run_ts)
         new_lines = bronze_new.select(*BRONZE_COLUMNS)
-        new_lines.write.mode("overwrite").parquet(f"{self.lines_path}/batch={batch_no}")
+        # Loaded lines are stored by month, so recomputing touched months reads only them.
+        (new_lines.withColumns({"year": F.year("DATE"), "month": F.month("DATE")}).repartition("year", "month")
+         .write.mode("overwrite").partitionBy("year", "month").parquet(f"{self.lines_path}/batch={batch_no}"))
         old_pairs = _read_or_empty(spark, self.pairs_path, "CE_BRAND_FLVR string, BRAND_NM string, batch bigint")
         old_pairs = old_pairs.where(F.col("batch") < batch_no)
         batch_pairs = new_lines.select("CE_BRAND_FLVR", "BRAND_NM").distinct()
         added = batch_pairs.join(old_pairs, (batch_pairs["CE_BRAND_FLVR"] == old_pairs["CE_BRAND_FLVR"])
                                  & batch_pairs["BRAND_NM"].eqNullSafe(old_pairs["BRAND_NM"]), "left_anti")
         added.withColumn("batch", F.lit(batch_no)).write.mode("overwrite").parquet(f"{self.pairs_path}/batch={batch_no}")
-        lines = spark.read.parquet(self.lines_path).where(F.col("batch") <= batch_no).drop("batch")
+        stored_lines = spark.read.parquet(self.lines_path).where(F.col("batch") <= batch_no)
         pairs = spark.read.parquet(self.pairs_path).where(F.col("batch") <= batch_no).drop("batch")
         dim_brand = dimensions.dim_brand(pairs)
         regrown = added.join(old_pairs.select("CE_BRAND_FLVR").distinct(), "CE_BRAND_FLVR").select("CE_BRAND_FLVR").distinct()
         d = F.col("DATE")
         touched_codes_months = (new_lines.select("CE_BRAND_FLVR", F.year(d).alias("year"), F.month(d).alias("month"))
-                                .unionByName(lines.join(regrown, "CE_BRAND_FLVR")
-                                             .select("CE_BRAND_FLVR", F.year(d).alias("year"), F.month(d).alias("month")))
+                                .unionByName(stored_lines.join(regrown, "CE_BRAND_FLVR")
+                                             .select("CE_BRAND_FLVR", "year", "month"))
                                 .distinct())
         cells = (touched_codes_months.join(dim_brand.select("CE_BRAND_FLVR", F.col("brand").alias("brand_name")),
                                            "CE_BRAND_FLVR").select("brand_name", "year", "month").distinct())
         feeding = dim_brand.join(cells.select("brand_name").distinct().withColumnRenamed("brand_name", "brand"), "brand")
         months = cells.select("year", "month").distinct()
-        scope = (lines.join(feeding.select("CE_BRAND_FLVR").distinct(), "CE_BRAND_FLVR")
-                 .join(months, [F.year(d) == months["year"], F.month(d) == months["month"]], "left_semi"))
+        scope = (stored_lines.join(months, ["year", "month"], "left_semi")
+                 .join(feeding.select("CE_BRAND_FLVR").distinct(), "CE_BRAND_FLVR", "left_semi")
+                 .select(*BRONZE_COLUMNS))
         fact = dimensions.fact_sales(scope, dim_brand, self.dim_channel, self.run_ts)
         fresh = kpis.sales_by_brand_month(fact, dim_brand).join(cells, ["brand_name", "year", "month"], "left_semi")
         current = _read_or_empty(spark, self.gold_path, "brand_name string, total_sales_usd double, year bigint, month bigint")
@@ -219,7 +222,7 @@ class BrandMonthRefresh(FileBatchLoader):
 
 
 def incremental_brand_month_refresh(spark: SparkSession, data_dir: str, state_dir: str | None = None,
-                                    batch_size: int = 4) -> DataFrame:
+                                    batch_size: int = 8) -> DataFrame:
     """sales_by_brand_month kept current file batch by file batch."""
     from cellarflow.plans.layers import Layers
 

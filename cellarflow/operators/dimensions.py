@@ -156,7 +156,8 @@ def fact_sale_ids(fact: DataFrame) -> DataFrame:
                        *value_cols)
 
 
-def fact_monthly_summary(bronze: DataFrame, dim_brand_df: DataFrame, dim_channel_df: DataFrame) -> DataFrame:
+def fact_monthly_summary(bronze: DataFrame, dim_brand_df: DataFrame, dim_channel_df: DataFrame,
+                         one_row_per_cell: bool = True) -> DataFrame:
     """The fan-out fact summed to (brand, distributor, channel, region, month) grain.
 
     Every gold KPI is a sum over fact rows, so it can run on this summary with identical
@@ -164,6 +165,9 @@ def fact_monthly_summary(bronze: DataFrame, dim_brand_df: DataFrame, dim_channel
     partial aggregation on each task, which also collapses hot keys), and only those
     sums meet the brand dimension, so the fan-out multiplies summary rows rather than
     lines. `date` is the first day of the month and `n_rows` the fact rows summed.
+    With `one_row_per_cell=False` a cell may be split over several rows (one per raw
+    name of its code or per unmatched channel label), which saves an aggregation when
+    the result is summed again anyway.
     """
     region = cleaning.region_column(bronze.columns)
     region_key = (keys.surrogate_key(F.col("_region"), null_text="None") if region
@@ -178,6 +182,9 @@ def fact_monthly_summary(bronze: DataFrame, dim_brand_df: DataFrame, dim_channel
                        region_key.alias("region_id"), "USD_VOLUME", "n_rows")
     with_brand = sums.join(dim_brand_df.select("CE_BRAND_FLVR", "brand_id"), "CE_BRAND_FLVR")
     channels = joins.broadcast_if_bounded(dim_channel_df.select("TRADE_CHNL_DESC", "channel_id"))
-    return (with_brand.join(channels, "TRADE_CHNL_DESC", "left")
-            .groupBy("date", "brand_id", "distributor_id", "channel_id", "region_id")
+    cells = (with_brand.join(channels, "TRADE_CHNL_DESC", "left")
+             .select("date", "brand_id", "distributor_id", "channel_id", "region_id", "USD_VOLUME", "n_rows"))
+    if not one_row_per_cell:
+        return cells
+    return (cells.groupBy("date", "brand_id", "distributor_id", "channel_id", "region_id")
             .agg(F.sum("USD_VOLUME").alias("USD_VOLUME"), F.sum("n_rows").alias("n_rows")))

@@ -77,7 +77,8 @@ class Layers:
     def fact_summary(self) -> DataFrame:
         """fact_sales summed to (brand, distributor, channel, region, month); what the
         gold KPIs aggregate, since they only ever sum fact rows."""
-        return dimensions.fact_monthly_summary(self.sales_bronze, self.dim_brand, self.dim_channel)
+        return dimensions.fact_monthly_summary(self.sales_bronze, self.dim_brand, self.dim_channel,
+                                               one_row_per_cell=False)
 
     @cached_property
     def fact_sales_unique_keys(self) -> DataFrame:

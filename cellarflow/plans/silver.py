@@ -52,4 +52,5 @@ def fact_sale_ids(spark: SparkSession, data_dir: str) -> DataFrame:
 def fact_monthly_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fan-out fact summed per (brand, distributor, channel, region, month), with the
     number of fact rows in each cell; the input the gold KPIs aggregate."""
-    return Layers(spark, data_dir).fact_summary
+    m = Layers(spark, data_dir)
+    return dimensions.fact_monthly_summary(m.sales_bronze, m.dim_brand, m.dim_channel)

@@ -101,3 +101,19 @@ def test_header_collisions_are_rejected():
     with pytest.raises(cleaning.HeaderError):
         cleaning.normalized_names(["$"])
     assert cleaning.normalized_names(["$ Volume", "2021 sales", "Região"]) == ["VOLUME", "COL_2021_SALES", "REGI_O"]
+
+
+def test_splittable_scan_reads_the_same_rows(spark, scratch_dir):
+    from cellarflow.sources import files
+
+    path = os.path.join(scratch_dir, "big_sales.csv")
+    # Made-up export lines: little-endian with a byte-order mark and CRLF line ends.
+    lines = ["DATE\tBRAND_NM\tVOLUME"] + [f"1/{d % 28 + 1}/2021\tBRAND {d}\t{d}.25" for d in range(2000)]
+    with open(path, "wb") as f:
+        f.write(b"\xff\xfe" + ("\r\n".join(lines) + "\r\n").encode("utf-16-le"))
+    whole = files.read_sales_export(spark, [path]).drop("input_file")
+    split = files.read_sales_export(spark, [path], splittable=True).drop("input_file")
+    assert sorted(map(tuple, whole.collect())) == sorted(map(tuple, split.collect()))
+    assert split.count() == 2000
+    from cellarflow.operators import cleaning
+    assert cleaning.normalize_columns(split).columns == ["DATE", "BRAND_NM", "VOLUME"]

@@ -7,7 +7,6 @@ from collections import Counter, defaultdict
 
 import pytest
 
-from cellarflow.functions import parse  # noqa: F401
 from cellarflow.plans import advanced
 from cellarflow.plans import sql_reference as ref
 from tests.helpers import duck

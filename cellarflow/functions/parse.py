@@ -54,14 +54,25 @@ _SHAPES = {
 }
 
 
+def _session_is_utc() -> bool:
+    from pyspark.sql import SparkSession
+
+    spark = SparkSession.getActiveSession()
+    tz = spark.conf.get("spark.sql.session.timeZone") if spark is not None else None
+    return tz in ("UTC", "Etc/UTC", "GMT", "Z", "+00:00")
+
+
 def _parsed_with(text: Column, fmt: str) -> Column:
     """The text parsed by one pattern as a timestamp_ntz, or null.
 
-    Parsing goes through dates (and, for a time of day, separate hour and minute
-    fields), never through a zoned timestamp, so the result does not depend on the
-    session time zone (a zoned parse would shift dates that fall in a DST gap)."""
+    In a UTC session a zoned parse is exact, and it is the fastest. In any other session
+    time zone, parsing goes through dates (and, for a time of day, separate hour and
+    minute fields) instead, because a zoned parse would shift dates that fall in a DST
+    gap; the result never depends on the session time zone."""
     shape = _SHAPES.get(fmt)
     guard = text.rlike(shape) if shape else F.lit(True)
+    if _session_is_utc():
+        return F.when(guard, F.try_to_timestamp(text, F.lit(fmt)).cast("timestamp_ntz"))
     if " " not in fmt:
         return F.when(guard, F.try_to_date(text, fmt).cast("timestamp_ntz"))
     date_fmt = fmt.split(" ")[0]

@@ -75,7 +75,9 @@ def test_outliers_match_brute_force(spark, request, folder):
     assert got == want and sum(want.values()) > 0
 
 
-def test_sample_sizes_exact_and_reproducible(spark, sf001):
+@pytest.mark.parametrize("folder", ["sf001", "odd"])
+def test_sample_sizes_exact_and_reproducible(spark, request, folder):
+    sf001 = request.getfixturevalue(folder)
     a = advanced.stratified_audit_sample(spark, sf001)
     rows = a.collect()
     again = advanced.stratified_audit_sample(spark, sf001).repartition(7).collect()
@@ -92,7 +94,9 @@ def test_sample_sizes_exact_and_reproducible(spark, sf001):
     assert Counter(map(tuple, other)) != Counter(map(tuple, rows))
 
 
-def test_similarity_matches_brute_force(spark, sf001):
+@pytest.mark.parametrize("folder", ["sf001", "odd"])
+def test_similarity_matches_brute_force(spark, request, folder):
+    sf001 = request.getfixturevalue(folder)
     rows = _bronze(sf001, "BTLR_ORG_LVL_C_DESC, " + ref.brand_sql("BRAND_NM") + ", USD_VOLUME")
     vec = defaultdict(lambda: defaultdict(float))
     sums = defaultdict(lambda: defaultdict(lambda: 0))

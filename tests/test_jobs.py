@@ -51,3 +51,13 @@ def test_stored_fact_keys_come_from_the_dimensions(spark, sf0001):
     assert Counter(map(tuple, stored.collect())) == Counter(map(tuple, m.fact_sales.drop("created_at").collect()))
     log = spark.table("quality.fact_measures").first()
     assert log.n_region_keys == m.fact_sales.select("region_id").distinct().count()
+
+
+def test_stored_gold_equals_in_memory_gold(spark, sf0001):
+    from cellarflow.plans import gold
+
+    jobs.daily_refresh_all_layers(spark, sf0001, RUN)
+    for name in jobs.GOLD_TABLES:
+        stored = spark.table(f"gold.{name}")
+        in_memory = getattr(gold, name)(spark, sf0001)
+        assert Counter(map(tuple, stored.collect())) == Counter(map(tuple, in_memory.select(*stored.columns).collect())), name

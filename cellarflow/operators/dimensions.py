@@ -1,11 +1,15 @@
 """Silver star schema: five dimensions and the sales fact.
 
 Dimensions are distinct members of bronze columns with MD5-prefix surrogate keys. The
-fact keeps the bronze grain: keys that are plain hashes of a natural key the dimension
-holds by construction (distributor, region) are computed in place, while the brand and
-channel keys are joined, because the brand join sets row multiplicity (one fact row per
-raw spelling of a code) and the channel join decides membership (unmatched labels get a
-null key).
+fact keeps the bronze grain. The brand and channel keys are always joined: the brand
+join sets row multiplicity (one fact row per raw spelling of a code) and the channel join
+decides membership (unmatched labels get a null key). Distributor and region keys are
+looked up in stored dimension tables when those are given, and otherwise computed in
+place from the same hash, which saves two joins of the large side when the dimensions
+are built from the same lines in the same plan.
+
+`fact_monthly_summary` is the fact summed per (brand, distributor, channel, region,
+month); every gold KPI is a sum over fact rows, so it can run on the summary instead.
 """
 
 from __future__ import annotations

@@ -136,3 +136,28 @@ def daily_refresh_all_layers(spark: SparkSession, data_dir: str, run_ts: datetim
     for layer, df in parts:
         rows.extend((layer, r.table_name.split(".", 1)[1], r.rows_stored) for r in df.collect())
     return spark.createDataFrame(rows, "layer string, table_name string, rows_stored bigint")
+
+
+def run_quarantine(spark: SparkSession, data_dir: str, run_ts: datetime | None = None,
+                   database: str = "quality", bronze_db: str = "bronze") -> DataFrame:
+    """Validate the routed sales lines: store failing lines with every reason in
+    `quality.sales_quarantine`, let the valid lines continue, cleaned, into
+    `bronze.sales_valid`, and store the lines per reason in
+    `quality.quarantine_reason_counts` (computed from the stored quarantine table)."""
+    from cellarflow.operators import cleaning as clean_ops
+
+    m = Layers(spark, data_dir, run_ts)
+    stamp = _stamp(m.run_ts)
+    checked = quality.with_reasons(quality.tokenized_lines(m.sales_lines), m.dim_channel)
+    catalog.ensure_database(spark, database)
+    catalog.ensure_database(spark, bronze_db)
+    quarantine = checked.where(F.size("reasons") > 0).select(*quality.QUARANTINE_COLUMNS, "reasons")
+    rows = [(f"{database}.sales_quarantine",
+             catalog.replace_table(quarantine, f"{database}.sales_quarantine", data_dir, stamp))]
+    valid = clean_ops.clean_sales(checked.where(F.size("reasons") == 0).drop("reasons", quality.EMPTY),
+                                  m.run_ts, file_col="INPUT_FILE")
+    rows.append((f"{bronze_db}.sales_valid", catalog.replace_table(valid, f"{bronze_db}.sales_valid", data_dir, stamp)))
+    counts = quality.quarantine_reason_counts(spark.table(f"{database}.sales_quarantine"))
+    rows.append((f"{database}.quarantine_reason_counts",
+                 catalog.replace_table(counts, f"{database}.quarantine_reason_counts", data_dir, stamp)))
+    return _result(spark, rows, m.run_ts)

@@ -61,3 +61,16 @@ def test_stored_gold_equals_in_memory_gold(spark, sf0001):
         stored = spark.table(f"gold.{name}")
         in_memory = getattr(gold, name)(spark, sf0001)
         assert Counter(map(tuple, stored.collect())) == Counter(map(tuple, in_memory.select(*stored.columns).collect())), name
+
+
+def test_quarantine_job_splits_every_line_once(spark, sf0001):
+    from cellarflow.plans import reports
+
+    out = {r.table_name: r.rows_stored for r in jobs.run_quarantine(spark, sf0001, RUN).collect()}
+    bronze_rows = Layers(spark, sf0001, RUN).sales_bronze.count()
+    assert out["quality.sales_quarantine"] + out["bronze.sales_valid"] == bronze_rows
+    want = {r.reason: r.n_lines for r in reports.quarantine_reason_counts(spark, sf0001).collect()}
+    got = {r.reason: r.n_lines for r in spark.table("quality.quarantine_reason_counts").collect()}
+    assert got == want
+    valid = spark.table("bronze.sales_valid")
+    assert valid.where("DATE = TIMESTAMP_NTZ'2000-01-01 00:00:00' OR CE_BRAND_FLVR = 'UNKNOWN'").count() == 0

@@ -49,3 +49,21 @@ def test_gold_reads_only_needed_raw_columns(spark, sf0001):
     plan = _plan(gold.sales_top3_tradegroups_by_region(spark, sf0001))
     assert "ArrowEvalPython" not in plan
     assert "ReadSchema: struct<TRADE_CHNL_DESC:string,input_file:string>" in plan
+
+
+def test_broadcast_only_within_the_checked_bound(spark):
+    from cellarflow.operators import joins
+
+    big = spark.range(1000).withColumnRenamed("id", "k")
+    small = spark.range(10).withColumnRenamed("id", "k")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    spark.conf.set("spark.sql.adaptive.autoBroadcastJoinThreshold", "-1")
+    try:
+        hinted = big.join(joins.broadcast_if_bounded(small, max_rows=10), "k")
+        not_hinted = big.join(joins.broadcast_if_bounded(small, max_rows=9), "k")
+        assert "BroadcastHashJoin" in _plan(hinted)
+        assert "BroadcastHashJoin" not in _plan(not_hinted)
+        assert hinted.count() == not_hinted.count() == 10
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+        spark.conf.unset("spark.sql.adaptive.autoBroadcastJoinThreshold")

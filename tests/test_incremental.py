@@ -1,5 +1,7 @@
 from collections import Counter
 
+import pytest
+
 from pyspark.sql import functions as F
 
 from cellarflow.plans import gold, incremental
@@ -10,7 +12,9 @@ def _rows(df):
     return Counter(tuple(r) for r in df.collect())
 
 
-def test_bronze_load_skips_resends_and_survives_restart(spark, sf0001, scratch_dir):
+@pytest.mark.parametrize("folder", ["sf0001", "odd"])
+def test_bronze_load_skips_resends_and_survives_restart(spark, request, folder, scratch_dir):
+    sf0001 = request.getfixturevalue(folder)
     state = scratch_dir + "/bronze"
     loader = incremental.BronzeLoader(spark, sf0001, state, 2, Layers(spark, sf0001).run_ts)
     loader.run(max_batches=1)

@@ -131,15 +131,19 @@ class BrandUpsert(FileBatchLoader):
         self.run_ts = run_ts
         self.dim_path = f"{self.state_dir}/dim_brand"
 
-    def dim(self) -> DataFrame:
-        return _read_or_empty(self.spark, self.dim_path, self.SCHEMA).select(*[c.split()[0] for c in self.SCHEMA.split(", ")])
+    def dim(self, before_batch: int | None = None) -> DataFrame:
+        stored = _read_or_empty(self.spark, self.dim_path, self.SCHEMA + ", batch bigint")
+        if before_batch is not None:
+            stored = stored.where(F.col("batch") < before_batch)
+        return stored.select(*[c.split()[0] for c in self.SCHEMA.split(", ")])
 
     def process_batch(self, batch_no, files):
         order = self.spark.createDataFrame([(f.path, f.seq) for f in files], "INPUT_FILE string, seq bigint")
         rows = cleaning.clean_sales(self.lines_of([f.path for f in files]), self.run_ts).join(F.broadcast(order), "INPUT_FILE")
         firsts = (rows.groupBy("CE_BRAND_FLVR", "BRAND_NM")
                   .agg(F.min(F.struct("seq", "INPUT_FILE")).alias("first")))
-        existing = self.dim()
+        # Members from earlier batches only: a replayed batch must not see its own output.
+        existing = self.dim(before_batch=batch_no)
         new = firsts.join(existing, (firsts["CE_BRAND_FLVR"] == existing["CE_BRAND_FLVR"])
                           & firsts["BRAND_NM"].eqNullSafe(existing["BRAND_NM"]), "left_anti")
         members = dimensions.brand_members(new.select("CE_BRAND_FLVR", "BRAND_NM"))

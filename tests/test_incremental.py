@@ -41,3 +41,13 @@ def test_brand_month_refresh_equals_full_recompute(spark, sf0001):
     got = incremental.incremental_brand_month_refresh(spark, sf0001, batch_size=3)
     want = gold.sales_by_brand_month(spark, sf0001)
     assert _rows(got) == _rows(want.select("brand_name", "year", "month", "total_sales_usd"))
+
+
+def test_brand_upsert_replayed_batch_keeps_its_members(spark, sf0001, scratch_dir):
+    job = incremental.BrandUpsert(spark, sf0001, scratch_dir + "/dim", 4, Layers(spark, sf0001).run_ts)
+    files = job.pending()[:4]
+    job.process_batch(0, files)
+    first = _rows(job.dim())
+    # The ledger row was never written (a stop after the output), so the batch runs again.
+    job.process_batch(0, files)
+    assert _rows(job.dim()) == first and sum(first.values()) > 0

@@ -3,12 +3,15 @@
 from __future__ import annotations
 
 import os
+import unicodedata
 
 import numpy as np
-from tokenizers import Tokenizer
+from tokenizers import Tokenizer, pre_tokenizers
 
 from cellarflow.llm.batches import Words
 
+MARKS = ".,!?;:|"
+
 
 def tokenizer_definition(path: str | None, name: str = "word_bpe_49k.json") -> str:
     """The JSON text of a tokenizer file; without a path, of `name` in the folder TOKENIZER_DIR."""
@@ -19,46 +22,77 @@ def tokenizer_definition(path: str | None, name: str = "word_bpe_49k.json") -> s
 class WordEncoder:
     """Token ids and character offsets of texts, put together from those of their words.
 
-    This equals encoding the whole text for tokenizers that drop white space and never join
-    characters across it. At most `most_words` different words are remembered at a time.
+    The result equals encoding the whole text, for byte-level tokenizers that lower-case, drop white
+    space, and split runs of letters from runs of marks. Most words are letters and then perhaps marks. Their two parts are
+    looked up apart, and since letters need no further splitting, they go straight to the tokenizer's
+    merges. Other words are encoded as they are. `most_words` different words are remembered at a time.
     """
 
     def __init__(self, definition: str, most_words: int = 300_000):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a task for each core already
-        self.tokenizer = Tokenizer.from_str(definition)
+        self.tokenizer, self.letters = Tokenizer.from_str(definition), Tokenizer.from_str(definition)
+        self.letters.normalizer = None
+        self.letters.pre_tokenizer = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
         self.most_words = most_words
         self._forget()
 
     def _forget(self) -> None:
-        self.known: dict[str, int] = {}
-        self.sizes = np.zeros(0, np.int64)
-        self.firsts = np.zeros(0, np.int64)
+        self.words: dict[str, int] = {}
+        self.parts: dict[tuple[bool, str], int] = {(False, ""): 0}
+        self.made_of = np.zeros((0, 3), np.int64)  # the word's first part, its second, where the second begins
+        self.sizes, self.firsts = np.zeros(1, np.int64), np.zeros(1, np.int64)
         self.pool = np.zeros((0, 3), np.int32)  # id, first character, character after the last
 
     def _learn(self, new: list[str]) -> None:
-        found = self.tokenizer.encode_batch(new, add_special_tokens=False)
-        sizes = np.array([len(e.ids) for e in found], np.int64)
-        pool = np.zeros((int(sizes.sum()), 3), np.int32)
-        pool[:, 0] = [i for e in found for i in e.ids]
-        pool[:, 1:] = np.array([o for e in found for o in e.offsets], np.int32).reshape(-1, 2)
-        firsts = len(self.pool) + np.concatenate([[0], np.cumsum(sizes)[:-1]]).astype(np.int64)
-        self.known.update(zip(new, range(len(self.known), len(self.known) + len(new))))
-        self.sizes, self.firsts = np.concatenate([self.sizes, sizes]), np.concatenate([self.firsts, firsts])
-        self.pool = np.concatenate([self.pool, pool])
+        made_of, fresh = [], ([], [])
+        for word in new:
+            stem = word.rstrip(MARKS)
+            if stem.isalpha() and "Σ" not in stem and "İ" not in stem and (stem.isascii() or unicodedata.is_normalized("NFC", stem)):
+                parts = (True, stem.lower()), (False, word[len(stem) :])
+            else:
+                parts = (False, word), (False, "")
+            at = []
+            for part in parts:
+                if part not in self.parts:
+                    self.parts[part] = len(self.parts)
+                    fresh[part[0]].append(part)
+                at.append(self.parts[part])
+            made_of.append((*at, len(stem)))
+        self.words.update(zip(new, range(len(self.words), len(self.words) + len(new))))
+        self.made_of = np.concatenate([self.made_of, np.array(made_of, np.int64)])
+        self._encode_parts(fresh[True], self.letters)
+        self._encode_parts(fresh[False], self.tokenizer)
+
+    def _encode_parts(self, parts: list[tuple[bool, str]], tokenizer: Tokenizer) -> None:
+        at, sizes, rows = np.array([self.parts[p] for p in parts], np.int64), [], [self.pool]
+        for start in range(0, len(parts), 5000):
+            found = tokenizer.encode_batch([text for _, text in parts[start : start + 5000]], add_special_tokens=False)
+            ids = np.array([i for e in found for i in e.ids], np.int32)
+            offsets = np.array([o for e in found for o in e.offsets], np.int32).reshape(-1, 2)
+            rows.append(np.column_stack([ids, offsets]))
+            sizes += [len(e) for e in found]
+        more = len(self.parts) - len(self.sizes)
+        self.sizes, self.firsts = (np.concatenate([x, np.zeros(more, np.int64)]) for x in (self.sizes, self.firsts))
+        self.sizes[at] = sizes
+        self.firsts[at] = len(self.pool) + np.cumsum(sizes) - sizes
+        self.pool = np.concatenate(rows)
 
     def encode(self, words: Words) -> tuple[np.ndarray, np.ndarray]:
         """(for each word its number of tokens, for each token its id and its offsets inside its word)."""
-        if len(self.known) > self.most_words:
+        if len(self.words) > self.most_words:
             self._forget()
         distinct = words.distinct.to_pylist()
-        new = [w for w in distinct if w not in self.known]
-        if new:
+        if new := [w for w in distinct if w not in self.words]:
             self._learn(new)
-        at = np.fromiter(map(self.known.__getitem__, distinct), np.int64, len(distinct))[words.codes]
-        sizes = self.sizes[at]
+        made_of = self.made_of[np.fromiter(map(self.words.__getitem__, distinct), np.int64, len(distinct))][words.codes]
+        parts = made_of[:, :2].ravel()
+        sizes = self.sizes[parts]
         ends = np.cumsum(sizes)
         total = int(ends[-1]) if len(ends) else 0
-        return sizes, self.pool[np.repeat(self.firsts[at] - (ends - sizes), sizes) + np.arange(total)]
+        tokens = self.pool[np.repeat(self.firsts[parts] - (ends - sizes), sizes) + np.arange(total)]
+        shifts = np.column_stack([np.zeros(len(made_of), np.int32), made_of[:, 2].astype(np.int32)]).ravel()
+        tokens[:, 1:] += np.repeat(shifts, sizes)[:, None]
+        return sizes[::2] + sizes[1::2], tokens
 
 
 def tokens_per_text(words: Words, sizes: np.ndarray) -> np.ndarray:

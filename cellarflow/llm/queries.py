@@ -30,4 +30,5 @@ def document_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     documents = spark.read.parquet(f"{data_dir}/documents.parquet").select("doc_id", "source", word_count(F.col("text")).alias("size"))
     mixed = mix_sources(documents, F.col("size"))
     first = F.get("passes", F.lit(0))["position"]
-    return mixed.select("document.doc_id", "size", "source_size", "target", "taken", first.alias("position")).orderBy(F.asc_nulls_last("position"))
+    return mixed.select("document.doc_id", "size", "source_size", "target", "taken", first.alias("position")).orderBy(
+        F.asc_nulls_last("position"), "doc_id")

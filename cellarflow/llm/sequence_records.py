@@ -23,8 +23,8 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from cellarflow.llm.batches import split_words, text_groups
-from cellarflow.llm.word_tokens import WordEncoder, tokens_per_text
+from cellarflow.llm.batches import GROUP_BYTES, split_words, text_groups
+from cellarflow.llm.word_tokens import WordEncoder, shared_encoder, tokens_per_text
 
 INDEX = np.dtype([("key", "<i8"), ("has_key", "u1"), ("offset", "<u8"), ("n_ids", "<u8")])
 READ_BYTES = 8 << 20
@@ -65,9 +65,9 @@ def write_records(documents: DataFrame, folder: str, tokenizer: str, end_id: int
     rows = documents.select(F.col(key).cast("long").alias("key"), F.coalesce(F.col(text), F.lit("")).alias("text"))
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, store, name, offset, n_ids, n = WordEncoder(tokenizer), None, "", 0, 0, 0
+        encoder, store, name, offset, n_ids, n = shared_encoder(tokenizer), None, "", 0, 0, 0
         for batch in batches:
-            for start, length in text_groups(batch.column(1)):
+            for start, length in text_groups(batch.column(1), 2 * GROUP_BYTES):
                 if store is None:
                     at, base = fs.FileSystem.from_uri(folder) if "://" in folder or folder.startswith("file:") else (fs.LocalFileSystem(), folder)
                     at.create_dir(base)
@@ -96,13 +96,13 @@ def write_records(documents: DataFrame, folder: str, tokenizer: str, end_id: int
 def encoded(texts: pa.Array, encoder: WordEncoder, end_id: int) -> tuple[np.ndarray, np.ndarray]:
     """The ids of all texts, each with the end id, and where each text's ids start."""
     words = split_words(texts)
-    sizes, tokens = encoder.encode(words)
+    sizes, ids, _ = encoder.encode(words)
     starts = tokens_per_text(words, sizes)
-    return np.insert(tokens[:, 0], starts[1:], end_id), starts + np.arange(len(starts))
+    return np.insert(ids, starts[1:], end_id), starts + np.arange(len(starts))
 
 
 def _vocabulary(tokenizer: str) -> int:
-    return WordEncoder(tokenizer).tokenizer.get_vocab_size(with_added_tokens=True)
+    return shared_encoder(tokenizer).tokenizer.get_vocab_size(with_added_tokens=True)
 
 
 def read_records(spark: SparkSession, folder: str, shuffle_seed: int | None = None) -> DataFrame:

@@ -2,15 +2,19 @@
 
 from __future__ import annotations
 
+import functools
 import os
-import unicodedata
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer, pre_tokenizers
 
 from cellarflow.llm.batches import Words
 
 MARKS = ".,!?;:|"
+#: Letters that normalization leaves alone and that have one small letter each: Latin, Cyrillic, Chinese.
+PLAIN = "^[A-Za-z\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u012f\u0131-\u024f\u0410-\u044f\u4e00-\u9fff]+$"
 
 
 def tokenizer_definition(path: str | None, name: str = "word_bpe_49k.json") -> str:
@@ -19,80 +23,103 @@ def tokenizer_definition(path: str | None, name: str = "word_bpe_49k.json") -> s
         return file.read()
 
 
+def byte_letters() -> dict[int, int]:
+    """The printable character that stands for each byte in a byte-level vocabulary, where it isn't the byte's own."""
+    own = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
+    return {byte: 0x100 + n for n, byte in enumerate(b for b in range(0x100) if b not in own)}
+
+
+@functools.lru_cache(maxsize=4)
+def _load(definition: str) -> tuple[Tokenizer, Tokenizer]:
+    """The tokenizer, and one that takes each text as a single run of letters in lower case."""
+    whole, letters = Tokenizer.from_str(definition), Tokenizer.from_str(definition)
+    letters.normalizer = None
+    letters.pre_tokenizer = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
+    return whole, letters
+
+
 class WordEncoder:
     """Token ids and character offsets of texts, put together from those of their words.
 
     The result equals encoding the whole text, for byte-level tokenizers that lower-case, drop white
     space, and split runs of letters from runs of marks. Most words are letters and then perhaps marks. Their two parts are
     looked up apart, and since letters need no further splitting, they go straight to the tokenizer's
-    merges. Other words are encoded as they are. `most_words` different words are remembered at a time.
+    merges. Other words are encoded as they are. About `most_parts` different parts are remembered at a time.
     """
 
-    def __init__(self, definition: str, most_words: int = 300_000):
+    def __init__(self, definition: str, offsets: bool = False, most_parts: int = 450_000):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a task for each core already
-        self.tokenizer, self.letters = Tokenizer.from_str(definition), Tokenizer.from_str(definition)
-        self.letters.normalizer = None
-        self.letters.pre_tokenizer = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
-        self.most_words = most_words
+        self.tokenizer, self.letters = _load(definition)
+        self.offsets, self.most_parts = offsets, most_parts
         self._forget()
 
     def _forget(self) -> None:
-        self.words: dict[str, int] = {}
-        self.parts: dict[tuple[bool, str], int] = {(False, ""): 0}
-        self.made_of = np.zeros((0, 3), np.int64)  # the word's first part, its second, where the second begins
-        self.sizes, self.firsts = np.zeros(1, np.int64), np.zeros(1, np.int64)
-        self.pool = np.zeros((0, 3), np.int32)  # id, first character, character after the last
-
-    def _learn(self, new: list[str]) -> None:
-        made_of, fresh = [], ([], [])
-        for word in new:
-            stem = word.rstrip(MARKS)
-            if stem.isalpha() and "Σ" not in stem and "İ" not in stem and (stem.isascii() or unicodedata.is_normalized("NFC", stem)):
-                parts = (True, stem.lower()), (False, word[len(stem) :])
-            else:
-                parts = (False, word), (False, "")
-            at = []
-            for part in parts:
-                if part not in self.parts:
-                    self.parts[part] = len(self.parts)
-                    fresh[part[0]].append(part)
-                at.append(self.parts[part])
-            made_of.append((*at, len(stem)))
-        self.words.update(zip(new, range(len(self.words), len(self.words) + len(new))))
-        self.made_of = np.concatenate([self.made_of, np.array(made_of, np.int64)])
-        self._encode_parts(fresh[True], self.letters)
-        self._encode_parts(fresh[False], self.tokenizer)
-
-    def _encode_parts(self, parts: list[tuple[bool, str]], tokenizer: Tokenizer) -> None:
-        at, sizes, rows = np.array([self.parts[p] for p in parts], np.int64), [], [self.pool]
+        #: Numbers of parts. No part is both a plain run of letters in lower case and something else.
+        self.parts: dict[str, int] = {}
+        self.sizes, self.firsts, self.ids, self.begins, self.ends = (np.zeros(0, np.int32) for _ in range(5))
+
+    def _number(self, parts: pa.Array, letters: np.ndarray) -> np.ndarray:
+        """The numbers of different parts, of which some are runs of letters. New ones are encoded."""
+        texts = parts.to_pylist()
+        for kind in (True, False):
+            self._encode_parts([s for s, k in zip(texts, letters.tolist()) if k == kind and s not in self.parts], kind)
+        return np.fromiter(map(self.parts.__getitem__, texts), np.int32, len(texts))
+
+    def _encode_parts(self, parts: list[str], letters: bool) -> None:
+        self.parts.update(zip(parts, range(len(self.parts), len(self.parts) + len(parts))))
+        merge, table = self.letters.model.tokenize, byte_letters()
         for start in range(0, len(parts), 5000):
-            found = tokenizer.encode_batch([text for _, text in parts[start : start + 5000]], add_special_tokens=False)
-            ids = np.array([i for e in found for i in e.ids], np.int32)
-            offsets = np.array([o for e in found for o in e.offsets], np.int32).reshape(-1, 2)
-            rows.append(np.column_stack([ids, offsets]))
-            sizes += [len(e) for e in found]
-        more = len(self.parts) - len(self.sizes)
-        self.sizes, self.firsts = (np.concatenate([x, np.zeros(more, np.int64)]) for x in (self.sizes, self.firsts))
-        self.sizes[at] = sizes
-        self.firsts[at] = len(self.pool) + np.cumsum(sizes) - sizes
-        self.pool = np.concatenate(rows)
-
-    def encode(self, words: Words) -> tuple[np.ndarray, np.ndarray]:
-        """(for each word its number of tokens, for each token its id and its offsets inside its word)."""
-        if len(self.words) > self.most_words:
+            some, sizes, ids, offsets = parts[start : start + 5000], [], [], []
+            if letters and not self.offsets:
+                for part in some:
+                    tokens = merge(part if part.isascii() else part.encode().decode("latin-1").translate(table))
+                    sizes.append(len(tokens))
+                    ids += [token.id for token in tokens]
+            else:
+                for found in (self.letters if letters else self.tokenizer).encode_batch(some, add_special_tokens=False):
+                    sizes.append(len(found))
+                    ids += found.ids
+                    offsets += found.offsets if self.offsets else []
+            sizes = np.array(sizes, np.int32)
+            self.firsts = np.concatenate([self.firsts, len(self.ids) + np.cumsum(sizes, dtype=np.int32) - sizes])
+            self.sizes = np.concatenate([self.sizes, sizes])
+            self.ids = np.concatenate([self.ids, np.array(ids, np.int32)])
+            if offsets:
+                begins, ends = np.array(offsets, np.int32).T
+                self.begins, self.ends = np.concatenate([self.begins, begins]), np.concatenate([self.ends, ends])
+
+    def encode(self, words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray | None]:
+        """(for each word its number of tokens, the ids of all tokens, with `offsets` the (first character, end) of each in its word)."""
+        if len(self.parts) > self.most_parts:
             self._forget()
-        distinct = words.distinct.to_pylist()
-        if new := [w for w in distinct if w not in self.words]:
-            self._learn(new)
-        made_of = self.made_of[np.fromiter(map(self.words.__getitem__, distinct), np.int64, len(distinct))][words.codes]
-        parts = made_of[:, :2].ravel()
+        stems = pc.utf8_rtrim(words.distinct, characters=MARKS)
+        plain = pc.match_substring_regex(stems, PLAIN)
+        marks = pc.struct_field(pc.extract_regex(words.distinct, f"(?P<marks>[{MARKS}]*)$"), "marks")
+        first = pc.if_else(plain, pc.utf8_lower(stems), words.distinct).dictionary_encode()
+        second = pc.if_else(plain, marks, "").dictionary_encode()
+        codes, letters = np.asarray(first.indices), np.zeros(len(first.dictionary), bool)
+        letters[codes[np.asarray(plain)]] = True
+        of_word = np.empty((len(codes), 2), np.int32)
+        of_word[:, 0] = self._number(first.dictionary, letters)[codes]
+        of_word[:, 1] = self._number(second.dictionary, np.zeros(len(second.dictionary), bool))[np.asarray(second.indices)]
+
+        parts = of_word[words.codes].ravel()
         sizes = self.sizes[parts]
-        ends = np.cumsum(sizes)
-        total = int(ends[-1]) if len(ends) else 0
-        tokens = self.pool[np.repeat(self.firsts[parts] - (ends - sizes), sizes) + np.arange(total)]
-        shifts = np.column_stack([np.zeros(len(made_of), np.int32), made_of[:, 2].astype(np.int32)]).ravel()
-        tokens[:, 1:] += np.repeat(shifts, sizes)[:, None]
-        return sizes[::2] + sizes[1::2], tokens
+        ends = np.cumsum(sizes, dtype=np.int64)
+        tokens = np.repeat((self.firsts[parts] - (ends - sizes)).astype(np.int32), sizes)
+        tokens += np.arange(len(tokens), dtype=np.int32)
+        spans = None
+        if self.offsets:
+            shifts = np.zeros(len(parts), np.int32)
+            shifts[1::2] = np.asarray(pc.utf8_length(stems))[words.codes]
+            spans = np.column_stack([self.begins[tokens], self.ends[tokens]]) + np.repeat(shifts, sizes)[:, None]
+        return sizes[::2] + sizes[1::2], self.ids[tokens], spans
+
+
+@functools.lru_cache(maxsize=2)
+def shared_encoder(definition: str, offsets: bool = False) -> WordEncoder:
+    """This process's encoder, so that a worker's later tasks know the words of its earlier ones."""
+    return WordEncoder(definition, offsets)
 
 
 def tokens_per_text(words: Words, sizes: np.ndarray) -> np.ndarray:

@@ -24,10 +24,12 @@ def tokenizer():
 
 def assert_same(texts, tokenizer):
     words = split_words(pa.array(texts, pa.string()))
-    sizes, tokens = WordEncoder(tokenizer_definition(None)).encode(words)
+    sizes, ids, spans = WordEncoder(tokenizer_definition(None), offsets=True).encode(words)
+    assert np.array_equal(ids, WordEncoder(tokenizer_definition(None)).encode(words)[1])
+    assert len(spans) == len(ids)
     starts = tokens_per_text(words, sizes)
     for text, a, b in zip(texts, starts[:-1], starts[1:]):
-        assert tokens[a:b, 0].tolist() == tokenizer.encode(text, add_special_tokens=False).ids, text
+        assert ids[a:b].tolist() == tokenizer.encode(text, add_special_tokens=False).ids, text
 
 
 def test_odd_texts(tokenizer):
@@ -42,10 +44,10 @@ def test_any_text(tokenizer, texts):
 
 def test_forgetting_changes_nothing():
     texts = [pa.array([f"word{i} again{i % 3}." for i in range(k, k + 20)]) for k in range(0, 100, 20)]
-    small, large = WordEncoder(tokenizer_definition(None), most_words=5), WordEncoder(tokenizer_definition(None))
+    small, large = WordEncoder(tokenizer_definition(None), most_parts=5), WordEncoder(tokenizer_definition(None))
     for group in texts:
         words = split_words(group)
-        assert all(np.array_equal(a, b) for a, b in zip(small.encode(words), large.encode(words)))
+        assert all(np.array_equal(a, b) for a, b in zip(small.encode(words)[:2], large.encode(words)[:2]))
 
 
 def test_words_and_groups():

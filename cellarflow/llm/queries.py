@@ -8,7 +8,10 @@ from pyspark.sql import functions as F
 from cellarflow.config import shared_state_dir
 from cellarflow.llm.compression_bands import compression_quality
 from cellarflow.llm.curriculum import mix_sources, word_count
+from cellarflow.llm.main_text import extract_main_text
 from cellarflow.llm.sequence_records import read_records, write_records
+from cellarflow.llm.suffix_tree_lm import score_texts
+from cellarflow.llm.token_attribution import section_tokens
 from cellarflow.llm.word_tokens import tokenizer_definition
 
 
@@ -32,3 +35,23 @@ def document_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     first = F.get("passes", F.lit(0))["position"]
     return mixed.select("document.doc_id", "size", "source_size", "target", "taken", first.alias("position")).orderBy(
         F.asc_nulls_last("position"), "doc_id")
+
+
+def document_language_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely each document's text is by word counts and by a suffix tree, both learned from six sevenths of all documents."""
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 7 == 2, F.lit(False))
+    documents = spark.read.parquet(f"{data_dir}/documents.parquet").select("doc_id", "text", held_out.alias("held_out"))
+    scored = score_texts(documents, "text", ~F.col("held_out"), shared_state_dir(spark, "language-scores"))
+    return scored.select("document.doc_id", "document.held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def document_line_tokens(spark: SparkSession, data_dir: str, tokenizer: str | None = None) -> DataFrame:
+    """How many tokens each line of each document has when the document is encoded whole."""
+    documents = spark.read.parquet(f"{data_dir}/documents.parquet")
+    return section_tokens(documents, tokenizer_definition(tokenizer)).withColumnRenamed("key", "doc_id")
+
+
+def page_main_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The article text of every web page."""
+    pages = extract_main_text(spark.read.parquet(f"{data_dir}/pages.parquet").select("page_id", "url", "html"))
+    return pages.select("page.page_id", "page.url", "text", F.length("text").cast("long").alias("n_chars"))

@@ -9,6 +9,7 @@ from cellarflow.config import shared_state_dir
 from cellarflow.llm.compression_bands import compression_quality
 from cellarflow.llm.curriculum import mix_sources, word_count
 from cellarflow.llm.main_text import extract_main_text
+from cellarflow.llm.near_duplicates import near_duplicate_groups
 from cellarflow.llm.sequence_records import read_records, write_records
 from cellarflow.llm.suffix_tree_lm import score_texts
 from cellarflow.llm.token_attribution import section_tokens
@@ -55,3 +56,9 @@ def page_main_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """The article text of every web page."""
     pages = extract_main_text(spark.read.parquet(f"{data_dir}/pages.parquet").select("page_id", "url", "html"))
     return pages.select("page.page_id", "page.url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def document_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The group of near-duplicates that each document belongs to, by pairs of words in a row."""
+    documents = spark.read.parquet(f"{data_dir}/documents.parquet")
+    return near_duplicate_groups(documents, shared_state_dir(spark, "near-duplicates"), shingle_words=2)

@@ -8,7 +8,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cellarflow.llm.batches import split_words, text_groups
@@ -110,8 +110,8 @@ def near_duplicate_groups(documents: DataFrame, folder: str, key: str = "doc_id"
 
     Words are in lower case (A to Z). Equal sets are one node from the start, so copies cost nothing more. Nodes that share a band of
     registers are candidates. At first each band's nodes are compared with one of them, another in each round,
-    which joins large groups without listing their pairs. When a round joins nothing more, all candidates that are still in different
-    groups are compared. Registers rule out pairs that are clearly less similar; the rest are confirmed on whole sets.
+    which joins large groups without listing their pairs. When a round joins few, all candidates that are still in different
+    groups are compared. The registers' last bits, then whole registers rule out pairs that are clearly less similar; the rest are confirmed on whole sets.
     A component's id is its least key, and the row with that key is kept. Null and empty texts have no shingles and
     stay alone. Rows without a key take part, and have a null component if no row of it has a key. `folder` takes intermediate tables.
     """
@@ -126,44 +126,63 @@ def near_duplicate_groups(documents: DataFrame, folder: str, key: str = "doc_id"
         owners, shingles = shingle_sets(texts, shingle_words)
         found, counts = registers(owners, shingles, n), np.bincount(owners, minlength=n)
         names = pc.if_else(pa.array(counts > 0), _binary(set_names(owners, shingles, n)), pa.scalar(None, pa.binary()))
-        bands = pa.ListArray.from_arrays(np.arange(n + 1, dtype=np.int32) * BANDS, pa.array(band_keys(found).ravel()))
-        return [ids, pa.array(counts), names, _binary(found), bands]
-
-    signed = table(_map_texts(rows, signatures, "id long, n_shingles long, node binary, registers binary, bands array<long>"), "signatures")
-    nodes = signed.where("node is not null").groupBy("node").agg(F.min("id").alias("id"), F.min(F.struct("registers", "bands")).alias("s"))
-    nodes = table(nodes.select("node", "id", "s.registers", "s.bands"), "nodes")
-    bands = nodes.select(F.explode("bands").alias("band"), "node")
-    buckets = table(bands.join(bands.groupBy("band").count().where("count > 1"), "band").select("band", "node"), "buckets")
-
-    wanted = nodes.join(buckets.select("node").distinct(), "node", "left_semi")
-    sets = table(_whole_sets(rows, wanted, shingle_words), "sets")
-    groups, turn, joined = buckets.select("node", F.col("node").alias("group")).distinct(), 0, True
+        lists = [pa.ListArray.from_arrays(np.arange(n + 1, dtype=np.int32) * x.shape[1], pa.array(x.ravel())) for x in (band_keys(found), last_bits(found))]
+        return [ids, pa.array(counts), names, *lists]
+
+    signed = table(_map_texts(rows, signatures, "id long, n_shingles long, node binary, bands array<long>, bits array<long>"), "signatures")
+    nodes = signed.where("node is not null").groupBy("node").agg(F.min("id").alias("id"))
+    bands = signed.where("node is not null").select(F.explode("bands").alias("band"), "node")
+    several = bands.groupBy("band").agg(F.min(F.xxhash64("node")).alias("x"), F.max(F.xxhash64("node")).alias("y")).where("x < y").select("band")
+    buckets = table(bands.join(several, "band").distinct(), "buckets")
+    bits = table(signed.join(buckets.select("node").distinct(), "node", "left_semi").select("node", "bits").distinct(), "bits")
+    sets = table(_whole_sets(rows, nodes.join(bits, "node", "left_semi"), shingle_words), "sets")
+
+    groups, turn, stars = bits.select("node", F.col("node").alias("group")), 0, True
     while True:
-        placed = buckets.join(groups, "node")
-        if joined:
-            leader = placed.groupBy("band").agg(F.min_by(F.struct("node", "group"), F.xxhash64("node", F.lit(turn))).alias("l"))
-            pairs = placed.join(leader, "band").where("group != l.group").select(F.col("node").alias("a"), F.col("l.node").alias("b"))
+        placed = buckets.join(bits, "node").join(groups, "node").select("band", F.struct("node", "group", "bits").alias("a"))
+        if stars:
+            other = placed.groupBy("band").agg(F.min_by("a", F.xxhash64("a.node", F.lit(turn))).alias("b"))
+            pairs = placed.join(other, "band").where(F.col("a.group") != F.col("b.group"))
         else:
-            other = placed.select("band", F.col("node").alias("b"), F.col("group").alias("other"))
-            pairs = placed.join(other, "band").where("group < other").select(F.col("node").alias("a"), "b")
-        pairs = pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
-        links = _confirmed(_similar(pairs, nodes, least_percent), sets, least_percent)
+            other = placed.select("band", F.col("a").alias("b"))
+            pairs = placed.join(other, "band").where(F.col("a.group") < F.col("b.group"))
+        pairs = pairs.where(_bits_agree(least_percent)).select(F.least("a.node", "b.node").alias("a"), F.greatest("a.node", "b.node").alias("b")).distinct()
+        links = _confirmed(_similar(pairs, sets, least_percent), sets, least_percent)
         named = lambda node, name: groups.select(F.col("node").alias(node), F.col("group").alias(name))
         merged = table(links.join(named("a", "x"), "a").join(named("b", "y"), "b").select(F.col("x").alias("a"), F.col("y").alias("b")).distinct(), f"merged-{turn}")
-        last, joined, turn = not joined, not merged.isEmpty(), turn + 1
-        if joined:
+        n_merged, last, turn = merged.count(), not stars, turn + 1
+        if n_merged:
             new = connected_components(merged).select(F.col("node").alias("group"), "component")
             groups = table(groups.join(new, "group", "left").select("node", F.coalesce("component", "group").alias("group")), f"groups-{turn}")
         if last:
             break
-    least = groups.join(nodes.select("node", "id"), "node").groupBy("group").agg(F.min("id").alias("least"))
-    grouped = nodes.select("node", "id").join(groups, "node", "left").join(least, "group", "left").select("node", F.coalesce("least", "id").alias("least"))
+        stars = 100 * n_merged > bits.count()
+    least = groups.join(nodes, "node").groupBy("group").agg(F.min("id").alias("least"))
+    grouped = nodes.join(groups, "node", "left").join(least, "group", "left").select("node", F.coalesce("least", "id").alias("least"))
     component = F.when(F.col("node").isNull(), F.col("id")).otherwise(F.col("least"))
     return signed.select("id", "n_shingles", "node").join(grouped, "node", "left").select(
         F.col("id").alias(key), "n_shingles", component.alias("component_id"), F.col("id").eqNullSafe(component).alias("kept"))
 
 
-def _similar(pairs: DataFrame, nodes: DataFrame, least_percent: int) -> DataFrame:
+def last_bits(found: np.ndarray) -> np.ndarray:
+    """The last bit of each register, 64 to a number."""
+    padded = np.zeros((len(found), -(-REGISTERS // 64) * 64), np.uint8)
+    padded[:, :REGISTERS] = found & 1
+    return np.packbits(padded, axis=1).view(np.int64)
+
+
+def _bits_agree(least_percent: int) -> Column:
+    """Whether the last bits of two nodes' registers differ no more than similar sets' do, five standard errors allowed.
+
+    Bits of different registers are equal by chance half of the time.
+    """
+    differ = (1 - least_percent / 100) / 2
+    most = REGISTERS * (differ + 5 * (differ * (1 - differ) / REGISTERS) ** 0.5)
+    words = range(-(-REGISTERS // 64))
+    return sum((F.bit_count(F.col("a.bits")[i].bitwiseXOR(F.col("b.bits")[i])) for i in words), F.lit(0)) <= most
+
+
+def _similar(pairs: DataFrame, sets: DataFrame, least_percent: int) -> DataFrame:
     """Leave out pairs whose registers put them five standard errors below the wanted similarity."""
     wanted = least_percent / 100
     least = wanted - 5 * (wanted * (1 - wanted) / REGISTERS) ** 0.5
@@ -174,26 +193,25 @@ def _similar(pairs: DataFrame, nodes: DataFrame, least_percent: int) -> DataFram
             estimate = ((a == b).mean(axis=1) - COLLISION) / (1 - COLLISION)
             yield pa.RecordBatch.from_arrays(batch.columns[:2], names=["a", "b"]).filter(pa.array(estimate >= least))
 
-    side = lambda name: nodes.select(F.col("node").alias(name), F.col("registers").alias(f"of_{name}"))
+    side = lambda name: sets.select(F.col("node").alias(name), F.col("registers").alias(f"of_{name}"))
     return pairs.join(side("a"), "a").join(side("b"), "b").select("a", "b", "of_a", "of_b").mapInArrow(compare, "a binary, b binary")
 
 
 def _whole_sets(rows: DataFrame, wanted: DataFrame, shingle_words: int) -> DataFrame:
-    """(node, shingles) for the nodes of `wanted`, from the texts of their least ids."""
+    """(node, registers, shingles) for the nodes of `wanted`, from the texts of their least ids."""
 
     def spell(ids: pa.Array, texts: pa.Array, n: int) -> list[pa.Array]:
         owners, shingles = shingle_sets(texts, shingle_words)
         starts = np.searchsorted(owners, np.arange(n + 1)).astype(np.int32)
-        return [_binary(set_names(owners, shingles, n)), pa.ListArray.from_arrays(starts, pa.array(shingles.view(np.int64)))]
+        return [_binary(set_names(owners, shingles, n)), _binary(registers(owners, shingles, n)), pa.ListArray.from_arrays(starts, pa.array(shingles.view(np.int64)))]
 
     ids = wanted.select(F.col("id").alias("wanted")).distinct()
     some = rows.join(ids, F.col("id").eqNullSafe(F.col("wanted")), "left_semi")
-    spelled = _map_texts(some, spell, "node binary, shingles array<long>")
-    return spelled.join(wanted.select("node"), "node", "left_semi").dropDuplicates(["node"])
+    return _map_texts(some, spell, "node binary, registers binary, shingles array<long>")
 
 
 def _confirmed(pairs: DataFrame, sets: DataFrame, least_percent: int) -> DataFrame:
     side = lambda name: sets.select(F.col("node").alias(name), F.col("shingles").alias(f"of_{name}"))
     both = F.size(F.array_intersect("of_a", "of_b"))
     return pairs.join(side("a"), "a").join(side("b"), "b").where(
-        100 * both >= least_percent * (F.size("of_a") + F.size("of_b") - both)).select("a", "b")
+        100 * both >= least_percent * (F.size("of_a") + F.size("of_b") - both)).select("a", "b").distinct()

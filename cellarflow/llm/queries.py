@@ -12,6 +12,7 @@ from cellarflow.llm.main_text import extract_main_text
 from cellarflow.llm.near_duplicates import near_duplicate_groups
 from cellarflow.llm.sequence_records import read_records, write_records
 from cellarflow.llm.suffix_tree_lm import score_texts
+from cellarflow.llm.template_matching import benchmark_matches
 from cellarflow.llm.token_attribution import section_tokens
 from cellarflow.llm.word_tokens import tokenizer_definition
 
@@ -22,13 +23,18 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     return compression_quality(documents.select("doc_id", "text")).select("document.doc_id", "measures.*")
 
 
-def document_token_records(spark: SparkSession, data_dir: str, tokenizer: str | None = None) -> DataFrame:
-    """Write every document's token ids as binary records in a fresh shared folder, and describe what the files hold."""
+def token_records(spark: SparkSession, documents: DataFrame, tokenizer: str | None = None) -> DataFrame:
+    """Write the documents' token ids as binary records in a fresh shared folder, and describe what the files hold."""
     folder = shared_state_dir(spark, "token-records")
-    write_records(spark.read.parquet(f"{data_dir}/documents.parquet"), folder, tokenizer_definition(tokenizer), end_id=1)
+    write_records(documents, folder, tokenizer_definition(tokenizer), end_id=1)
     return read_records(spark, folder).select(F.col("key").alias("doc_id"), "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
 
 
+def document_token_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All documents as binary token records."""
+    return token_records(spark, spark.read.parquet(f"{data_dir}/documents.parquet"))
+
+
 def document_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of each document a training mix of all sources takes, and when, in training order."""
     documents = spark.read.parquet(f"{data_dir}/documents.parquet").select("doc_id", "source", word_count(F.col("text")).alias("size"))
@@ -62,3 +68,10 @@ def document_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The group of near-duplicates that each document belongs to, by pairs of words in a row."""
     documents = spark.read.parquet(f"{data_dir}/documents.parquet")
     return near_duplicate_groups(documents, shared_state_dir(spark, "near-duplicates"), shingle_words=2)
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The documents that hold a benchmark question, as it is or with other numbers, names or units."""
+    documents = spark.read.parquet(f"{data_dir}/documents.parquet").select("doc_id", "text")
+    found = benchmark_matches(documents, spark.read.parquet(f"{data_dir}/benchmark.parquet"))
+    return found.select("doc_id", F.col("item").alias("item_id"), "share", "same_values")

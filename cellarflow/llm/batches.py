@@ -44,13 +44,13 @@ def split_words(texts: pa.Array) -> Words:
     return Words(np.concatenate([[0], np.cumsum(keep)])[bounds - (bounds[0] if len(bounds) else 0)], codes[keep], distinct)
 
 
-def text_groups(texts: pa.Array, most: int = GROUP_BYTES) -> Iterator[tuple[int, int]]:
-    """Row ranges (start, length) of about `most` bytes; a longer text has a range of its own."""
+def text_groups(texts: pa.Array, most: int = GROUP_BYTES, most_rows: int = 4000) -> Iterator[tuple[int, int]]:
+    """Row ranges (start, length) of up to `most` bytes and `most_rows` texts; a longer text has a range of its own."""
     sizes = np.cumsum(np.asarray(pc.fill_null(pc.binary_length(texts), 0)).astype(np.int64))
     start = 0
     while start < len(texts):
         before = sizes[start - 1] if start else 0
-        end = max(start + 1, int(np.searchsorted(sizes, before + most, side="right")))
+        end = max(start + 1, min(start + most_rows, int(np.searchsorted(sizes, before + most, side="right"))))
         yield start, end - start
         start = end
 

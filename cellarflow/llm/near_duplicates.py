@@ -18,6 +18,8 @@ from cellarflow.llm.components import connected_components
 #: 0.26, and in none of 42 with 3 in a million; texts with 0.5 agree in a band with a chance of 0.016.
 BANDS, ROWS = 42, 6
 REGISTERS = BANDS * ROWS
+#: A finer set of registers, of which one bit each is kept to compare candidates where they meet.
+SKETCH_BITS = 768
 MANTISSA_BITS = 10
 #: The chance that registers of different values are equal: equal leading zeros, then equal mantissas.
 COLLISION = 2.0**-MANTISSA_BITS / 3
@@ -59,18 +61,25 @@ def set_names(owners: np.ndarray, shingles: np.ndarray, n: int) -> np.ndarray:
     return names
 
 
-def registers(owners: np.ndarray, shingles: np.ndarray, n: int) -> np.ndarray:
+def registers(owners: np.ndarray, shingles: np.ndarray, n: int, count: int = REGISTERS) -> np.ndarray:
     """Each text's registers: of the least value in a bucket, the number of leading zeros and the bits after its first one.
 
-    An empty bucket takes the register of the next one that isn't, so short texts can be compared like long ones.
+    An empty bucket takes the value of one that isn't, which it looks for in an order of its own. So short texts can be compared like long ones.
     """
-    least = np.full(n * REGISTERS, np.iinfo(np.uint64).max, np.uint64)
-    bucket = ((shingles >> np.uint64(32)) * np.uint64(REGISTERS) >> np.uint64(32)).astype(np.int64)
-    np.minimum.at(least, owners * REGISTERS + bucket, mix(shingles + MIX) >> np.uint64(1))
-    least = least.reshape(n, REGISTERS)
-    filled = least != np.iinfo(np.uint64).max
-    place = np.where(np.tile(filled, 2), np.arange(2 * REGISTERS), 2 * REGISTERS - 1)
-    following = np.minimum.accumulate(place[:, ::-1], axis=1)[:, ::-1][:, :REGISTERS] % REGISTERS
+    empty = np.iinfo(np.uint64).max
+    least = np.full(n * count, empty, np.uint64)
+    bucket = ((shingles >> np.uint64(32)) * np.uint64(count) >> np.uint64(32)).astype(np.int64)
+    np.minimum.at(least, owners * count + bucket, mix(shingles + MIX) >> np.uint64(1))
+    known, least = least.reshape(n, count), least.reshape(n, count).copy()
+    row, column = np.nonzero(least == empty)
+    for attempt in range(64):
+        donor = mix(column.astype(np.uint64) * MIX + np.uint64(attempt)) % np.uint64(count)
+        found = known[row, donor.astype(np.int64)]
+        least[row, column] = found
+        row, column = row[found == empty], column[found == empty]
+    filled = least != empty
+    place = np.where(np.tile(filled, 2), np.arange(2 * count), 2 * count - 1)
+    following = np.minimum.accumulate(place[:, ::-1], axis=1)[:, ::-1][:, :count] % count
     values = np.take_along_axis(least, following, axis=1) << np.uint64(1)
     zeros = (53 - np.frexp((values >> np.uint64(11)).astype(np.float64))[1]).astype(np.uint64)
     rest = values << np.minimum(zeros + np.uint64(1), np.uint64(63)) >> np.uint64(64 - MANTISSA_BITS)
@@ -109,9 +118,10 @@ def near_duplicate_groups(documents: DataFrame, folder: str, key: str = "doc_id"
     """(key, n_shingles, component_id, kept) for every row: texts are linked if their shingle sets' Jaccard similarity reaches `least_percent`.
 
     Words are in lower case (A to Z). Equal sets are one node from the start, so copies cost nothing more. Nodes that share a band of
-    registers are candidates. At first each band's nodes are compared with one of them, another in each round,
-    which joins large groups without listing their pairs. When a round joins few, all candidates that are still in different
-    groups are compared. The registers' last bits, then whole registers rule out pairs that are clearly less similar; the rest are confirmed on whole sets.
+    registers are candidates. First each band's nodes are compared with the one that shares most bands with others. That is the text
+    that the others were made from, if there is one, so large groups are joined without listing their pairs. Then all
+    candidates that are still in different groups are compared. The last bits of registers, then whole registers rule out pairs
+    that are clearly less similar; the rest are confirmed on whole sets.
     A component's id is its least key, and the row with that key is kept. Null and empty texts have no shingles and
     stay alone. Rows without a key take part, and have a null component if no row of it has a key. `folder` takes intermediate tables.
     """
@@ -126,7 +136,7 @@ def near_duplicate_groups(documents: DataFrame, folder: str, key: str = "doc_id"
         owners, shingles = shingle_sets(texts, shingle_words)
         found, counts = registers(owners, shingles, n), np.bincount(owners, minlength=n)
         names = pc.if_else(pa.array(counts > 0), _binary(set_names(owners, shingles, n)), pa.scalar(None, pa.binary()))
-        lists = [pa.ListArray.from_arrays(np.arange(n + 1, dtype=np.int32) * x.shape[1], pa.array(x.ravel())) for x in (band_keys(found), last_bits(found))]
+        lists = [pa.ListArray.from_arrays(np.arange(n + 1, dtype=np.int32) * x.shape[1], pa.array(x.ravel())) for x in (band_keys(found), last_bits(registers(owners, shingles, n, SKETCH_BITS)))]
         return [ids, pa.array(counts), names, *lists]
 
     signed = table(_map_texts(rows, signatures, "id long, n_shingles long, node binary, bands array<long>, bits array<long>"), "signatures")
@@ -134,14 +144,16 @@ def near_duplicate_groups(documents: DataFrame, folder: str, key: str = "doc_id"
     bands = signed.where("node is not null").select(F.explode("bands").alias("band"), "node")
     several = bands.groupBy("band").agg(F.min(F.xxhash64("node")).alias("x"), F.max(F.xxhash64("node")).alias("y")).where("x < y").select("band")
     buckets = table(bands.join(several, "band").distinct(), "buckets")
-    bits = table(signed.join(buckets.select("node").distinct(), "node", "left_semi").select("node", "bits").distinct(), "bits")
+    sizes = buckets.groupBy("band").count()
+    company = buckets.join(sizes, "band").groupBy("node").agg(F.sum("count").alias("company"))
+    bits = table(signed.join(company, "node").select("node", "bits", "company", "n_shingles").distinct(), "bits")
     sets = table(_whole_sets(rows, nodes.join(bits, "node", "left_semi"), shingle_words), "sets")
 
-    groups, turn, stars = bits.select("node", F.col("node").alias("group")), 0, True
-    while True:
-        placed = buckets.join(bits, "node").join(groups, "node").select("band", F.struct("node", "group", "bits").alias("a"))
+    groups = bits.select("node", F.col("node").alias("group"))
+    for stars in (True, False):
+        placed = buckets.join(bits, "node").join(groups, "node").select("band", F.struct("node", "group", "bits", "company", "n_shingles").alias("a"))
         if stars:
-            other = placed.groupBy("band").agg(F.min_by("a", F.xxhash64("a.node", F.lit(turn))).alias("b"))
+            other = placed.groupBy("band").agg(F.max_by("a", F.struct("a.company", "a.node")).alias("b"))
             pairs = placed.join(other, "band").where(F.col("a.group") != F.col("b.group"))
         else:
             other = placed.select("band", F.col("a").alias("b"))
@@ -149,14 +161,10 @@ def near_duplicate_groups(documents: DataFrame, folder: str, key: str = "doc_id"
         pairs = pairs.where(_bits_agree(least_percent)).select(F.least("a.node", "b.node").alias("a"), F.greatest("a.node", "b.node").alias("b")).distinct()
         links = _confirmed(_similar(pairs, sets, least_percent), sets, least_percent)
         named = lambda node, name: groups.select(F.col("node").alias(node), F.col("group").alias(name))
-        merged = table(links.join(named("a", "x"), "a").join(named("b", "y"), "b").select(F.col("x").alias("a"), F.col("y").alias("b")).distinct(), f"merged-{turn}")
-        n_merged, last, turn = merged.count(), not stars, turn + 1
-        if n_merged:
+        merged = table(links.join(named("a", "x"), "a").join(named("b", "y"), "b").select(F.col("x").alias("a"), F.col("y").alias("b")).distinct(), f"merged-{stars}")
+        if not merged.isEmpty():
             new = connected_components(merged).select(F.col("node").alias("group"), "component")
-            groups = table(groups.join(new, "group", "left").select("node", F.coalesce("component", "group").alias("group")), f"groups-{turn}")
-        if last:
-            break
-        stars = 100 * n_merged > bits.count()
+            groups = table(groups.join(new, "group", "left").select("node", F.coalesce("component", "group").alias("group")), f"groups-{stars}")
     least = groups.join(nodes, "node").groupBy("group").agg(F.min("id").alias("least"))
     grouped = nodes.join(groups, "node", "left").join(least, "group", "left").select("node", F.coalesce("least", "id").alias("least"))
     component = F.when(F.col("node").isNull(), F.col("id")).otherwise(F.col("least"))
@@ -166,20 +174,18 @@ def near_duplicate_groups(documents: DataFrame, folder: str, key: str = "doc_id"
 
 def last_bits(found: np.ndarray) -> np.ndarray:
     """The last bit of each register, 64 to a number."""
-    padded = np.zeros((len(found), -(-REGISTERS // 64) * 64), np.uint8)
-    padded[:, :REGISTERS] = found & 1
-    return np.packbits(padded, axis=1).view(np.int64)
+    return np.packbits((found & 1).astype(np.uint8), axis=1).view(np.int64)
 
 
 def _bits_agree(least_percent: int) -> Column:
-    """Whether the last bits of two nodes' registers differ no more than similar sets' do, five standard errors allowed.
+    """Whether the last bits of two nodes' registers differ no more than similar sets' do, 4.5 standard errors allowed.
 
-    Bits of different registers are equal by chance half of the time.
+    Bits of different registers are equal by chance half of the time. Sets of under 64 shingles have too few values to tell.
     """
     differ = (1 - least_percent / 100) / 2
-    most = REGISTERS * (differ + 5 * (differ * (1 - differ) / REGISTERS) ** 0.5)
-    words = range(-(-REGISTERS // 64))
-    return sum((F.bit_count(F.col("a.bits")[i].bitwiseXOR(F.col("b.bits")[i])) for i in words), F.lit(0)) <= most
+    most = SKETCH_BITS * (differ + 4.5 * (differ * (1 - differ) / SKETCH_BITS) ** 0.5)
+    words = range(SKETCH_BITS // 64)
+    return (F.least("a.n_shingles", "b.n_shingles") < 64) | (sum((F.bit_count(F.col("a.bits")[i].bitwiseXOR(F.col("b.bits")[i])) for i in words), F.lit(0)) <= most)
 
 
 def _similar(pairs: DataFrame, sets: DataFrame, least_percent: int) -> DataFrame:
@@ -189,12 +195,13 @@ def _similar(pairs: DataFrame, sets: DataFrame, least_percent: int) -> DataFrame
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            a, b = (np.frombuffer(b"".join(c.to_pylist()), np.uint16).reshape(-1, REGISTERS) for c in batch.columns[2:])
+            a, b = (np.frombuffer(b"".join(c.to_pylist()), np.uint16).reshape(-1, REGISTERS) for c in batch.columns[2:4])
             estimate = ((a == b).mean(axis=1) - COLLISION) / (1 - COLLISION)
-            yield pa.RecordBatch.from_arrays(batch.columns[:2], names=["a", "b"]).filter(pa.array(estimate >= least))
+            small = np.asarray(batch.column(4)) < 64
+            yield pa.RecordBatch.from_arrays(batch.columns[:2], names=["a", "b"]).filter(pa.array(small | (estimate >= least)))
 
-    side = lambda name: sets.select(F.col("node").alias(name), F.col("registers").alias(f"of_{name}"))
-    return pairs.join(side("a"), "a").join(side("b"), "b").select("a", "b", "of_a", "of_b").mapInArrow(compare, "a binary, b binary")
+    side = lambda name: sets.select(F.col("node").alias(name), F.col("registers").alias(f"of_{name}"), F.size("shingles").alias(f"n_{name}"))
+    return pairs.join(side("a"), "a").join(side("b"), "b").select("a", "b", "of_a", "of_b", F.least("n_a", "n_b")).mapInArrow(compare, "a binary, b binary")
 
 
 def _whole_sets(rows: DataFrame, wanted: DataFrame, shingle_words: int) -> DataFrame:

@@ -10,6 +10,7 @@ from cellarflow.llm.compression_bands import compression_quality
 from cellarflow.llm.curriculum import mix_sources, word_count
 from cellarflow.llm.main_text import extract_main_text
 from cellarflow.llm.near_duplicates import near_duplicate_groups
+from cellarflow.llm.repeated_passages import remove_repeats
 from cellarflow.llm.sequence_records import read_records, write_records
 from cellarflow.llm.suffix_tree_lm import score_texts
 from cellarflow.llm.template_matching import benchmark_matches
@@ -75,3 +76,9 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     documents = spark.read.parquet(f"{data_dir}/documents.parquet").select("doc_id", "text")
     found = benchmark_matches(documents, spark.read.parquet(f"{data_dir}/benchmark.parquet"))
     return found.select("doc_id", F.col("item").alias("item_id"), "share", "same_values")
+
+
+def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of each document without passages of 200 bytes that occur again anywhere."""
+    kept = remove_repeats(spark.read.parquet(f"{data_dir}/documents.parquet"), shared_state_dir(spark, "repeats"))
+    return kept.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept_text", 256).alias("kept_sha256"))

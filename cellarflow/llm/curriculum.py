@@ -74,7 +74,7 @@ def mix_sources(documents: DataFrame, size: Column, key: str = "doc_id", source:
               .join(plan, F.col("source").eqNullSafe(F.col("of")) & (F.col("slice") == F.col("part"))))
     begins = [F.col("slice_start") + F.col("ahead") + F.col("source_size") * n for n in range(most_repeats)]
     wanted = F.round("target").cast("long")
-    passes = F.array(*[F.struct(training_position(b / F.col("target"), F.col("drift")).alias("position"),
+    passes = F.array(*[F.struct(training_position(F.try_divide(b, F.col("target")), F.col("drift")).alias("position"),
                                 F.greatest(F.lit(0), F.least(F.col("size"), wanted - b)).alias("words")) for b in begins])
     return placed.select("document", "size", "source_size", "target", F.filter(passes, lambda p: p["words"] > 0).alias("passes")).select(
         "document", "size", "source_size", "target",

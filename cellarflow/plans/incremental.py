@@ -1,117 +1,117 @@
 """Incremental loads over sales files in landing order.
 
-Files are taken in order of (landed_at, path) and processed in batches. Each batch's
-output goes to its own folder, written with overwrite, and a ledger row per file is
-appended only after the batch's output is complete. A run that stops part-way therefore
-leaves at most one incomplete batch folder, which the rerun rewrites whole: no file is
-loaded twice and none is lost, whatever the batch boundaries.
+Files are taken in order of (landed_at, path) and processed in batches. Every attempt at
+a batch writes to folders of its own, and the ledger names the attempt only after all of
+its output is complete. Readers take the output of attempts in the ledger alone, so what
+a stopped run left behind is never seen: no file is loaded twice and none is lost,
+whatever the batch sizes before and after a restart.
 
 State lives under a folder given by the caller; by default a fresh folder under the
-cluster's checkpoint folder, which makes a single call process every file in batches.
+cluster's checkpoint folder.
 """
 
 from __future__ import annotations
 
+import uuid
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 
 from cellarflow import config
 from cellarflow.operators import cleaning, dimensions, kpis
+from cellarflow.plans.layers import Layers
 from cellarflow.sources import routing, tables
 
-BRONZE_COLUMNS = ["DATE", "CE_BRAND_FLVR", "BRAND_NM", "BTLR_ORG_LVL_C_DESC", "TRADE_CHNL_DESC", "REGION",
-                  "INPUT_FILE", "USD_VOLUME"]
-LEDGER_SCHEMA = "path string, content_md5 string, status string, batch bigint, landed_at timestamp"
+BRONZE_SCHEMA = ("DATE timestamp_ntz, CE_BRAND_FLVR string, BRAND_NM string, BTLR_ORG_LVL_C_DESC string, "
+                 "TRADE_CHNL_DESC string, REGION string, INPUT_FILE string, USD_VOLUME decimal(18,4)")
+BRONZE_COLUMNS = [c.split()[0] for c in BRONZE_SCHEMA.split(", ")]
+LEDGER_SCHEMA = "path string, content_md5 string, status string, batch bigint, attempt string, landed_at timestamp"
+#: Files per batch. Each batch reads its files' lines once; only this many listing rows reach Spark's driver at a time.
+BATCH_FILES = 1000
 
 
-def ordered_sales_files(landing: DataFrame) -> DataFrame:
-    """Routed sales files with their position in landing order."""
-    files = landing.where(routing.is_sales_path(F.col("path"))).select("path", "landed_at", "content_md5")
-    return files.withColumn("seq", F.row_number().over(Window.partitionBy(F.lit(0)).orderBy("landed_at", "path")))
-
-
-def _read_or_empty(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    try:
-        return spark.read.parquet(path)
-    except Exception:
-        return spark.createDataFrame([], schema)
+def routed_sales_files(landing: DataFrame) -> DataFrame:
+    """The listing's routed sales files, one row for each path."""
+    files = landing.where(routing.is_sales_path(F.col("path")))
+    return files.groupBy("path").agg(F.min(F.struct("landed_at", "content_md5")).alias("f")).select("path", "f.*")
 
 
 class FileBatchLoader:
     """Drives batches of pending files; subclasses say what a batch writes."""
 
-    def __init__(self, spark: SparkSession, data_dir: str, state_dir: str, batch_size: int):
+    def __init__(self, spark: SparkSession, data_dir: str, state_dir: str, batch_size: int, run_ts: datetime):
         self.spark = spark
         self.data_dir = data_dir
         self.state_dir = state_dir.rstrip("/")
         self.batch_size = batch_size
-        self.ledger_path = f"{self.state_dir}/ledger"
+        self.run_ts = run_ts
 
     def ledger(self) -> DataFrame:
-        return _read_or_empty(self.spark, self.ledger_path, LEDGER_SCHEMA)
+        return tables.stored_or_empty(self.spark, f"{self.state_dir}/ledger", LEDGER_SCHEMA)
 
-    def pending(self) -> list:
-        """File metadata rows (path, landed_at, md5, seq) not yet in the ledger, in order.
-        Only file-level metadata reaches the driver, never lines."""
-        files = ordered_sales_files(tables.landing_objects(self.spark, self.data_dir))
-        done = self.ledger().select("path")
-        return files.join(done, "path", "left_anti").orderBy("seq").collect()
+    def next_files(self) -> list[Row]:
+        """The next batch: the first files (path, landed_at, content_md5) in order that the ledger lacks."""
+        files = routed_sales_files(tables.landing_objects(self.spark, self.data_dir))
+        pending = files.join(self.ledger().select("path"), "path", "left_anti")
+        return pending.orderBy("landed_at", "path").limit(self.batch_size).collect()
 
-    def process_batch(self, batch_no: int, files: list) -> list[tuple]:
+    def process_batch(self, attempt: str, files: list[Row]) -> list[str]:
+        """Write the batch's output into the attempt's folders and return each file's status."""
         raise NotImplementedError
 
+    def record(self, batch: int, attempt: str, files: list[Row], statuses: list[str]) -> None:
+        """Make the attempt's output part of the stored tables, with one ledger file that appears whole."""
+        entries = [(f.path, f.content_md5, status, batch, attempt, f.landed_at) for f, status in zip(files, statuses)]
+        self.spark.createDataFrame(entries, LEDGER_SCHEMA).coalesce(1).write.mode("append").parquet(f"{self.state_dir}/ledger")
+
     def run(self, max_batches: int | None = None) -> None:
-        pending = self.pending()
-        done_batches = self.ledger().agg(F.max("batch")).first()[0]
-        batch_no = (done_batches + 1) if done_batches is not None else 0
         count = 0
-        while pending and (max_batches is None or count < max_batches):
-            batch, pending = pending[:self.batch_size], pending[self.batch_size:]
-            entries = self.process_batch(batch_no, batch)
-            self.spark.createDataFrame(entries, LEDGER_SCHEMA).write.mode("append").parquet(self.ledger_path)
-            batch_no += 1
+        while (max_batches is None or count < max_batches) and (files := self.next_files()):
+            last = self.ledger().agg(F.max("batch")).first()[0]
+            attempt = uuid.uuid4().hex
+            statuses = self.process_batch(attempt, files)
+            self.record(0 if last is None else last + 1, attempt, files, statuses)
             count += 1
 
-    def lines_of(self, paths: list[str]) -> DataFrame:
+    def folder(self, table: str, attempt: str) -> str:
+        return f"{self.state_dir}/{table}/attempt={attempt}"
+
+    def stored(self, table: str, schema: str) -> DataFrame:
+        """The table's rows from all attempts in the ledger, with their batch."""
+        rows = tables.stored_or_empty(self.spark, f"{self.state_dir}/{table}", f"{schema}, attempt string")
+        return rows.join(self.ledger().select("attempt", "batch").distinct(), "attempt").drop("attempt")
+
+    def clean_lines(self, paths: list[str]) -> DataFrame:
+        """Bronze rows of the given files."""
         raw = routing.routed_sales_lines(tables.sales_raw(self.spark, self.data_dir))
-        return raw.where(F.col("input_file").isin(paths))
+        return cleaning.clean_sales(raw.where(F.col("input_file").isin(paths)), self.run_ts).select(*BRONZE_COLUMNS)
 
 
 class BronzeLoader(FileBatchLoader):
     """Appends the bronze rows of each new file, skipping re-delivered copies (same
-    digest as a file already loaded)."""
+    digest as a file already loaded). Files without a digest are always loaded."""
 
-    def __init__(self, spark, data_dir, state_dir, batch_size, run_ts: datetime):
-        super().__init__(spark, data_dir, state_dir, batch_size)
-        self.run_ts = run_ts
-        self.bronze_path = f"{self.state_dir}/bronze"
-
-    def process_batch(self, batch_no, files):
-        seen = {r.content_md5 for r in self.ledger().where(F.col("status") == "loaded").select("content_md5").collect()}
-        entries, keep = [], []
+    def process_batch(self, attempt, files):
+        digests = [f.content_md5 for f in files if f.content_md5 is not None]
+        known = self.ledger().where((F.col("status") == "loaded") & F.col("content_md5").isin(digests))
+        seen = {r.content_md5 for r in known.select("content_md5").distinct().collect()}
+        statuses = []
         for f in files:
-            status = "skipped" if f.content_md5 in seen else "loaded"
-            seen.add(f.content_md5)
-            entries.append((f.path, f.content_md5, status, batch_no, f.landed_at))
-            if status == "loaded":
-                keep.append(f.path)
-        rows = cleaning.clean_sales(self.lines_of(keep), self.run_ts) if keep else None
-        if rows is not None:
-            rows.select(*BRONZE_COLUMNS).write.mode("overwrite").parquet(f"{self.bronze_path}/batch={batch_no}")
-        return entries
+            statuses.append("skipped" if f.content_md5 in seen else "loaded")
+            if f.content_md5 is not None:
+                seen.add(f.content_md5)
+        kept = [f.path for f, status in zip(files, statuses) if status == "loaded"]
+        if kept:
+            self.clean_lines(kept).write.parquet(self.folder("bronze", attempt))
+        return statuses
 
     def bronze(self) -> DataFrame:
-        return _read_or_empty(self.spark, self.bronze_path,
-                              "DATE timestamp_ntz, CE_BRAND_FLVR string, BRAND_NM string, BTLR_ORG_LVL_C_DESC string, "
-                              "TRADE_CHNL_DESC string, REGION string, INPUT_FILE string, USD_VOLUME decimal(18,4)"
-                              ).select(*BRONZE_COLUMNS)
+        return self.stored("bronze", BRONZE_SCHEMA).select(*BRONZE_COLUMNS)
 
 
 def incremental_bronze_load(spark: SparkSession, data_dir: str, state_dir: str | None = None,
-                            batch_size: int = 8, run_ts: datetime | None = None) -> DataFrame:
+                            batch_size: int = BATCH_FILES, run_ts: datetime | None = None) -> DataFrame:
     """Bronze rows of every routed sales file loaded once, re-delivered copies skipped."""
     loader = BronzeLoader(spark, data_dir, state_dir or config.shared_state_dir(spark, "bronze_load"),
                           batch_size, config.run_time(run_ts))
@@ -126,36 +126,27 @@ class BrandUpsert(FileBatchLoader):
     SCHEMA = ("brand_id string, CE_BRAND_FLVR string, BRAND_NM string, brand string, flavor string, "
               "first_seen_file string")
 
-    def __init__(self, spark, data_dir, state_dir, batch_size, run_ts: datetime):
-        super().__init__(spark, data_dir, state_dir, batch_size)
-        self.run_ts = run_ts
-        self.dim_path = f"{self.state_dir}/dim_brand"
-
-    def dim(self, before_batch: int | None = None) -> DataFrame:
-        stored = _read_or_empty(self.spark, self.dim_path, self.SCHEMA + ", batch bigint")
-        if before_batch is not None:
-            stored = stored.where(F.col("batch") < before_batch)
-        return stored.select(*[c.split()[0] for c in self.SCHEMA.split(", ")])
+    def dim(self) -> DataFrame:
+        return self.stored("dim_brand", self.SCHEMA).drop("batch")
 
-    def process_batch(self, batch_no, files):
-        order = self.spark.createDataFrame([(f.path, f.seq) for f in files], "INPUT_FILE string, seq bigint")
-        rows = cleaning.clean_sales(self.lines_of([f.path for f in files]), self.run_ts).join(F.broadcast(order), "INPUT_FILE")
+    def process_batch(self, attempt, files):
+        order = self.spark.createDataFrame([(f.path, i) for i, f in enumerate(files)], "INPUT_FILE string, seq bigint")
+        rows = self.clean_lines([f.path for f in files]).join(F.broadcast(order), "INPUT_FILE")
         firsts = (rows.groupBy("CE_BRAND_FLVR", "BRAND_NM")
                   .agg(F.min(F.struct("seq", "INPUT_FILE")).alias("first")))
-        # Members from earlier batches only: a replayed batch must not see its own output.
-        existing = self.dim(before_batch=batch_no)
+        existing = self.dim()
         new = firsts.join(existing, (firsts["CE_BRAND_FLVR"] == existing["CE_BRAND_FLVR"])
                           & firsts["BRAND_NM"].eqNullSafe(existing["BRAND_NM"]), "left_anti")
         members = dimensions.brand_members(new.select("CE_BRAND_FLVR", "BRAND_NM"))
         out = members.join(new.select("CE_BRAND_FLVR", "BRAND_NM", F.col("first.INPUT_FILE").alias("first_seen_file")),
                            (members["CE_BRAND_FLVR"] == new["CE_BRAND_FLVR"]) & members["BRAND_NM"].eqNullSafe(new["BRAND_NM"]))
         out.select(members["brand_id"], members["CE_BRAND_FLVR"], members["BRAND_NM"], "brand", "flavor",
-                   "first_seen_file").write.mode("overwrite").parquet(f"{self.dim_path}/batch={batch_no}")
-        return [(f.path, f.content_md5, "loaded", batch_no, f.landed_at) for f in files]
+                   "first_seen_file").write.parquet(self.folder("dim_brand", attempt))
+        return ["loaded"] * len(files)
 
 
 def dim_brand_upsert(spark: SparkSession, data_dir: str, state_dir: str | None = None,
-                     batch_size: int = 8) -> DataFrame:
+                     batch_size: int = BATCH_FILES) -> DataFrame:
     """The brand dimension maintained batch by batch, with each pair's first file."""
     job = BrandUpsert(spark, data_dir, state_dir or config.shared_state_dir(spark, "brand_upsert"),
                       batch_size, config.run_time(None))
@@ -164,73 +155,58 @@ def dim_brand_upsert(spark: SparkSession, data_dir: str, state_dir: str | None =
 
 
 class BrandMonthRefresh(FileBatchLoader):
-    """Keeps sales_by_brand_month current. Each batch appends its bronze rows and its new
+    """Keeps sales_by_brand_month current. Each batch stores its bronze rows and its new
     brand pairs, finds the (brand, month) cells it can change - months of its own lines,
-    plus every month of a code that gained a raw name (its fan-out changed) - recomputes
-    just those cells from the loaded lines of the codes feeding those brands, and rewrites
-    only the touched month partitions of the stored table (dynamic partition overwrite)."""
+    plus every month of a code that gained a raw name (its fan-out changed) - and
+    recomputes just those cells from the loaded lines of the codes feeding those brands.
+    The table holds each cell as the last batch that changed it left it; a cell that no
+    longer has sales is stored with a null total, which removes it."""
+
+    LINES = f"{BRONZE_SCHEMA}, year int, month int"
+    PAIRS = "CE_BRAND_FLVR string, BRAND_NM string"
+    CELLS = "brand_name string, year bigint, month bigint, total_sales_usd double"
 
     def __init__(self, spark, data_dir, state_dir, batch_size, run_ts: datetime, channel_bronze: DataFrame):
-        super().__init__(spark, data_dir, state_dir, batch_size)
-        self.run_ts = run_ts
-        self.lines_path = f"{self.state_dir}/bronze"
-        self.pairs_path = f"{self.state_dir}/pairs"
-        self.gold_path = f"{self.state_dir}/gold"
+        super().__init__(spark, data_dir, state_dir, batch_size, run_ts)
         self.dim_channel = dimensions.dim_channel(channel_bronze)
 
-    def process_batch(self, batch_no, files):
-        spark = self.spark
-        bronze_new = cleaning.clean_sales(self.lines_of([f.path for f in files]), self.run_ts)
-        new_lines = bronze_new.select(*BRONZE_COLUMNS)
-        # Loaded lines are stored by month, so recomputing touched months reads only them.
-        (new_lines.withColumns({"year": F.year("DATE"), "month": F.month("DATE")}).repartition("year", "month")
-         .write.mode("overwrite").partitionBy("year", "month").parquet(f"{self.lines_path}/batch={batch_no}"))
-        old_pairs = _read_or_empty(spark, self.pairs_path, "CE_BRAND_FLVR string, BRAND_NM string, batch bigint")
-        old_pairs = old_pairs.where(F.col("batch") < batch_no)
+    def process_batch(self, attempt, files):
+        # Lines are stored by month, so recomputing cells reads only their months. Rebalancing splits large months.
+        lines_folder, pairs_folder = self.folder("lines", attempt), self.folder("pairs", attempt)
+        lines = self.clean_lines([f.path for f in files]).withColumns({"year": F.year("DATE"), "month": F.month("DATE")})
+        lines.hint("rebalance", "year", "month").write.partitionBy("year", "month").parquet(lines_folder)
+        new_lines = self.spark.read.schema(self.LINES).parquet(lines_folder)
+        old_pairs = self.stored("pairs", self.PAIRS).drop("batch")
         batch_pairs = new_lines.select("CE_BRAND_FLVR", "BRAND_NM").distinct()
-        added = batch_pairs.join(old_pairs, (batch_pairs["CE_BRAND_FLVR"] == old_pairs["CE_BRAND_FLVR"])
-                                 & batch_pairs["BRAND_NM"].eqNullSafe(old_pairs["BRAND_NM"]), "left_anti")
-        added.withColumn("batch", F.lit(batch_no)).write.mode("overwrite").parquet(f"{self.pairs_path}/batch={batch_no}")
-        stored_lines = spark.read.parquet(self.lines_path).where(F.col("batch") <= batch_no)
-        pairs = spark.read.parquet(self.pairs_path).where(F.col("batch") <= batch_no).drop("batch")
-        dim_brand = dimensions.dim_brand(pairs)
-        regrown = added.join(old_pairs.select("CE_BRAND_FLVR").distinct(), "CE_BRAND_FLVR").select("CE_BRAND_FLVR").distinct()
-        d = F.col("DATE")
-        touched_codes_months = (new_lines.select("CE_BRAND_FLVR", F.year(d).alias("year"), F.month(d).alias("month"))
-                                .unionByName(stored_lines.join(regrown, "CE_BRAND_FLVR")
-                                             .select("CE_BRAND_FLVR", "year", "month"))
-                                .distinct())
-        cells = (touched_codes_months.join(dim_brand.select("CE_BRAND_FLVR", F.col("brand").alias("brand_name")),
-                                           "CE_BRAND_FLVR").select("brand_name", "year", "month").distinct())
-        feeding = dim_brand.join(cells.select("brand_name").distinct().withColumnRenamed("brand_name", "brand"), "brand")
-        months = cells.select("year", "month").distinct()
-        scope = (stored_lines.join(months, ["year", "month"], "left_semi")
-                 .join(feeding.select("CE_BRAND_FLVR").distinct(), "CE_BRAND_FLVR", "left_semi")
-                 .select(*BRONZE_COLUMNS))
+        batch_pairs.join(old_pairs, (batch_pairs["CE_BRAND_FLVR"] == old_pairs["CE_BRAND_FLVR"])
+                         & batch_pairs["BRAND_NM"].eqNullSafe(old_pairs["BRAND_NM"]), "left_anti").write.parquet(pairs_folder)
+        added = self.spark.read.schema(self.PAIRS).parquet(pairs_folder)
+
+        all_lines = self.stored("lines", self.LINES).drop("batch").unionByName(new_lines)
+        dim_brand = dimensions.dim_brand(old_pairs.unionByName(added))
+        regrown = added.join(old_pairs, "CE_BRAND_FLVR", "left_semi").select("CE_BRAND_FLVR").distinct()
+        touched = (new_lines.select("CE_BRAND_FLVR", "year", "month")
+                   .unionByName(all_lines.join(regrown, "CE_BRAND_FLVR", "left_semi").select("CE_BRAND_FLVR", "year", "month"))
+                   .distinct())
+        brands = dim_brand.select("CE_BRAND_FLVR", F.col("brand").alias("brand_name"))
+        cells = touched.join(brands, "CE_BRAND_FLVR").select("brand_name", "year", "month").distinct()
+        feeding = brands.join(cells, "brand_name", "left_semi").select("CE_BRAND_FLVR")
+        scope = (all_lines.join(cells.select("year", "month").distinct(), ["year", "month"], "left_semi")
+                 .join(feeding, "CE_BRAND_FLVR", "left_semi").select(*BRONZE_COLUMNS))
         fact = dimensions.fact_sales(scope, dim_brand, self.dim_channel, self.run_ts)
-        fresh = kpis.sales_by_brand_month(fact, dim_brand).join(cells, ["brand_name", "year", "month"], "left_semi")
-        current = _read_or_empty(spark, self.gold_path, "brand_name string, total_sales_usd double, year bigint, month bigint")
-        touched_months = cells.select("year", "month").distinct()
-        kept = (current.join(touched_months, ["year", "month"], "left_semi")
-                .join(cells, ["brand_name", "year", "month"], "left_anti"))
-        updated = kept.select("brand_name", "year", "month", "total_sales_usd").unionByName(fresh)
-        # Materialize before overwriting the partitions it was read from.
-        updated = updated.checkpoint()
-        (updated.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("year", "month").parquet(self.gold_path))
-        return [(f.path, f.content_md5, "loaded", batch_no, f.landed_at) for f in files]
+        fresh = cells.join(kpis.sales_by_brand_month(fact, dim_brand), ["brand_name", "year", "month"], "left")
+        fresh.select("brand_name", F.col("year").cast("bigint"), F.col("month").cast("bigint"),
+                     F.col("total_sales_usd").cast("double")).write.parquet(self.folder("cells", attempt))
+        return ["loaded"] * len(files)
 
     def table(self) -> DataFrame:
-        return (_read_or_empty(self.spark, self.gold_path, "brand_name string, total_sales_usd double, year int, month int")
-                .select("brand_name", F.col("year").cast("bigint"), F.col("month").cast("bigint"), "total_sales_usd"))
+        cells = self.stored("cells", self.CELLS).groupBy("brand_name", "year", "month")
+        return cells.agg(F.max_by("total_sales_usd", "batch").alias("total_sales_usd")).where("total_sales_usd is not null")
 
 
 def incremental_brand_month_refresh(spark: SparkSession, data_dir: str, state_dir: str | None = None,
-                                    batch_size: int = 8) -> DataFrame:
+                                    batch_size: int = BATCH_FILES) -> DataFrame:
     """sales_by_brand_month kept current file batch by file batch."""
-    from cellarflow.plans.layers import Layers
-
-    config.ensure_checkpoint_dir(spark)
     m = Layers(spark, data_dir)
     job = BrandMonthRefresh(spark, data_dir, state_dir or config.shared_state_dir(spark, "brand_month"),
                             batch_size, m.run_ts, m.channel_bronze)

@@ -7,6 +7,7 @@ each line came from) and `landing_objects` (the listing of the raw file area).
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 SALES_RAW = "sales_raw"
@@ -23,6 +24,16 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
 
 
+def stored_or_empty(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """A job's own Parquet table, without rows if its folder does not exist yet. Any other failure is raised."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)
+
+
 def sales_raw(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, SALES_RAW)
 

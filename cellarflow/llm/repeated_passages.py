@@ -2,12 +2,10 @@
 
 from __future__ import annotations
 
-import hashlib
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -16,21 +14,36 @@ from cellarflow.llm.near_duplicates import mix
 
 #: Bytes of the strings by which passages find each other. Every passage of the wanted length holds one that is chosen by its content alone.
 ANCHOR = 64
+#: An anchor with more different surroundings than this has its strings counted by hash over all tasks, so that no task gets them all.
+MOST_SURROUNDINGS = 1000
 FACTOR = 0x9E3779B97F4A7C15
 UNFACTOR = pow(FACTOR, -1, 1 << 64)
 
 
-def anchors(data: np.ndarray, starts: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """(first, n, hash): n strings of `length` bytes in a row, from `first` on, that share the same least-hashed ANCHOR bytes.
+class Fingerprints:
+    """64-bit hashes of any strings within `data`, from sums over its bytes."""
 
-    Each string that lies within a text belongs to one such row, which its content alone chooses.
+    def __init__(self, data: np.ndarray):
+        powers = lambda base: np.multiply.accumulate(np.array([1] + [base] * len(data), np.uint64))
+        values = mix(np.arange(1, 257, dtype=np.uint64))[data] * powers(FACTOR)[:-1]
+        self.total = np.concatenate([[np.uint64(0)], np.cumsum(values, dtype=np.uint64)])
+        self.scale = powers(UNFACTOR)
+
+    def of(self, first: np.ndarray, sizes: np.ndarray | int) -> np.ndarray:
+        return mix((self.total[first + sizes] - self.total[first]) * self.scale[first])
+
+
+def anchors(data: np.ndarray, starts: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """(first, n, anchor, part): n strings of `length` bytes in a row, from `first` on, that share the same least-hashed ANCHOR bytes.
+
+    Each string that lies within a text belongs to one such row, which its content alone chooses. `anchor` is the hash of the
+    shared bytes, `part` that of all bytes of the n strings.
     """
     n, window = len(data) - length + 1, length - ANCHOR + 1
     if n < 1:
-        return np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.uint64)
-    powers = lambda base: np.multiply.accumulate(np.array([1] + [base] * (len(data) - 1), np.uint64))
-    total = np.concatenate([[np.uint64(0)], np.cumsum(mix(np.arange(1, 257, dtype=np.uint64))[data] * powers(FACTOR), dtype=np.uint64)])
-    hashes = mix((total[ANCHOR:] - total[:-ANCHOR]) * powers(UNFACTOR)[: len(data) - ANCHOR + 1])
+        return np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.uint64), np.zeros(0, np.uint64)
+    prints = Fingerprints(data)
+    hashes = prints.of(np.arange(len(data) - ANCHOR + 1), ANCHOR)
     least = (hashes >> np.uint64(32) << np.uint64(32)) | np.arange(len(hashes), dtype=np.uint64)  # of equal ones, the first
     width = 1
     while width < window:
@@ -41,7 +54,8 @@ def anchors(data: np.ndarray, starts: np.ndarray, length: int) -> tuple[np.ndarr
     whole = np.flatnonzero(np.arange(n) + length <= ends)
     chosen = (least[:n][whole] & np.uint64(0xFFFFFFFF)).astype(np.int64)
     new = np.flatnonzero(np.diff(chosen, prepend=-1))
-    return whole[new], np.diff(np.append(new, len(chosen))), hashes[chosen[new]]
+    first, counts = whole[new], np.diff(np.append(new, len(chosen)))
+    return first, counts, hashes[chosen[new]], prints.of(first, counts + length - 1)
 
 
 def suffix_order(data: np.ndarray, ends: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray]:
@@ -97,8 +111,11 @@ def remove_repeats(documents: DataFrame, folder: str, key: str = "doc_id", text:
     """(key, n_bytes, n_removed, n_spans, kept_text) for every row: its UTF-8 bytes without those in a string of `length` bytes that also starts elsewhere.
 
     Elsewhere is any other place in any text, the same included; matches do not go past a text's end. All is judged on the input. Equal texts
-    are indexed once. Null texts are empty; rows with null or equal keys are rows of their own. Only text around anchors that occur
-    again is indexed, each anchor's surroundings in one place. `folder` takes intermediate tables.
+    are looked at once. Null texts are empty; rows with null or equal keys are rows of their own.
+
+    Strings meet by their anchors. Where an anchor's whole surroundings occur again, all their strings do. Different surroundings of one
+    anchor are indexed together, each once; those of very common anchors are instead compared string by string, by hashes
+    that all tasks count. `folder` takes intermediate tables.
     """
     spark = documents.sparkSession
     rows = documents.select(F.col(key).alias("key"), F.coalesce(F.col(text), F.lit("")).alias("text")).withColumn("name", F.unhex(F.md5("text")))
@@ -112,50 +129,61 @@ def remove_repeats(documents: DataFrame, folder: str, key: str = "doc_id", text:
             for start, n in text_groups(batch.column(1)):
                 texts = batch.column(1).slice(start, n).cast(pa.large_binary()).to_pylist()
                 starts = np.cumsum([0, *map(len, texts)])
-                at, counts, hashes = anchors(np.frombuffer(b"".join(texts), np.uint8), starts, length)
+                at, counts, anchor, part = anchors(np.frombuffer(b"".join(texts), np.uint8), starts, length)
                 owners = np.searchsorted(starts, at, side="right") - 1
-                yield pa.RecordBatch.from_arrays([batch.column(0).slice(start, n).take(pa.array(owners)), pa.array(at - starts[owners]), pa.array(counts), pa.array(hashes.view(np.int64))],
-                                                 names=["name", "at", "n", "anchor"])
+                names = batch.column(0).slice(start, n).take(pa.array(owners))
+                yield pa.RecordBatch.from_arrays([names, *map(pa.array, (at - starts[owners], counts, anchor.view(np.int64), part.view(np.int64)))],
+                                                 names=["name", "at", "n", "anchor", "part"])
 
-    found = table(rows.select("name", "text").mapInArrow(find, "name binary, at long, n long, anchor long"), "anchors")
+    found = table(rows.select("name", "text").mapInArrow(find, "name binary, at long, n long, anchor long, part long"), "anchors")
     place = F.xxhash64("name", "at")
     again = found.groupBy("anchor").agg(F.min(place).alias("x"), F.max(place).alias("y")).where("x < y").select("anchor")
-    places = found.join(again, "anchor").groupBy("name").agg(F.collect_set(F.struct("at", "n", "anchor")).alias("places"))
+    places = table(found.join(again, "anchor", "left_semi").distinct(), "places")
+    parts = table(places.groupBy("anchor", "part").agg(F.count("*").alias("times"), F.min(F.struct("name", "at", "n")).alias("first")), "parts")
+    whole = places.join(parts.where("times > 1"), ["anchor", "part"], "left_semi").select("name", F.col("at").alias("a"), (F.col("at") + F.col("n") + length - 1).alias("b"))
+
+    kinds = parts.groupBy("anchor").agg(F.count("*").alias("kinds")).where("kinds > 1")
+    wanted = parts.join(kinds, "anchor").select("first.name", F.struct("anchor", "first.at", "first.n", (F.col("times") > 1).alias("again"), (F.col("kinds") > MOST_SURROUNDINGS).alias("common")).alias("p"))
 
     def surround(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row in batch.to_pylist():
                 data = row["text"].encode()
-                first = [p["at"] for p in row["places"]]
-                parts = [data[p["at"] : p["at"] + p["n"] + length - 1] for p in row["places"]]
-                yield pa.RecordBatch.from_pydict({"anchor": [p["anchor"] for p in row["places"]], "name": [row["name"]] * len(first), "first": first, "part": parts})
+                columns = {name: [p[name] for p in row["parts"]] for name in ("anchor", "at", "again", "common")}
+                data = [data[p["at"] : p["at"] + p["n"] + length - 1] for p in row["parts"]]
+                yield pa.RecordBatch.from_pydict({"name": [row["name"]] * len(data), **columns, "data": data})
 
-    parts = rows.select("name", "text").dropDuplicates(["name"]).join(places, "name").mapInArrow(surround, "anchor long, name binary, first long, part binary")
+    texts = rows.select("name", "text").dropDuplicates(["name"]).join(wanted.groupBy("name").agg(F.collect_list("p").alias("parts")), "name")
+    around = table(texts.mapInArrow(surround, "name binary, anchor long, at long, again boolean, common boolean, data binary"), "surroundings")
 
     def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for group in _whole_groups(batches):
-            coded = group.column("part").combine_chunks().dictionary_encode()
-            codes, distinct = np.asarray(coded.indices), coded.dictionary.to_pylist()
-            keys = np.zeros(len(distinct), np.int64)
-            keys[codes] = np.asarray(group.column("anchor"))  # equal parts have equal anchors
-            lengths, starts = match_lengths(distinct, np.unique(keys, return_inverse=True)[1])
-            several = np.bincount(codes, minlength=len(distinct)) > 1
-            names, firsts, ends, at = [], [], [], []
-            for code, part in enumerate(distinct):
-                hit = lengths[starts[code] : starts[code] + len(part)] >= length
-                if several[code]:
-                    hit[: max(0, len(part) - length + 1)] = True
-                edges = np.flatnonzero(np.diff(np.concatenate([[0], hit, [0]])))
-                at.append(edges.reshape(-1, 2) + [0, length - 1])
-            for i, code in enumerate(codes):
-                firsts += at[code][:, 0].tolist()
-                ends += at[code][:, 1].tolist()
-                names += [i] * len(at[code])
-            taken = group.select(["name", "first"]).take(pa.array(names, pa.int64())).combine_chunks()
-            offset = np.asarray(taken.column("first"))
-            yield from pa.table({"name": taken.column("name"), "a": np.array(firsts, np.int64) + offset, "b": np.array(ends, np.int64) + offset}).to_batches()
-
-    covered = parts.repartition("anchor").sortWithinPartitions("anchor").mapInArrow(index, "name binary, a long, b long")
+            data = group.column("data").to_pylist()
+            lengths, starts = match_lengths(data, np.unique(np.asarray(group.column("anchor")), return_inverse=True)[1])
+            edges = np.flatnonzero(np.diff(np.concatenate([[0], lengths >= length, [0]]))).reshape(-1, 2)
+            owners = np.searchsorted(starts, edges[:, 0], side="right") - 1
+            spans = edges + (np.asarray(group.column("at")) - starts)[owners][:, None]
+            yield from pa.table({"name": group.column("name").take(pa.array(owners)), "a": spans[:, 0], "b": spans[:, 1] + length - 1}).to_batches()
+
+    def spell(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for start, n in text_groups(batch.column("data"), GROUP_BYTES // 4):
+                group = batch.slice(start, n)
+                data = group.column("data").to_pylist()
+                sizes = np.array([len(d) for d in data])
+                counts = sizes - length + 1
+                owners = np.repeat(np.arange(n), counts)
+                offsets = np.arange(len(owners)) - np.repeat(np.cumsum(counts) - counts, counts)
+                strings = Fingerprints(np.frombuffer(b"".join(data), np.uint8)).of((np.cumsum(sizes) - sizes)[owners] + offsets, length)
+                taken = group.select(["name", "anchor", "again"]).take(pa.array(owners))
+                at = np.asarray(group.column("at"))[owners] + offsets
+                yield pa.RecordBatch.from_arrays([*taken.columns, pa.array(at), pa.array(strings.view(np.int64))], names=["name", "anchor", "again", "a", "string"])
+
+    indexed = around.where("not common").repartition("anchor").sortWithinPartitions("anchor").mapInArrow(index, "name binary, a long, b long")
+    strings = table(around.where("common").mapInArrow(spell, "name binary, anchor long, again boolean, a long, string long"), "strings")
+    common = strings.groupBy("anchor", "string").count().where("count > 1")
+    counted = strings.where("not again").join(common, ["anchor", "string"], "left_semi").select("name", "a", (F.col("a") + length).alias("b"))
+    covered = whole.union(indexed).union(counted)
     covered = table(covered.groupBy("name").agg(F.collect_set(F.struct("a", "b")).alias("covered")), "covered")
     copies = rows.groupBy("name").count().where("count > 1")
 
@@ -185,7 +213,7 @@ def _whole_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
     waiting = []
     for batch in batches:
         waiting.append(batch)
-        if sum(b.column("part").nbytes for b in waiting) >= GROUP_BYTES:
+        if sum(b.column("data").nbytes for b in waiting) >= GROUP_BYTES:
             group = pa.Table.from_batches(waiting)
             keys = np.asarray(group.column("anchor"))
             cut = int(np.searchsorted(keys, keys[-1]))

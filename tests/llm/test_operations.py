@@ -13,6 +13,7 @@ from cellarflow.llm.curriculum import mix_sources, training_order, word_count
 from cellarflow.llm.main_text import main_text
 from cellarflow.llm.near_duplicates import near_duplicate_groups
 from cellarflow.llm.preference_pairs import preference_turns
+from cellarflow.llm import repeated_passages
 from cellarflow.llm.repeated_passages import remove_repeats
 from cellarflow.llm.sequence_records import frame, read_records, unframe, write_records
 from cellarflow.llm.suffix_tree_lm import score_texts
@@ -52,7 +53,9 @@ def test_near_duplicates(documents, scratch_dir):
     assert found in (set(), {(1, 1), (2, 1), (3, 1), (4, 4), (5, 5), (6, 6), (7, 7), (8, 8), (None, None)})
 
 
-def test_repeats(documents, scratch_dir):
+@pytest.mark.parametrize("surroundings", [1000, 1])
+def test_repeats(documents, scratch_dir, surroundings, monkeypatch):
+    monkeypatch.setattr(repeated_passages, "MOST_SURROUNDINGS", surroundings)
     texts = [(r.text or "").encode() for r in documents.collect()]
     starts = Counter(t[i : i + 200] for t in texts for i in range(len(t) - 199))
     expected = Counter()

@@ -9,11 +9,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cellarflow.llm.batches import GROUP_BYTES, text_groups
+from cellarflow.llm.batches import text_groups
 from cellarflow.llm.near_duplicates import mix
 
 #: Bytes of the strings by which passages find each other. Every passage of the wanted length holds one that is chosen by its content alone.
 ANCHOR = 64
+#: Bytes of text that are hashed at once, and those indexed at once. Both take many times as much memory for their numbers.
+HASHED_BYTES, INDEXED_BYTES = 1 << 18, 1 << 20
 #: An anchor with more different surroundings than this has its strings counted by hash over all tasks, so that no task gets them all.
 MOST_SURROUNDINGS = 1000
 FACTOR = 0x9E3779B97F4A7C15
@@ -126,7 +128,7 @@ def remove_repeats(documents: DataFrame, folder: str, key: str = "doc_id", text:
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for start, n in text_groups(batch.column(1)):
+            for start, n in text_groups(batch.column(1), HASHED_BYTES):
                 texts = batch.column(1).slice(start, n).cast(pa.large_binary()).to_pylist()
                 starts = np.cumsum([0, *map(len, texts)])
                 at, counts, anchor, part = anchors(np.frombuffer(b"".join(texts), np.uint8), starts, length)
@@ -167,7 +169,7 @@ def remove_repeats(documents: DataFrame, folder: str, key: str = "doc_id", text:
 
     def spell(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for start, n in text_groups(batch.column("data"), GROUP_BYTES // 4):
+            for start, n in text_groups(batch.column("data"), HASHED_BYTES):
                 group = batch.slice(start, n)
                 data = group.column("data").to_pylist()
                 sizes = np.array([len(d) for d in data])
@@ -209,11 +211,11 @@ def remove_repeats(documents: DataFrame, folder: str, key: str = "doc_id", text:
 
 
 def _whole_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
-    """Rows in tables of about GROUP_BYTES; rows with equal anchors, which follow each other, stay in one table."""
+    """Rows in tables of about INDEXED_BYTES; rows with equal anchors, which follow each other, stay in one table."""
     waiting = []
     for batch in batches:
         waiting.append(batch)
-        if sum(b.column("data").nbytes for b in waiting) >= GROUP_BYTES:
+        if sum(b.column("data").nbytes for b in waiting) >= INDEXED_BYTES:
             group = pa.Table.from_batches(waiting)
             keys = np.asarray(group.column("anchor"))
             cut = int(np.searchsorted(keys, keys[-1]))

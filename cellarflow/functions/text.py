@@ -62,12 +62,9 @@ def region_code(name: Column) -> Column:
     return F.when(name.isNull() | (name == ""), F.lit("UNK")).otherwise(F.substring(F.upper(name), 1, 3))
 
 
-def normalized_brand_name(name: Column, strip_accents: bool = False) -> Column:
-    """Trim, collapse white-space runs, optionally drop accents, upper-case."""
-    out = collapse_whitespace(name)
-    if strip_accents:
-        out = F.regexp_replace(F.normalize(out, "NFD"), r"\p{M}+", "")
-    return F.upper(out)
+def normalized_brand_name(name: Column) -> Column:
+    """Trim, collapse white-space runs, upper-case."""
+    return F.upper(collapse_whitespace(name))
 
 
 _NON_WORD = re.compile(r"[^A-Za-z0-9_]")

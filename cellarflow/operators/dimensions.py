@@ -16,11 +16,12 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 from pyspark.sql.window import Window
 
-from cellarflow.functions import calendar, keys, text
+from cellarflow.functions import calendar, keys, parse, text
 from cellarflow.operators import cleaning, joins
 
 DEFAULT_REGION = "DEFAULT_REGION"
@@ -90,6 +91,14 @@ def dim_date_daily(bronze: DataFrame) -> DataFrame:
                     calendar.weekday_name(d).alias("weekday")))
 
 
+def _amount(bronze: DataFrame) -> Column:
+    name = "USD_VOLUME" if "USD_VOLUME" in bronze.columns else cleaning.first_column_containing(bronze.columns, "VOLUME")
+    if name is None:
+        return F.lit(0).cast("decimal(18,4)")
+    is_text = isinstance(bronze.schema[name].dataType, StringType)
+    return parse.usd_amount(F.col(name)) if is_text else F.col(name).cast("decimal(18,4)")
+
+
 def fact_sales(bronze: DataFrame, dim_brand_df: DataFrame | None, dim_channel_df: DataFrame,
                run_ts: datetime, unique_keys: bool = False, dim_distributor_df: DataFrame | None = None,
                dim_region_df: DataFrame | None = None) -> DataFrame:
@@ -100,6 +109,7 @@ def fact_sales(bronze: DataFrame, dim_brand_df: DataFrame | None, dim_channel_df
     the hash of the code and each line yields exactly one row. Unmatched channels give a
     null channel_id. Lines are never dropped.
 
+    The amount is `USD_VOLUME`, else the first column whose name contains VOLUME, else 0.
     The date column is `date`, else `DATE`, else the first column whose name contains
     'date' or 'data'. Distributor and region keys are looked up in the given dimension
     tables (left join on the label; null-safe join on the region, so a null region finds
@@ -110,8 +120,7 @@ def fact_sales(bronze: DataFrame, dim_brand_df: DataFrame | None, dim_channel_df
     facts = bronze.select(
         F.col(date_col).cast("timestamp_ntz").alias("date"), "CE_BRAND_FLVR", "TRADE_CHNL_DESC",
         "BTLR_ORG_LVL_C_DESC", (F.col(region_col) if region_col else F.lit(None).cast("string")).alias("_region"),
-        (F.col("USD_VOLUME") if "USD_VOLUME" in bronze.columns
-         else F.lit(0).cast("decimal(18,4)")).alias("USD_VOLUME"))
+        _amount(bronze).alias("USD_VOLUME"))
     if dim_distributor_df is None:
         facts = facts.withColumn("distributor_id", keys.surrogate_key(F.col("BTLR_ORG_LVL_C_DESC")))
     else:

@@ -1,36 +1,47 @@
-"""Connected components of a bipartite graph by iterative min-label propagation.
-
-Each round moves the smallest label across every edge in both directions with two
-grouped minimums and two joins; rounds stop when no node's label changes, which takes
-as many rounds as the widest component's diameter. Each round's labels are checkpointed
-to the session's checkpoint folder so the plan does not grow with the number of rounds.
-"""
+"""Connected components, in a number of rounds that grows with the logarithm of their size."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cellarflow import config
+
 
-def connected_components(edges: DataFrame, node: str, via: str, max_rounds: int = 100) -> DataFrame:
+def linked_components(links: DataFrame) -> DataFrame:
+    """(node, component) for every node that `links`(a, b) ties to another; the component is its least node.
+
+    Each round ties every node's larger neighbours, then its smaller ones, to the least node it knows, until only stars
+    are left. Rounds are checkpointed, so that plans stay short and lost executors cost one round.
+    """
+    config.ensure_checkpoint_dir(links.sparkSession)
+    links = links.where("a != b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct().checkpoint()
+    state = None
+    while True:
+        both = links.union(links.select("b", "a"))
+        least = both.groupBy("a").agg(F.least(F.min("b"), F.first("a")).alias("least"))
+        larger = both.join(least, "a").where("b > a").select(F.col("b").alias("a"), F.col("least").alias("b")).distinct()
+        least = larger.groupBy("a").agg(F.min("b").alias("least"))
+        links = larger.join(least, "a").select(
+            F.explode(F.array(F.struct("a", F.col("least").alias("b")), F.struct(F.col("b").alias("a"), F.col("least").alias("b")))).alias("l")
+        ).select("l.*").where("a != b").distinct().checkpoint()
+        now = links.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
+        if now == state:
+            break
+        state = now
+    return links.select(F.col("a").alias("node"), F.col("b").alias("component")).union(links.select("b", "b").distinct())
+
+
+def connected_components(edges: DataFrame, node: str, via: str) -> DataFrame:
     """Component of every `node` when two nodes sharing a `via` value are linked.
 
     Returns (node, component) where component is the smallest node in the component.
+    Nodes that share a value are each linked to the smallest of them, not to each other.
     """
-    from cellarflow import config
-
-    config.ensure_checkpoint_dir(edges.sparkSession)
-    edges = edges.select(node, via).distinct().checkpoint()
-    labels = edges.groupBy(node).agg(F.col(node).alias("label")).checkpoint()
-    for _ in range(max_rounds):
-        via_label = edges.join(labels, node).groupBy(via).agg(F.min("label").alias("vlabel"))
-        new = (edges.join(via_label, via).groupBy(node).agg(F.min("vlabel").alias("label"))).checkpoint()
-        changed = (new.join(labels.withColumnRenamed("label", "old"), node)
-                   .where(F.col("label") != F.col("old")).limit(1).count())
-        labels = new
-        if changed == 0:
-            return labels.withColumnRenamed("label", "component")
-    raise RuntimeError(f"components did not converge in {max_rounds} rounds")
+    edges = edges.select(node, via).distinct()
+    least = edges.groupBy(via).agg(F.min(node).alias("b"))
+    found = linked_components(edges.join(least, via).select(F.col(node).alias("a"), "b")).withColumnRenamed("node", node)
+    return edges.select(node).distinct().join(found, node, "left").select(node, F.coalesce("component", node).alias("component"))
 
 
 def brand_code_families(bronze: DataFrame) -> DataFrame:

@@ -230,7 +230,7 @@ def fact_measures_from_summary(bronze: DataFrame, summary: DataFrame) -> DataFra
     summary's amount total over its row total."""
     extremes = bronze.agg(F.min("USD_VOLUME").cast("double").alias("min_usd"),
                           F.max("USD_VOLUME").cast("double").alias("max_usd"))
-    mean = summary.agg(F.try_divide(F.sum("USD_VOLUME"), F.sum("n_rows")).cast("double")).scalar()
+    mean = summary.agg(F.try_divide(F.sum("USD_VOLUME").cast("double"), F.sum("n_rows").cast("double"))).scalar()
     return extremes.select(F.lit("fact_sales").alias("table_name"), "min_usd", "max_usd", mean.alias("mean_usd"))
 
 

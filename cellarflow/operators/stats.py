@@ -1,49 +1,20 @@
 """Exact order statistics per group without gathering a group into one task.
 
 Rows are first reduced to (group, value, count). A range partitioning on (group, value)
-then spreads even the hottest group over many tasks in value order; each task counts its
-own rows per group in order (a pandas pass over Arrow batches), a running sum over the
-per-(partition, group) totals (at most one row per partition and group) turns those
-into global ranks, and the rows holding the wanted ranks are picked out.
+then spreads even the hottest group over many tasks in value order. Each row keeps the
+number of its partition, and the result is checkpointed, so that everything after it
+works on the same partitions. A window ranks the rows of each (partition, group), and a
+running sum over the per-(partition, group) totals (at most one row per partition and
+group) turns those into ranks within the group.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType
 from pyspark.sql.window import Window
 
-
-def _local_ranks(df: DataFrame, group_cols: list[str], value_col: str) -> DataFrame:
-    """Adds `_part` and `_upto`: the partition id and, within it, the running count of the
-    group's rows up to and including this value (rows arrive sorted by group, value)."""
-    schema = StructType(df.schema.fields + [StructField("_part", LongType()), StructField("_upto", LongType())])
-    keys = list(group_cols)
-
-    def run(batches):
-        import pandas as pd
-        from pyspark import TaskContext
-
-        part = TaskContext.get().partitionId()
-        carry: dict = {}
-        for pdf in batches:
-            if pdf.empty:
-                continue
-            key = pd.Series(list(zip(*[pdf[k] for k in keys]))) if len(keys) > 1 else pdf[keys[0]]
-            key = key.reset_index(drop=True)
-            counts = pdf["_n"].reset_index(drop=True)
-            cum = counts.groupby(key, sort=False).cumsum()
-            start = key.map(lambda k: carry.get(k, 0))
-            upto = cum + start
-            last = pd.DataFrame({"k": key, "u": upto}).groupby("k", sort=False)["u"].last()
-            carry.update(last.to_dict())
-            out = pdf.reset_index(drop=True).copy()
-            out["_part"] = part
-            out["_upto"] = upto.astype("int64")
-            yield out
-
-    return df.mapInPandas(run, schema)
+from cellarflow import config
 
 
 def exact_group_quantile_rows(values: DataFrame, group_cols: list[str], value_col: str,
@@ -51,20 +22,18 @@ def exact_group_quantile_rows(values: DataFrame, group_cols: list[str], value_co
     """For each group and each wanted 1-based rank in `positions` (group_cols + `pos`),
     the value at that rank. `values` holds (group_cols, value, _n) with _n copies."""
     spark = values.sparkSession
+    config.ensure_checkpoint_dir(spark)
     n_parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     ordered = (values.repartitionByRange(n_parts, *group_cols, value_col)
-               .sortWithinPartitions(*group_cols, value_col))
-    ranked = _local_ranks(ordered, group_cols, value_col)
-    # Per-(partition, group) totals straight from the range-partitioned rows (the same
-    # exchange is reused), so the Python rank pass runs once.
-    part_totals = (ordered.withColumn("_part", F.spark_partition_id().cast("long"))
-                   .groupBy("_part", *group_cols).agg(F.sum("_n").alias("_tot")))
-    w = Window.partitionBy(*group_cols).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = part_totals.withColumn("_off", F.coalesce(F.sum("_tot").over(w), F.lit(0))).drop("_tot")
-    glob = (ranked.join(offsets, ["_part", *group_cols])
-            .select(*group_cols, value_col, (F.col("_upto") + F.col("_off")).alias("_hi"), "_n"))
-    glob = glob.withColumn("_lo", F.col("_hi") - F.col("_n") + 1)
-    hit = glob.join(positions, group_cols).where((F.col("pos") >= F.col("_lo")) & (F.col("pos") <= F.col("_hi")))
+               .withColumn("_part", F.spark_partition_id()).checkpoint())
+    before = Window.partitionBy(*group_cols).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    totals = ordered.groupBy("_part", *group_cols).agg(F.sum("_n").alias("_tot"))
+    offsets = totals.withColumn("_off", F.coalesce(F.sum("_tot").over(before), F.lit(0))).drop("_tot")
+    upto = Window.partitionBy("_part", *group_cols).orderBy(value_col).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    ranked = (ordered.withColumn("_upto", F.sum("_n").over(upto)).join(offsets, ["_part", *group_cols])
+              .withColumn("_hi", F.col("_upto") + F.col("_off")))
+    hit = ranked.join(positions, group_cols).where(
+        (F.col("pos") > F.col("_hi") - F.col("_n")) & (F.col("pos") <= F.col("_hi")))
     return hit.select(*group_cols, "pos", value_col)
 
 

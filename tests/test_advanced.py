@@ -6,7 +6,9 @@ import statistics
 from collections import Counter, defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
+from cellarflow.operators import graph, stats
 from cellarflow.plans import advanced
 from cellarflow.plans import sql_reference as ref
 from tests.helpers import duck
@@ -119,3 +121,20 @@ def test_similarity_matches_brute_force(spark, request, folder):
     got = {(r.distributor, r.rank): (r.peer, round(r.similarity, 9))
            for r in advanced.brand_mix_similarity(spark, sf001).collect()}
     assert got == want
+
+
+def test_long_chain_is_one_component(spark):
+    edges = [(f"{i:04}", f"name {i + j}") for i in range(500) for j in (0, 1)] + [("alone", "other")]
+    found = graph.connected_components(spark.createDataFrame(edges, "code string, name string"), "code", "name")
+    assert {(r.code, r.component) for r in found.collect()} == {(f"{i:04}", "0000") for i in range(500)} | {("alone", "alone")}
+
+
+@pytest.mark.parametrize("reuse", ["true", "false"])
+def test_exact_median_with_and_without_exchange_reuse(spark, reuse):
+    values = spark.range(1_200_000).select((F.col("id") % 2).alias("g"), (F.col("id") * 7919 % 1_200_007).alias("v"), F.lit(1).cast("long").alias("_n"))
+    want = {r.g: r.m for r in values.groupBy("g").agg(F.percentile("v", F.lit(0.5)).alias("m")).collect()}
+    spark.conf.set("spark.sql.exchange.reuse", reuse)
+    try:
+        assert {r.g: r["median"] for r in stats.exact_group_median(values, ["g"], "v").collect()} == want
+    finally:
+        spark.conf.unset("spark.sql.exchange.reuse")

@@ -138,3 +138,12 @@ def test_fact_date_column_fallback_and_default_region(spark):
     row = fact.first()
     assert row.date == datetime(2021, 1, 2) and row.region_id == regions.first().region_id
     assert regions.first().region_name == "DEFAULT_REGION"
+
+
+def test_fact_amount_falls_back_to_another_volume_column(spark):
+    lines = spark.createDataFrame([("1", "A", "D", "C", "1,234.50")], "CE_BRAND_FLVR string, BRAND_NM string, BTLR_ORG_LVL_C_DESC string, TRADE_CHNL_DESC string, VOLUME_HL string")
+    lines = lines.withColumn("DATE", F.lit("2024-01-02").cast("timestamp_ntz"))
+    channels = spark.createDataFrame([], "channel_id string, TRADE_CHNL_DESC string, TRADE_GROUP_DESC string, TRADE_TYPE_DESC string")
+    for bronze, amount in ((lines, 1234.5), (lines.drop("VOLUME_HL"), 0)):
+        fact = dimensions.fact_sales(bronze, dimensions.dim_brand(bronze), channels, datetime(2024, 1, 3))
+        assert [float(r.USD_VOLUME) for r in fact.collect()] == [amount]

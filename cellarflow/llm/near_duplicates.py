@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cellarflow.llm.batches import split_words, text_groups
-from cellarflow.llm.components import connected_components
+from cellarflow.operators.graph import linked_components
 
 #: Registers are compared in bands of six. Texts with a similarity of 0.8 agree in a band with a chance of
 #: 0.26, and in none of 42 with 3 in a million; texts with 0.5 agree in a band with a chance of 0.016.
@@ -163,7 +163,7 @@ def near_duplicate_groups(documents: DataFrame, folder: str, key: str = "doc_id"
         named = lambda node, name: groups.select(F.col("node").alias(node), F.col("group").alias(name))
         merged = table(links.join(named("a", "x"), "a").join(named("b", "y"), "b").select(F.col("x").alias("a"), F.col("y").alias("b")).distinct(), f"merged-{stars}")
         if not merged.isEmpty():
-            new = connected_components(merged).select(F.col("node").alias("group"), "component")
+            new = linked_components(merged).select(F.col("node").alias("group"), "component")
             groups = table(groups.join(new, "group", "left").select("node", F.coalesce("component", "group").alias("group")), f"groups-{stars}")
     least = groups.join(nodes, "node").groupBy("group").agg(F.min("id").alias("least"))
     grouped = nodes.join(groups, "node", "left").join(least, "group", "left").select("node", F.coalesce("least", "id").alias("least"))

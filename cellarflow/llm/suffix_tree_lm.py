@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass, field
 
 import numpy as np
 import pandas as pd
@@ -16,192 +15,156 @@ from cellarflow.llm.batches import GROUP_BYTES, split_words, text_groups
 
 #: Stands for the end of a text, and for what comes before its first word. No word holds a line break.
 END = "\n"
+#: Rows in the batches of keys that go back to Spark.
+BATCH_ROWS = 100_000
 
 
-@dataclass
-class Level:
-    """Word sequences of one length: a sequence is its first words' number, then its last word's, in one key."""
-
-    keys: np.ndarray
-    counts: np.ndarray
-    share: np.ndarray  # the last word's smoothed share after the words before it
-    rest: np.ndarray  # of each sequence as a context: the part of its distribution left to shorter contexts; 1 if it isn't kept
-
-
-@dataclass
-class SuffixTree:
-    """`words` are the common ones, sorted; there are at most 1 / word_share of them, and 1 / sequence_share sequences a level."""
-
-    tokens: int
-    types: int
-    words: pa.Array
-    counts: np.ndarray
-    rest: np.ndarray  # as in Level, for contexts of one word
-    levels: list[Level] = field(default_factory=list)
-
-    def base(self, counts):
-        """The log10 probability of words with these counts by add-one counting."""
-        return np.log10((counts + 1) / (self.tokens + self.types + 1))
-
-    def root(self, counts):
-        """The root's probability of words with these counts; unknown words share as much as words seen for the first time."""
-        return np.where(counts > 0, counts, max(self.types, 1)) / max(self.tokens + self.types, 1)
-
-    def numbers(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, pa.Array]:
-        """(each token's number or -1 if it is rare, the text it belongs to, the rare words); an end precedes all and follows each text."""
-        words = split_words(pc.ascii_lower(texts))
-        known = np.asarray(pc.fill_null(pc.index_in(words.distinct, value_set=self.words), -1)).astype(np.int64)
-        end, ends = self.words.index(END).as_py(), words.starts[1:]
-        numbers = np.concatenate([[end], np.insert(known[words.codes], ends, end)])
-        owners = np.concatenate([[-1], np.insert(words.owners, ends, np.arange(len(texts)))])
-        return numbers, owners, words.distinct.take(pa.array(words.codes[known[words.codes] < 0]))
-
-    def next_keys(self, numbers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """For each token but the first, its key at the level after the last; and whether it can have one."""
-        states = self.walk(numbers)[-1][1]
-        return states[:-1] << 32 | numbers[1:], (states[:-1] >= 0) & (numbers[1:] >= 0)
-
-    def walk(self, numbers: np.ndarray) -> list[tuple[np.ndarray, np.ndarray]]:
-        """For sequences of 1, 2, ... words, the one that ends at each token, and the same as a context (none goes past an end)."""
-        end = numbers == self.words.index(END).as_py()
-        found = [(numbers, numbers)]
-        for level in self.levels:
-            before = np.concatenate([[-1], found[-1][1][:-1]])
-            keys = before << 32 | numbers
-            at = np.searchsorted(level.keys, keys)
-            at[at == len(level.keys)] = 0
-            same = (before >= 0) & (numbers >= 0) & (level.keys[at] == keys) if len(level.keys) else np.zeros(len(keys), bool)
-            sequence = np.where(same, at, -1)
-            found.append((sequence, np.where(end, -1, sequence)))
-        return found
-
-    def chances(self, numbers: np.ndarray) -> np.ndarray:
-        """Each token's probability after those before it. Of a rare word, the part by which to multiply its root probability."""
-        chance = np.where(numbers >= 0, self.root(self.counts)[numbers], 1.0)
-        found = self.walk(numbers)
-        for (_, contexts), rest, level, (sequences, _) in zip(found, [self.rest, *(x.rest for x in self.levels)], self.levels, found[1:]):
-            before = np.concatenate([[-1], contexts[:-1]])
-            left = np.where(before >= 0, rest[before], 1.0)
-            share = np.where((sequences >= 0) & (left < 1), level.share[sequences], 0.0) if len(level.share) else 0.0
-            chance = share + left * chance
-        return chance
-
-    def add_level(self, keys: np.ndarray, counts: np.ndarray, least_divergence: float) -> None:
-        """Keep the contexts after which the next word's distribution diverges from that of the shorter context."""
-        order = np.argsort(keys)
-        keys, counts = keys[order], counts[order].astype(float)
-        contexts, last = keys >> 32, keys & 0xFFFFFFFF
-        seen, rest = (self.levels[-1].counts, self.levels[-1].rest) if self.levels else (self.counts, self.rest)
-        size = seen + np.bincount(contexts, minlength=len(seen))  # one more for each word that follows
-        share = counts / size[contexts]
-        left = 1 - np.bincount(contexts, share, len(seen))
-        spelled = np.column_stack([self.spell(contexts), last])
-        shorter = self.chances(spelled.ravel()).reshape(spelled.shape)[:, -1]
-        whole = share + left[contexts] * shorter
-        rare = np.maximum(1 - np.bincount(contexts, shorter, len(seen)), 1e-12)
-        divergence = np.bincount(contexts, whole * np.log(whole / shorter), len(seen)) + left * rare * np.log(np.maximum(left, 1e-12))
-        kept = (divergence >= least_divergence) & (np.bincount(contexts, minlength=len(seen)) > 0)
-        rest[kept] = left[kept]
-        self.levels.append(Level(keys, counts, share, np.ones(len(keys))))
-
-    def spell(self, sequences: np.ndarray) -> np.ndarray:
-        """The numbers of the words of sequences of the last level, a row each."""
-        columns = []
-        for level in reversed(self.levels):
-            columns.append(level.keys[sequences] & 0xFFFFFFFF)
-            sequences = level.keys[sequences] >> 32
-        return np.column_stack([sequences, *reversed(columns)])
-
-
-def count_words(texts: DataFrame) -> DataFrame:
-    """(word, n) over the one column of `texts`, the ends of texts included."""
+def joined_keys(context: np.ndarray, shorter: np.ndarray) -> np.ndarray:
+    """The keys of sequences, from the keys without their last and without their first word; as Spark's xxhash64 of both."""
+    p1, p2, p3, p4, p5 = map(np.uint64, (0x9E3779B185EBCA87, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0x85EBCA77C2B2AE63, 0x27D4EB2F165667C5))
+    turned = lambda x, bits: x << np.uint64(bits) | x >> np.uint64(64 - bits)
+    key = np.full(len(context), 42, np.uint64)
+    for part in (context, shorter):
+        key = (key + (p5 + np.uint64(8))) ^ turned(part.view(np.uint64) * p2, 31) * p1
+        key = turned(key, 27) * p1 + p4
+        key = (key ^ key >> np.uint64(33)) * p2
+        key = (key ^ key >> np.uint64(29)) * p3
+        key ^= key >> np.uint64(32)
+    return key.view(np.int64)
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for start, length in text_groups(batch.column(0), 4 * GROUP_BYTES):
-                words = split_words(pc.ascii_lower(pc.fill_null(batch.column(0).slice(start, length), "")))
-                n = np.bincount(words.codes, minlength=len(words.distinct))
-                some = np.flatnonzero(n)
-                yield pa.RecordBatch.from_arrays([pa.concat_arrays([words.distinct.take(pa.array(some)).cast(pa.string()), pa.array([END])]),
-                                                  pa.array(np.append(n[some], length))], names=["word", "n"])
-
-    return texts.mapInArrow(count, "word string, n long").groupBy("word").agg(F.sum("n").alias("n"))
 
+def text_keys(texts: pa.Array, depth: int) -> tuple[list[np.ndarray], np.ndarray, np.ndarray]:
+    """(for sequences of 1 to `depth` + 1 words the key of the one that ends at each token, each token's text, its place there).
 
-def fit_suffix_tree(texts: DataFrame, counts: DataFrame, depth: int = 2, word_share: float = 2e-6,
-                    sequence_share: float = 1e-5, least_divergence: float = 0.02) -> SuffixTree:
-    """Learn from the one column of `texts`, whose words are counted in `counts`.
-
-    The tree holds words that make up at least `word_share` of all tokens and, level by level, the sequences
-    of up to `depth` + 1 words that make up at least `sequence_share`. So its size is bounded whatever the
-    corpus, and it can be sent to every task; counts themselves cover all texts.
+    An end stands at place 0 of each text and another after its last word. A sequence is whole if its length is at most its last word's place + 1.
     """
-    total = counts.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("tokens"), F.count("*").alias("types")).first()
-    common = counts.where((F.col("n") >= word_share * total.tokens) | (F.col("word") == END)).toPandas()
-    if common.empty:
-        common = pd.DataFrame({"word": [END], "n": [0]})
-    common = common.sort_values("word")
-    tree = SuffixTree(total.tokens, total.types, pa.array(common["word"], pa.large_string()), common["n"].to_numpy(np.int64), np.ones(len(common)))
+    words = split_words(pc.ascii_lower(pc.fill_null(texts, "")))
+    hashes = pd.util.hash_array(np.array([*words.distinct.to_pylist(), END], object), categorize=False).view(np.int64)
+    codes = np.insert(words.codes.astype(np.int64), np.concatenate([words.starts[:-1], words.starts[1:]]), len(hashes) - 1)
+    owners = np.repeat(np.arange(len(texts)), words.counts + 2)
+    places = np.arange(len(codes)) - (words.starts[:-1] + 2 * np.arange(len(texts)))[owners]
+    keys = [hashes[codes]]
     for _ in range(depth):
-        shared = texts.sparkSession.sparkContext.broadcast(tree)
-        often = tree.counts >= sequence_share * tree.tokens
-
-        def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                for start, length in text_groups(batch.column(0), 4 * GROUP_BYTES):
-                    numbers, _, _ = shared.value.numbers(pc.fill_null(batch.column(0).slice(start, length), ""))
-                    numbers = np.where((numbers >= 0) & often[numbers], numbers, -1)
-                    keys, whole = shared.value.next_keys(numbers)
-                    found, n = np.unique(keys[whole], return_counts=True)
-                    yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(n)], names=["key", "n"])
+        keys.append(np.concatenate([[0], joined_keys(keys[-1][:-1], keys[-1][1:])]))
+    return keys, owners, places
 
-        pairs = texts.mapInArrow(count, "key long, n long").groupBy("key").agg(F.sum("n").alias("n"))
-        kept = pairs.where(F.col("n") >= sequence_share * total.tokens).toPandas()
-        tree.add_level(kept["key"].to_numpy(np.int64), kept["n"].to_numpy(np.int64), least_divergence)
-    return tree
 
+def count_sequences(texts: DataFrame, depth: int) -> DataFrame:
+    """(size, key, context, shorter, n) for sequences of up to `depth` + 1 words in the one column of `texts`; a single word has no context."""
 
-def score_texts(documents: DataFrame, text: str, learn: Column, folder: str, word_share: float = 2e-6) -> DataFrame:
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for start, length in text_groups(batch.column(0), 2 * GROUP_BYTES):
+                keys, _, places = text_keys(batch.column(0).slice(start, length), depth)
+                for size, ends in enumerate(keys, 1):
+                    whole = np.flatnonzero(places >= max(size - 1, 1))
+                    _, first, n = np.unique(ends[whole], return_index=True, return_counts=True)
+                    at = whole[first]
+                    context, shorter = (keys[size - 2][at - 1], keys[size - 2][at]) if size > 1 else (np.zeros(len(at), np.int64), ends[at])
+                    found = pa.RecordBatch.from_arrays([pa.array(np.full(len(at), size, np.int32)), pa.array(context), pa.array(shorter), pa.array(n)],
+                                                       names=["size", "context", "shorter", "n"])
+                    yield from (found.slice(i, BATCH_ROWS) for i in range(0, len(at), BATCH_ROWS))
+
+    # Counts of a group are sums already, so they are dealt out before Spark adds them up.
+    counted = texts.mapInArrow(count, "size int, context long, shorter long, n long").repartition("size", "context", "shorter")
+    return counted.groupBy("size", "context", "shorter").agg(F.sum("n").alias("n")).withColumn(
+        "key", F.when(F.col("size") == 1, F.col("shorter")).otherwise(F.xxhash64("context", "shorter")))
+
+
+def fit_suffix_tree(texts: DataFrame, folder: str, depth: int = 2, least_count: int = 2, least_divergence: float = 0.02) -> tuple[DataFrame, int, int]:
+    """(weights, tokens, types) learned from the one column of `texts`.
+
+    The tree holds all words, and all sequences of up to `depth` + 1 words that occur `least_count` times, so it grows with the texts. A context is kept
+    if the next word's distribution after it diverges from that after the shorter context. Then a sequence's last word has its share
+    of what follows, and all words share the rest as after the shorter context.
+
+    `weights` has (key, n, known, base, chance). A text's log10 probability is the sum of `chance` over its words and sequences: a context adds
+    the part it leaves to shorter ones, and a sequence what its last word has beyond that. `base` is by add-one word counts.
+    """
+    spark = texts.sparkSession
+    count_sequences(texts, depth).where((F.col("size") == 1) | (F.col("n") >= least_count)).write.partitionBy("size").parquet(f"{folder}/sequences")
+    counted = spark.read.schema("context long, shorter long, n long, key long, size int").parquet(f"{folder}/sequences")
+    words = counted.where("size = 1")
+    tokens, types = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
+    n, none = F.col("n"), F.lit(0.0)
+    level = words.select("key", "n", (n / (tokens + types)).alias("chance"))
+    weights = words.select("key", "n", F.lit(1).alias("known"), F.log10((n + 1) / (tokens + types + 1)).alias("base"), F.log10(n / (tokens + types)).alias("chance"))
+    for size in range(2, depth + 2):
+        sequences = counted.where(F.col("size") == size).select("key", "context", "shorter", "n")
+        followed = sequences.groupBy("context").agg(F.sum("n").alias("followed"), F.count("*").alias("followers"))
+        contexts = followed.join(level.select(F.col("key").alias("context"), F.col("n").alias("seen")), "context").select(
+            "context", "seen", (F.col("seen") + F.col("followers")).alias("total"),
+            ((F.col("seen") - F.col("followed") + F.col("followers")) / (F.col("seen") + F.col("followers"))).alias("left"))
+        shorter = level.select(F.col("key").alias("shorter"), F.col("chance").alias("before"))
+        rows = sequences.join(shorter, "shorter").join(contexts, "context").withColumn("after", n / F.col("total") + F.col("left") * F.col("before"))
+        unseen = F.greatest(1 - F.sum("before"), F.lit(1e-12))
+        divergence = F.sum(F.col("after") * F.log(F.col("after") / F.col("before"))) + F.first("left") * unseen * F.log(F.first("left"))
+        kept = rows.groupBy("context").agg(divergence.alias("divergence")).where(F.col("divergence") >= least_divergence).select("context", F.lit(True).alias("kept"))
+        rows.join(kept, "context", "left").write.parquet(f"{folder}/level-{size}")
+        rows = spark.read.parquet(f"{folder}/level-{size}")
+        level = rows.select("key", "n", F.when(F.col("kept"), F.col("after")).otherwise(F.col("before")).alias("chance"))
+        kept = rows.where("kept")
+        beyond = kept.select("key", "n", F.lit(0).alias("known"), none.alias("base"), F.log10(F.col("after") / (F.col("left") * F.col("before"))).alias("chance"))
+        rest = kept.groupBy(F.col("context").alias("key")).agg(F.first("seen").alias("n"), F.lit(0).alias("known"), none.alias("base"), F.log10(F.first("left")).alias("chance"))
+        weights = weights.unionByName(beyond).unionByName(rest)
+    weights.groupBy("key").agg(F.max("n").alias("n"), *(F.sum(c).alias(c) for c in ("known", "base", "chance"))).write.parquet(f"{folder}/weights")
+    return spark.read.parquet(f"{folder}/weights"), tokens, types
+
+
+def score_texts(documents: DataFrame, text: str, learn: Column, folder: str, depth: int = 2, common_share: float = 2e-6) -> DataFrame:
     """Each row of `documents` as the struct `document`, with how likely its text is by a tree fitted to the rows where `learn` holds.
 
     `n_tokens` counts words and the end, `n_known` those that the learned texts have. `base_score` is the text's log10
-    probability by add-one word counts, `score` that by the tree. Null and empty texts are an end alone. Rare words are too many to be sent
-    to every task: they are looked up by a join, where each stands for few rows. `folder` takes the
+    probability by add-one word counts, `score` that by the tree; words never seen share as much as words seen for the first time.
+    Null and empty texts are an end alone. Weights of words and sequences that make up `common_share` of all tokens are sent to every task;
+    all others are looked up by a join, where each stands for few rows. `folder` takes the
     intermediate tables, each written once, so that a lost executor changes no numbers.
     """
     spark = documents.sparkSession
-    texts = documents.where(learn).select(text)
-    count_words(texts).write.parquet(f"{folder}/words")
-    counts = spark.read.parquet(f"{folder}/words")
-    tree = fit_suffix_tree(texts, counts, word_share=word_share)
-    shared = spark.sparkContext.broadcast(tree)
+    weights, tokens, types = fit_suffix_tree(documents.where(learn).select(text), folder, depth)
+    common = weights.where(F.col("n") >= common_share * tokens).toPandas().sort_values("key")
+    shared = spark.sparkContext.broadcast((common["key"].to_numpy(np.int64), common[["known", "base", "chance"]].to_numpy(float)))
     at = documents.columns.index(text)
 
+    def places_of(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """For sequences of each length: (keys, the text of each, where the common ones are or -1)."""
+        known, _ = shared.value
+        keys, owners, places = text_keys(texts, depth)
+        for size, ends in enumerate(keys, 1):
+            whole = places >= max(size - 1, 1)
+            ends = ends[whole]
+            found = np.minimum(np.searchsorted(known, ends), len(known) - 1)
+            yield ends, owners[whole], np.where(known[found] == ends, found, -1) if len(known) else np.full(len(ends), -1)
+
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = pa.StructArray.from_arrays(batch.columns, names=[str(i) for i in range(batch.num_columns)])
             for start, length in text_groups(batch.column(at)):
-                numbers, owners, rare = shared.value.numbers(pc.fill_null(batch.column(at).slice(start, length), ""))
-                chances, numbers, owners = np.log10(shared.value.chances(numbers))[1:], numbers[1:], owners[1:]
-                common = numbers >= 0
-                base = np.where(common, shared.value.base(shared.value.counts)[numbers], 0.0)
-                sums = [np.bincount(owners, weights, length) for weights in (np.ones(len(owners)), common, base, chances)]
-                n_rare = np.bincount(owners[~common], minlength=length)
-                lists = pa.ListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum(n_rare)]).astype(np.int32)), rare.cast(pa.string()))
-                yield pa.RecordBatch.from_arrays(
-                    [rows.slice(start, length), pa.array(sums[0].astype(np.int64)), pa.array(sums[1].astype(np.int64)), pa.array(sums[2]), pa.array(sums[3]), lists],
-                    names=["document", "n_tokens", "n_common", "base", "chance", "rare"])
-
-    kind = f"document {documents.schema.simpleString()}, n_tokens long, n_common long, base double, chance double, rare array<string>"
+                sums, n_tokens = np.zeros((3, length)), None
+                for _, owners, found in places_of(batch.column(at).slice(start, length)):
+                    n_tokens = np.bincount(owners, minlength=length) if n_tokens is None else n_tokens
+                    some = found >= 0
+                    sums += [np.bincount(owners[some], values, length) for values in shared.value[1][found[some]].T]
+                yield pa.RecordBatch.from_arrays([rows.slice(start, length), pa.array(n_tokens), *map(pa.array, sums)],
+                                                 names=["document", "n_tokens", "known", "base", "chance"])
+
+    def uncommon(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for start, length in text_groups(batch.column(1)):
+                numbers = np.asarray(batch.column(0).slice(start, length))
+                for keys, owners, found in places_of(batch.column(1).slice(start, length)):
+                    asked = pa.RecordBatch.from_arrays([pa.array(numbers[owners[found < 0]]), pa.array(keys[found < 0])], names=["row", "key"])
+                    yield from (asked.slice(i, BATCH_ROWS) for i in range(0, asked.num_rows, BATCH_ROWS))
+
+    kind = f"document {documents.schema.simpleString()}, n_tokens long, known double, base double, chance double"
     documents.mapInArrow(score, kind).withColumn("row", F.monotonically_increasing_id()).write.parquet(f"{folder}/scored")
     scored = spark.read.parquet(f"{folder}/scored")
-
-    n = F.coalesce("n", F.lit(0))
-    root = F.when(n > 0, n).otherwise(max(tree.types, 1)) / max(tree.tokens + tree.types, 1)
-    uncommon = counts.where(F.col("n") < word_share * tree.tokens)
-    looked_up = (scored.select("row", F.explode("rare").alias("word")).join(uncommon, "word", "left").groupBy("row").agg(
-        F.count(F.when(n > 0, 1)).alias("rare_known"), F.sum(F.log10((n + 1) / (tree.tokens + tree.types + 1))).alias("rare_base"), F.sum(F.log10(root)).alias("rare_root")))
-    both = lambda a, b: F.col(a) + F.coalesce(F.col(b), F.lit(0))
+    sums = ("known", "base", "chance")
+    asked = scored.select("row", F.col("document").getField(text).alias("text")).mapInArrow(uncommon, "row long, key long")
+    looked_up = asked.join(weights.where(F.col("n") < common_share * tokens), "key").groupBy("row").agg(*(F.sum(c).alias(f"rare_{c}") for c in sums))
+    known, base, chance = (F.col(c) + F.coalesce(F.col(f"rare_{c}"), F.lit(0)) for c in sums)
+    new = F.col("n_tokens") - known
     return scored.join(looked_up, "row", "left").select(
-        "document", "n_tokens", both("n_common", "rare_known").alias("n_known"), F.lit(tree.tokens).cast("long").alias("train_tokens"),
-        both("base", "rare_base").alias("base_score"), both("chance", "rare_root").alias("score"))
+        "document", "n_tokens", known.cast("long").alias("n_known"), F.lit(tokens).cast("long").alias("train_tokens"),
+        (base - new * F.log10(F.lit(tokens + types + 1.0))).alias("base_score"),
+        (chance + new * F.log10(F.lit(max(types, 1) / max(tokens + types, 1)))).alias("score"))

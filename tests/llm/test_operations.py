@@ -105,6 +105,58 @@ def test_scores(documents, scratch_dir):
     assert len(found) == documents.count()
 
 
+def test_scores_by_rare_sequences(spark, scratch_dir):
+    """However many other texts there are, words that follow each other a few times are likelier in that order."""
+    many = spark.range(400).select(F.lit(True).alias("learn"), F.expr("array_join(transform(sequence(1, 1000), i -> concat('w', pmod(xxhash64(id, i), 5000))), ' ')").alias("text"))
+    few = spark.createDataFrame([(True, "a blue heron waits")] * 3 + [(False, "blue heron"), (False, "heron blue")], "learn boolean, text string")
+    found = {r.document.text: r.score for r in score_texts(many.unionByName(few), "text", F.col("learn"), scratch_dir).where("not document.learn").collect()}
+    assert found["blue heron"] > found["heron blue"] + 1
+
+
+def tree_score(learned, text, least_divergence=0.02):
+    """The score of a text by contexts of up to two words, worked out from plain counts."""
+    split = lambda t: ["\n", *t.lower().split(), "\n"]
+    grams = {k: Counter(tuple(w[i : i + k]) for w in map(split, learned) for i in range(k == 1, len(w) - k + 1)) for k in (1, 2, 3)}
+    total = sum(grams[1].values()) + len(grams[1])
+    follow = {}
+    for k in (2, 3):
+        for gram, n in grams[k].items():
+            if n >= 2:
+                follow.setdefault(gram[:-1], {})[gram[-1]] = n
+
+    def parts(context):
+        size = grams[len(context)][context] + len(follow[context])
+        return {w: n / size for w, n in follow[context].items()}, 1 - sum(follow[context].values()) / size
+
+    def kept(context):
+        if context not in follow:
+            return False
+        (share, left), before = parts(context), {w: chance(context[1:], w) for w in follow[context]}
+        after = {w: share[w] + left * before[w] for w in share}
+        return sum(after[w] * math.log(after[w] / before[w]) for w in share) + left * max(1 - sum(before.values()), 1e-12) * math.log(left) >= least_divergence
+
+    def chance(context, word):
+        if not context:
+            return (grams[1][word,] or len(grams[1])) / total
+        if not kept(context):
+            return chance(context[1:], word)
+        share, left = parts(context)
+        return share.get(word, 0) + left * chance(context[1:], word)
+
+    words = split(text)
+    return sum(math.log10(chance(tuple(words[max(i - 2, 0) : i]), words[i])) for i in range(1, len(words)))
+
+
+@pytest.mark.parametrize("common_share", [2e-6, 0.05, 2])
+def test_scores_equal_plain_counts(spark, scratch_dir, common_share):
+    random = np.random.default_rng(4)
+    texts = [" ".join(random.choice(list("abcde"), 12, p=[0.4, 0.3, 0.1, 0.1, 0.1])) + " x y z" * (i % 3) for i in range(30)] + ["", "a", "new a b", "x y z"]
+    rows = spark.createDataFrame([(i, t, i % 5 > 0) for i, t in enumerate(texts)], "id long, text string, learn boolean")
+    learned = [t for i, t in enumerate(texts) if i % 5]
+    for r in score_texts(rows, "text", F.col("learn"), scratch_dir, common_share=common_share).collect():
+        assert r.score == pytest.approx(tree_score(learned, r.document.text))
+
+
 def test_benchmark(spark, documents):
     question = "If Anna buys 12 apples for 3 kg of flour and then gives Anna 12 more, how many are left today"
     other = question.replace("12", "40").replace("Anna", "Berta")

@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-#: Words in a window. Document windows start at every STEP-th word and question windows at every word,
-#: so a question's passage of WINDOW + STEP - 1 words shares a window wherever it stands.
-WINDOW, STEP = 8, 4
+from cellarflow.operators.joins import broadcast_if_bounded
+
+#: Words in a window. Windows start at every word, so a question's passage of so many words shares one wherever it stands.
+WINDOW = 8
 UNITS = ("mm|cm|m|km|in|ft|yd|mi|mg|g|kg|t|oz|lb|lbs|ml|l|gal|s|sec|min|h|hr|hrs|ms|km/h|mph|kmh|w|kw|v|hz|kb|mb|gb|°c|°f|"
          "seconds?|minutes?|hours?|days?|weeks?|months?|years?|met(?:er|re)s?|kilomet(?:er|re)s?|miles?|feet|inch(?:es)?|grams?|kilograms?|"
          "pounds?|ounces?|lit(?:er|re)s?|gallons?|dollars?|cents?|euros?|percent|%")
@@ -36,10 +37,10 @@ def once(value: Column) -> Column:
     return F.explode(F.array(value))
 
 
-def window_hashes(words: Column, step: int) -> Column:
-    """(first word, hash) of windows at every `step`-th word."""
-    starts = F.when(F.size(words) >= WINDOW, F.sequence(F.lit(1), F.size(words) - WINDOW + 1, F.lit(step)))
-    return F.transform(starts, lambda at: F.struct(at.alias("at"), F.xxhash64(F.slice(words, at, WINDOW)).alias("hash")))
+def window_hashes(words: Column, length: Column) -> Column:
+    """(first word, hash) of the windows of `length` words at every word; none if there are fewer words."""
+    starts = F.when(F.size(words) >= length, F.sequence(F.lit(1), F.size(words) - length + 1)).otherwise(F.array().cast("array<int>"))
+    return F.transform(starts, lambda at: F.struct(at.alias("at"), F.xxhash64(F.slice(words, at, length)).alias("hash")))
 
 
 def benchmark_matches(documents: DataFrame, benchmark: DataFrame, key: str = "doc_id", text: str = "text",
@@ -50,15 +51,19 @@ def benchmark_matches(documents: DataFrame, benchmark: DataFrame, key: str = "do
     the document at that place. `share` is the part of its words whose templates agree; it must reach `least_share`. Slots must be
     consistent: equal values in the question have equal values in the document, and different ones different values.
     `same_values` tells copies from questions with other values. A document has a row for each question it holds, with its best place.
-    Null and blank texts hold nothing, and questions under eight words are never found. Rows with equal key and text have one result; `text_hash`
+    Questions under eight words are found where all their words agree. Null and blank texts hold nothing. Rows with equal key and text have one result; `text_hash`
     (xxhash64) tells apart rows with equal or null keys.
     """
     items = benchmark.select(F.col(item).alias("item"), words_of(F.col(item_text)).alias("item_words"), words_of(template(F.col(item_text))).alias("item_template"))
-    asked = items.select("item", F.explode(window_hashes(F.col("item_template"), 1)).alias("w")).select("item", F.col("w.at").alias("item_at"), "w.hash").distinct()
+    length = F.least(F.size("item_template"), F.lit(WINDOW))
+    lengths = [row[0] for row in items.select(length).where(length > 0).distinct().collect()]
+    asked = items.where(length > 0).select("item", F.explode(window_hashes(F.col("item_template"), length)).alias("w")).select(
+        "item", F.col("w.at").alias("item_at"), "w.hash").distinct()
     name = [F.col(key).alias("key"), F.xxhash64(text).alias("text_hash")]
     held = documents.select(*name, once(words_of(template(F.col(text)))).alias("words"))
-    held = held.select("key", "text_hash", F.explode(window_hashes(F.col("words"), STEP)).alias("w")).select("key", "text_hash", F.col("w.at").alias("at"), "w.hash")
-    places = held.join(asked, "hash").select("key", "text_hash", "item", (F.col("at") - F.col("item_at")).alias("shift")).distinct()
+    windows = F.concat(*(window_hashes(F.col("words"), F.lit(n)) for n in lengths or [WINDOW]))
+    held = held.select("key", "text_hash", F.explode(windows).alias("w")).select("key", "text_hash", F.col("w.at").alias("at"), "w.hash")
+    places = held.join(broadcast_if_bounded(asked), "hash").select("key", "text_hash", "item", (F.col("at") - F.col("item_at")).alias("shift")).distinct()
 
     whole = documents.select(F.col(key).alias("doc_key"), F.xxhash64(text).alias("doc_hash"), F.col(text).alias("whole"))
     shifts = places.groupBy("key", "text_hash").agg(F.collect_set(F.struct("item", "shift")).alias("places"))

@@ -166,6 +166,15 @@ def test_benchmark(spark, documents):
     assert {(r.doc_id, r.item, r.same_values) for r in benchmark_matches(more, asked).collect()} == {(20, 1, True), (21, 1, False)}
 
 
+def test_benchmark_short_questions(spark):
+    """Copies are found at every place in a document, whatever the question's length."""
+    questions = {n: " ".join(prose(50 + n, n).split()) for n in (2, 5, 8, 9, 10)}
+    asked = spark.createDataFrame(list(questions.items()), "item_id long, text string")
+    texts = [(10 * n + before, f"{prose(70, before)} {question} {prose(71, 9)}") for n, question in questions.items() for before in range(4)]
+    found = benchmark_matches(spark.createDataFrame(texts, "doc_id long, text string"), asked).collect()
+    assert {(r.doc_id, r.item) for r in found if r.share == 1} == {(key, key // 10) for key, _ in texts}
+
+
 def test_tokens_by_line(documents):
     found = section_tokens(documents, tokenizer_definition(None)).collect()
     assert len(found) == sum((r.text or "").count("\n") + 1 for r in documents.collect())

@@ -49,7 +49,7 @@ def benchmark_matches(documents: DataFrame, benchmark: DataFrame, key: str = "do
 
     Both become templates, and windows of templates are joined by hash. Where one is shared, the whole question is laid over
     the document at that place. `share` is the part of its words whose templates agree; it must reach `least_share`. Slots must be
-    consistent: equal values in the question have equal values in the document, and different ones different values.
+    consistent: equal values in the question have equal values in the document. Different ones may have become equal.
     `same_values` tells copies from questions with other values. A document has a row for each question it holds, with its best place.
     Questions under eight words are found where all their words agree. Null and blank texts hold nothing. Rows with equal key and text have one result; `text_hash`
     (xxhash64) tells apart rows with equal or null keys.
@@ -82,8 +82,7 @@ def benchmark_matches(documents: DataFrame, benchmark: DataFrame, key: str = "do
     slots = F.filter("agreed", lambda p: p["template"].contains("‹"))
     found = agreed.select("key", "text_hash", "item", (F.size("agreed") / F.col("length")).alias("share"), once(slots).alias("slots"))
     count = lambda values: F.size(F.array_distinct(values))
-    consistent = (count(F.transform("slots", lambda p: F.struct(p["asked"], p["held"]))) == count(F.col("slots.asked"))) & (
-        count(F.col("slots.asked")) == count(F.col("slots.held")))
+    consistent = count(F.transform("slots", lambda p: F.struct(p["asked"], p["held"]))) == count(F.col("slots.asked"))
     same = F.forall("slots", lambda p: p["asked"] == p["held"])
     best = found.where((F.col("share") >= least_share) & consistent).groupBy("key", "text_hash", "item").agg(
         F.max(F.struct("share", same.alias("same_values"))).alias("best"))

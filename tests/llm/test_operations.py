@@ -166,6 +166,13 @@ def test_benchmark(spark, documents):
     assert {(r.doc_id, r.item, r.same_values) for r in benchmark_matches(more, asked).collect()} == {(20, 1, True), (21, 1, False)}
 
 
+def test_benchmark_values_become_equal(spark):
+    question = "A box holds 3 red and 5 blue balls and another holds 3 more so how many are there"
+    asked = spark.createDataFrame([(1, question)], "item_id long, text string")
+    texts = [(1, question.replace("3", "4").replace("5", "4")), (2, question.replace("3 more", "4 more"))]
+    assert [(r.doc_id, r.same_values) for r in benchmark_matches(spark.createDataFrame(texts, "doc_id long, text string"), asked).collect()] == [(1, False)]
+
+
 def test_benchmark_short_questions(spark):
     """Copies are found at every place in a document, whatever the question's length."""
     questions = {n: " ".join(prose(50 + n, n).split()) for n in (2, 5, 8, 9, 10)}

@@ -49,7 +49,7 @@ def compression_quality(documents: DataFrame, text: str = "text", bands: list[tu
 
     A text fails the base rules with under 20 words, or if over 30 % of its words lie in 8-word windows
     that it has twice or more. Of the rest, it is kept if its zstandard ratio lies in the band for its
-    length and at most a quarter of its 4 KiB chunks lie outside the band for theirs. Null and empty
+    length and at most a quarter of its 4 KiB chunks, the shorter last one included, lie outside the band for theirs. Null and empty
     texts have no words, a ratio of 0 and are not kept. Equal rows get equal verdicts, each its own row.
     """
     return measure_texts(documents, text, FIELDS, lambda texts: text_figures(texts, bands))
@@ -110,17 +110,17 @@ def _repeated_lines(texts: pa.Array) -> np.ndarray:
 
 
 def _ratios(texts: pa.Array, bands: list[tuple]) -> tuple[np.ndarray, np.ndarray]:
-    """Each text's ratio, and the share of its whole chunks that lie outside their band."""
+    """Each text's ratio, and the share of its chunks that lie outside the band for their length; a text of one chunk has none."""
     packer = zstandard.ZstdCompressor(level=3)
     ratio, bad = np.zeros(len(texts)), np.zeros(len(texts))
     for i, text in enumerate(texts.cast(pa.large_binary())):
         data = text.as_buffer()
         if data.size:
             ratio[i] = data.size / len(packer.compress(data))
-        n = data.size // CHUNK_BYTES
-        if n > 1:
-            sizes = [len(packer.compress(data.slice(k * CHUNK_BYTES, CHUNK_BYTES))) for k in range(n)]
-            bad[i] = np.mean(~_in_band(np.full(n, CHUNK_BYTES), CHUNK_BYTES / np.array(sizes), bands))
+        if data.size > CHUNK_BYTES:
+            chunks = [data.slice(at, min(CHUNK_BYTES, data.size - at)) for at in range(0, data.size, CHUNK_BYTES)]
+            lengths = np.array([chunk.size for chunk in chunks])
+            bad[i] = np.mean(~_in_band(lengths, lengths / [len(packer.compress(chunk)) for chunk in chunks], bands))
     return ratio, bad
 
 

@@ -48,6 +48,14 @@ def test_quality(documents):
     assert all(r.n_repeat_words == 400 and r.base_failed for r in found if r.doc_id == 7)
 
 
+def test_quality_of_every_chunk(spark):
+    # Random letters and digits made up for the test, in place of encoded data inside prose.
+    noise = "".join(np.random.default_rng(6).choice(list("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/"), 3400))
+    text = prose(8, 900)[:4096]
+    found = compression_quality(spark.createDataFrame([(1, text + noise), (2, text)], "doc_id long, text string")).select("document.doc_id", "measures.*").collect()
+    assert {r.doc_id: r.bad_chunks for r in found} == {1: 0.5, 2: 0}
+
+
 def test_near_duplicates(documents, scratch_dir):
     found = {(r.doc_id, r.component_id) for r in near_duplicate_groups(documents, scratch_dir).collect()}
     assert found in (set(), {(1, 1), (2, 1), (3, 1), (4, 4), (5, 5), (6, 6), (7, 7), (8, 8), (None, None)})

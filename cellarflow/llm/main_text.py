@@ -6,6 +6,7 @@ import html
 import math
 import re
 from collections.abc import Iterator
+from itertools import groupby
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -117,11 +118,12 @@ def weigh(root: Node, nodes: list[Node]) -> None:
                 node.parent.total += node.density
 
 
-def main_nodes(root: Node, nodes: list[Node]) -> list[Node]:
+def main_nodes(root: Node, nodes: list[Node]) -> list[Node | str | None]:
     """The parts with the main text, in page order.
 
     The element whose children have the largest sum of densities is the text's core. The least density on the path
-    from it to the body is the threshold: of each element on the path, further children that are as dense are main text too.
+    from it to the body is the threshold: of each element on the path, further children are main text too, unless they consist
+    mostly of links and are less dense. None stands where a block ends.
     """
     best = max((n for n in nodes if not n.skipped), key=lambda n: n.total)
     while best.parent and best.name in INLINE | {"p"}:
@@ -132,16 +134,29 @@ def main_nodes(root: Node, nodes: list[Node]) -> list[Node]:
     return [path[-1]] if path[-1].name in ("article", "main") else _dense(path, min(n.density for n in path))
 
 
-def _dense(path: list[Node], threshold: float) -> list[Node]:
+def _dense(path: list[Node], threshold: float) -> list[Node | str | None]:
     kept = [path[0]]
     for inner, outer in zip(path, path[1:]):
         at = next(i for i, c in enumerate(outer.children) if c is inner)
-        dense = lambda c: isinstance(c, Node) and not c.skipped and (c.density >= threshold or re.fullmatch("h[1-6]|p", c.name))
-        kept = [c for c in outer.children[:at] if dense(c)] + kept + [c for c in outer.children[at + 1 :] if dense(c)]
+        kept = _beside(outer.children[:at], threshold) + kept + _beside(outer.children[at + 1 :], threshold)
     return kept
 
 
-def text_blocks(tops: list[Node]) -> list[str]:
+def _beside(children: list[Node | str], threshold: float) -> list[Node | str | None]:
+    """Main text among elements and bare text; bare text and the inline elements in it are judged together."""
+    kept = []
+    for inline, run in groupby(children, lambda c: isinstance(c, str) or c.name in INLINE):
+        run = list(run)
+        if inline:
+            linked = sum(c.link_chars for c in run if isinstance(c, Node))
+            chars = sum(len(SPACE.sub("", c)) if isinstance(c, str) else c.chars for c in run)
+            kept += [None, *run, None] if 2 * linked <= chars else []
+        else:
+            kept += [c for c in run if not c.skipped and (2 * c.link_chars <= c.chars or c.density >= threshold or re.fullmatch("h[1-6]|p", c.name))]
+    return kept
+
+
+def text_blocks(tops: list[Node | str | None]) -> list[str]:
     """The text of each block with single spaces; a block ends where a block element starts or ends."""
     blocks, run = [], []
 
@@ -151,22 +166,21 @@ def text_blocks(tops: list[Node]) -> list[str]:
         if text:
             blocks.append(text)
 
-    for top in tops:
-        todo = [top]
-        while todo:
-            item = todo.pop()
-            if item is None:
+    todo = tops[::-1]
+    while todo:
+        item = todo.pop()
+        if item is None:
+            end()
+        elif isinstance(item, str):
+            run.append(item)
+        elif item.name == "br":
+            run.append(" ")
+        elif not item.skipped:
+            if item.name not in INLINE:
                 end()
-            elif isinstance(item, str):
-                run.append(item)
-            elif item.name == "br":
-                run.append(" ")
-            elif not item.skipped:
-                if item.name not in INLINE:
-                    end()
-                    todo.append(None)
-                todo += reversed(item.children)
-        end()
+                todo.append(None)
+            todo += reversed(item.children)
+    end()
     return blocks
 
 

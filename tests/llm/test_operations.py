@@ -211,3 +211,12 @@ def test_main_text():
       here</div><div class="sidebar"><p>side text</p></div><section id="comments"><p>I love it</p></section><footer>foot</footer></body>"""
     assert main_text(page) == "Title\n\nFirst & long paragraph of text here.\n\nSecond one here"
     assert main_text(None) == main_text("") == main_text("<p>") == ""
+
+
+def test_main_text_without_article():
+    page = """<body><div><a href=1>Home</a> <a href=2>News</a></div><div class="content">Bare text with <a href=3>a link</a> first.
+      <div><p>A long and dense paragraph of text that has no tags at all in it.</p><p>Another long and dense paragraph of text without tags.</p></div>
+      <ul><li>one</li><li>two</li></ul><table><tr><td>1</td><td>2</td></tr></table>Bare text last.<ul><li><a href=4>More</a></li></ul></div></body>"""
+    assert main_text(page).split("\n\n") == [
+        "Bare text with a link first.", "A long and dense paragraph of text that has no tags at all in it.",
+        "Another long and dense paragraph of text without tags.", "one", "two", "1", "2", "Bare text last."]

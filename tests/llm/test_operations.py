@@ -206,6 +206,16 @@ def test_preferences(spark):
     assert found == {(1, "prompt", 0, False), (1, "chosen", 1, True), (1, "rejected", 1, True), (2, "prompt", 0, False)}
 
 
+def test_preferences_keep_tied_turns(spark):
+    # Conversations made up for the test.
+    turns = [(1, None, "user", "hi"), (1, None, "user", "there"), (1, None, "user", "there"), (1, 1, "assistant", "also"), (1, 1, "assistant", "yes")]
+    chosen = spark.createDataFrame(turns, "conv_id long, turn long, role string, text string")
+    rejected = chosen.withColumn("text", F.regexp_replace("text", "yes", "no"))
+    found = preference_turns(chosen, rejected).orderBy("part", "turn", "tie").collect()
+    texts = {part: [r.rendered.split("\n")[1] for r in found if r.part == part] for part in ("prompt", "chosen", "rejected")}
+    assert texts == {"prompt": ["hi", "there", "also"], "chosen": ["yes"], "rejected": ["no"]}
+
+
 def test_main_text():
     page = """<body><div id="menu"><a href=1>x</a></div><div class="content"><h2>Title</h2><p>First &amp; long paragraph of text here.<p>Second <b>one</b>
       here</div><div class="sidebar"><p>side text</p></div><section id="comments"><p>I love it</p></section><footer>foot</footer></body>"""

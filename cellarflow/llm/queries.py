@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+import string
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cellarflow.config import shared_state_dir
 from cellarflow.llm.compression_bands import compression_quality
 from cellarflow.llm.curriculum import mix_sources, word_count
+from cellarflow.llm.dataset_manifest import folded, membership_proofs, record_digest
 from cellarflow.llm.main_text import extract_main_text
 from cellarflow.llm.near_duplicates import near_duplicate_groups
 from cellarflow.llm.repeated_passages import remove_repeats
@@ -82,3 +85,18 @@ def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is left of each document without passages of 200 bytes that occur again anywhere."""
     kept = remove_repeats(spark.read.parquet(f"{data_dir}/documents.parquet"), shared_state_dir(spark, "repeats"))
     return kept.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept_text", 256).alias("kept_sha256"))
+
+
+def document_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's place in a hash tree of the whole table, and whether its proof still holds after some texts were put into lower case."""
+    documents = spark.read.parquet(f"{data_dir}/documents.parquet")
+    tampered = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
+    lowered = F.translate("text", string.ascii_uppercase, string.ascii_lowercase)
+    others = [F.col(c) for c in ("doc_id", "source", "lang", "n_chars")]
+    records = documents.select("doc_id", "source", record_digest(*others, F.col("text")).alias("leaf"),
+                               F.when(tampered, record_digest(*others, lowered)).alias("changed"))
+    found = membership_proofs(records, "source", "doc_id", "leaf", shared_state_dir(spark, "manifest"))
+    siblings = F.flatten(F.transform("proof", lambda step: step.siblings))
+    result = found.select("record.doc_id", "leaf", "subroot", "root", F.sha2(F.array_join(siblings, ""), 256).alias("proof_sha256"),
+                          folded(F.coalesce("record.changed", "leaf"), F.col("proof")).alias("folded_root"))
+    return result.withColumn("verified", F.col("folded_root") == F.col("root"))

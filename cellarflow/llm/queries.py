@@ -13,6 +13,7 @@ from cellarflow.llm.curriculum import mix_sources, word_count
 from cellarflow.llm.dataset_manifest import folded, membership_proofs, record_digest
 from cellarflow.llm.main_text import extract_main_text
 from cellarflow.llm.near_duplicates import near_duplicate_groups
+from cellarflow.llm.quality_classifier import learn_quality, score_quality
 from cellarflow.llm.repeated_passages import remove_repeats
 from cellarflow.llm.sequence_records import read_records, write_records
 from cellarflow.llm.suffix_tree_lm import score_texts
@@ -100,3 +101,13 @@ def document_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
     result = found.select("record.doc_id", "leaf", "subroot", "root", F.sha2(F.array_join(siblings, ""), 256).alias("proof_sha256"),
                           folded(F.coalesce("record.changed", "leaf"), F.col("proof")).alias("folded_root"))
     return result.withColumn("verified", F.col("folded_root") == F.col("root"))
+
+
+def document_quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely each document is of good quality, learned from the labels of four fifths of all documents."""
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
+    documents = spark.read.parquet(f"{data_dir}/documents.parquet").select("doc_id", "text", "n_chars")
+    labels = spark.read.parquet(f"{data_dir}/labels.parquet").select("doc_id", "quality")
+    machine = learn_quality(documents, labels.where(~held_out), "quality", metadata=("n_chars",))
+    scored = score_quality(documents, machine, metadata=("n_chars",)).select("document.doc_id", "score")
+    return scored.select("doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))

@@ -99,3 +99,21 @@ def strip_accents(c: Column) -> Column:
         return pd.Series([one(v) for v in values], dtype=object)
 
     return pandas_udf(batch, "string")(c)
+
+
+class HeaderError(ValueError):
+    """Normalized headers are empty or collide."""
+
+
+def normalized_names(columns: list[str]) -> list[str]:
+    """Headers after the header rule; raises HeaderError on an empty or repeated name."""
+    names = [normalize_header(c) for c in columns]
+    empty = [c for c, n in zip(columns, names) if n == ""]
+    if empty:
+        raise HeaderError(f"headers {empty!r} normalize to an empty name")
+    seen: dict[str, str] = {}
+    for c, n in zip(columns, names):
+        if n in seen:
+            raise HeaderError(f"headers {seen[n]!r} and {c!r} both normalize to {n!r}")
+        seen[n] = c
+    return names

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from cellarflow.functions import parse, text
+from cellarflow.functions.text import HeaderError, normalized_names
 
 INPUT_FILE = "INPUT_FILE"
 SALES_KEY_COLUMNS = ["DATE", "CE_BRAND_FLVR", "BTLR_ORG_LVL_C_DESC", "TRADE_CHNL_DESC"]
@@ -20,24 +21,6 @@ LOOKUP_COLUMNS = ["TRADE_CHNL_DESC", "TRADE_GROUP_DESC", "TRADE_TYPE_DESC"]
 REGION_CANDIDATES = ["REGION", "REGIAO", "BTLR_ORG_LVL_A_DESC", "BTLR_ORG_LVL_B_DESC"]
 
 
-class HeaderError(ValueError):
-    """Normalized headers are empty or collide."""
-
-
-def normalized_names(columns: list[str]) -> list[str]:
-    """Headers after the header rule; raises HeaderError on an empty or repeated name."""
-    names = [text.normalize_header(c) for c in columns]
-    empty = [c for c, n in zip(columns, names) if n == ""]
-    if empty:
-        raise HeaderError(f"headers {empty!r} normalize to an empty name")
-    seen: dict[str, str] = {}
-    for c, n in zip(columns, names):
-        if n in seen:
-            raise HeaderError(f"headers {seen[n]!r} and {c!r} both normalize to {n!r}")
-        seen[n] = c
-    return names
-
-
 def normalize_columns(df: DataFrame) -> DataFrame:
     """Rename every column by the header rule."""
     return df.toDF(*normalized_names(df.columns))
@@ -93,10 +76,12 @@ def export_columns(df: DataFrame, file_col: str = INPUT_FILE) -> list[str]:
 
 def clean_sales(raw: DataFrame, run_ts: datetime, file_col: str = "input_file",
                 date_formats: list[str] = parse.SALES_DATE_FORMATS,
-                source_label: str = "sales_raw", with_flags: bool = False) -> DataFrame:
+                source_label: str = "sales_raw", with_flags: bool = False,
+                amount_col: str | None = None) -> DataFrame:
     """Bronze sales: normalized headers, null tokens, empty lines dropped, keys filled
-    with UNKNOWN, USD_VOLUME parsed from the first *VOLUME* column, DATE parsed (default
-    2000-01-01), and lineage stamps LOADED_AT and SOURCE_FILE. Repeated lines are kept.
+    with UNKNOWN, USD_VOLUME parsed from the first *VOLUME* column (or `amount_col`, which
+    is then left out), DATE parsed (default 2000-01-01), and lineage stamps LOADED_AT and
+    SOURCE_FILE. Repeated lines are kept.
 
     With `with_flags`, two audit columns are added: DATE_DEFAULTED (the date was null or
     matched no format) and AMOUNT_INVALID (a non-null amount text did not parse)."""
@@ -106,7 +91,7 @@ def clean_sales(raw: DataFrame, run_ts: datetime, file_col: str = "input_file",
     df = nullify_tokens(df, [c for c in exports if isinstance(df.schema[c].dataType, StringType)])
     df = drop_empty_rows(df, exports)
     df = fill_unknown(df, SALES_KEY_COLUMNS)
-    volume = first_column_containing(exports, "VOLUME")
+    volume = amount_col or first_column_containing(exports, "VOLUME")
     new_cols = {}
     if "DATE" in df.columns:
         new_cols["DATE"] = parse.sale_date(F.col("DATE"), date_formats)
@@ -119,7 +104,7 @@ def clean_sales(raw: DataFrame, run_ts: datetime, file_col: str = "input_file",
                                       if "DATE" in df.columns else F.lit(True))
         new_cols["AMOUNT_INVALID"] = (parse.amount_is_bad(F.col(volume))
                                       if volume is not None else F.lit(False))
-    return df.withColumns(new_cols)
+    return df.withColumns(new_cols).drop(*filter(None, [amount_col]))
 
 
 def clean_channel(lookup_lines: DataFrame, run_ts: datetime, file_col: str = "input_file",

@@ -6,7 +6,7 @@ distinct texts aggregate the texts first, so per-value work runs once per distin
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
@@ -151,19 +151,43 @@ def cleaning_audit_sales(lines: DataFrame, bronze: DataFrame) -> DataFrame:
         (rows_out - F.col("distinct_rows")).cast("bigint").alias("repeated_rows"))
 
 
-def null_profile(df: DataFrame, stage: str) -> DataFrame:
-    """Null count and percentage of every column that has nulls, in one aggregation."""
-    cols = df.columns
-    agg = df.agg(F.count(F.lit(1)).alias("_rows"),
-                 *[F.count_if(F.col(f"`{c}`").isNull()).alias(f"_n{i}") for i, c in enumerate(cols)])
-    stacked = agg.select("_rows", F.explode(F.array(*[
+def null_profile(df: DataFrame, stage: str, all_columns: bool = False) -> DataFrame:
+    """Null count and percentage of every column that has nulls (or of all columns), in one aggregation."""
+    return _stacked_nulls(df.agg(*_null_counts(df.columns)), df.columns, stage, all_columns)
+
+
+def _null_counts(columns: list[str]) -> list[Column]:
+    return [F.count(F.lit(1)).alias("_rows"), *(F.count_if(F.col(f"`{c}`").isNull()).alias(f"_n{i}") for i, c in enumerate(columns))]
+
+
+def _stacked_nulls(counts: DataFrame, columns: list[str], stage: str, all_columns: bool) -> DataFrame:
+    stacked = counts.where("_rows > 0").select("_rows", F.explode(F.array(*[
         F.struct(F.lit(c).alias("column_name"), F.col(f"_n{i}").alias("null_count"))
-        for i, c in enumerate(cols)])).alias("s"))
-    return stacked.where(F.col("s.null_count") > 0).select(
+        for i, c in enumerate(columns)])).alias("s"))
+    return stacked.where((F.col("s.null_count") > 0) | F.lit(all_columns)).select(
         F.lit(stage).alias("stage"), F.col("s.column_name").alias("column_name"),
         F.col("s.null_count").cast("bigint").alias("null_count"),
         (F.col("s.null_count") * 100.0 / F.col("_rows")).alias("null_pct"),
-        F.col("_rows").cast("bigint").alias("rows"), F.lit(len(cols)).cast("bigint").alias("columns"))
+        F.col("_rows").cast("bigint").alias("rows"), F.lit(len(columns)).cast("bigint").alias("columns"))
+
+
+class ObservedNulls:
+    """Counts the nulls of rows while another job reads them, so that they need not be read again."""
+
+    def __init__(self, df: DataFrame, *left_out: str) -> None:
+        self.columns = [c for c in df.columns if c not in ("input_file", *left_out)]
+        self.counts = Observation()
+        self.rows = cleaning.nullify_tokens(df, self.columns).observe(self.counts, *_null_counts(self.columns))
+
+    def profile(self, spark: SparkSession, stage: str, all_columns: bool = False) -> DataFrame:
+        """The profile of the rows, once a job has read them all."""
+        counts = spark.createDataFrame([tuple(self.counts.get.values())], ", ".join(f"{c} long" for c in self.counts.get))
+        return _stacked_nulls(counts, self.columns, stage, all_columns)
+
+
+def null_profile_channel(lookup_lines: DataFrame, bronze: DataFrame) -> DataFrame:
+    """The null profile of every lookup column before repeats are removed and nulls filled, and after."""
+    return null_profile(raw_stage_lines(lookup_lines), "raw", True).unionByName(null_profile(bronze, "bronze", True))
 
 
 def raw_stage_lines(routed: DataFrame, file_col: str = "input_file") -> DataFrame:

@@ -2,7 +2,8 @@
 
 Each job returns one row per table it wrote with the stored row count. A job whose input
 tables are missing, or were built from another data folder, first runs the job that
-produces them, so every job can be started on its own and reruns are always safe.
+produces them, so every job can be started on its own and reruns are always safe. All tables
+of a job are published together once the last one is written.
 """
 
 from __future__ import annotations
@@ -13,19 +14,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cellarflow import config
-from cellarflow.operators import dimensions, kpis, quality
+from cellarflow.operators import cleaning, dimensions, kpis, quality
+from cellarflow.plans import raw_area
 from cellarflow.plans.layers import Layers
-from cellarflow.sources import catalog, routing, tables
+from cellarflow.sources import catalog, files, routing, tables
+from cellarflow.sources.catalog import Release
+from cellarflow.sources.routing import RoutingError
 
 BRONZE_TABLES = ["sales_bronze", "channel_bronze"]
 SILVER_TABLES = ["dim_brand", "dim_distributor", "dim_region", "dim_channel", "dim_date", "fact_sales"]
 GOLD_TABLES = ["sales_top3_tradegroups_by_region", "sales_by_brand_month", "lowest_brand_by_region"]
 
 
-class RoutingError(RuntimeError):
-    """A required kind of raw file is missing."""
-
-
 def _result(spark: SparkSession, rows: list[tuple[str, int]], run_ts: datetime | None) -> DataFrame:
     if run_ts is None:
         return spark.createDataFrame(rows, "table_name string, rows_stored bigint")
@@ -33,131 +33,160 @@ def _result(spark: SparkSession, rows: list[tuple[str, int]], run_ts: datetime |
                                  "table_name string, rows_stored bigint, run_ts timestamp")
 
 
-def _stamp(run_ts: datetime) -> str:
-    return run_ts.isoformat()
+def _stored(counts: dict[str, int], database: str, names: list[str]) -> list[tuple[str, int]]:
+    return [(f"{database}.{name}", counts[f"{database}.{name}"]) for name in names]
 
 
-def run_bronze(spark: SparkSession, data_dir: str, run_ts: datetime | None = None,
-               database: str = "bronze", quality_database: str = "quality") -> DataFrame:
-    """Route the raw files, clean sales and lookup, replace both bronze tables, and store
-    the null profile and cleaning audit of the sales next to them."""
-    m = Layers(spark, data_dir, run_ts)
+def write_bronze(release: Release, sales_lines: DataFrame, lookup_lines: DataFrame, run_ts: datetime,
+                 database: str = "bronze", quality_database: str = "quality", **reading) -> None:
+    """Clean lines as delivered into both bronze tables, and profile their nulls before and after.
+
+    The raw nulls are counted while the lines are cleaned. `reading` goes to the cleaning of sales."""
+    raw_sales, raw_lookup = quality.ObservedNulls(sales_lines, files.AMOUNT), quality.ObservedNulls(lookup_lines)
+    sales = release.write(f"{database}.sales_bronze", cleaning.clean_sales(raw_sales.rows, run_ts, **reading))
+    channel = release.write(f"{database}.channel_bronze", cleaning.clean_channel(raw_lookup.rows, run_ts))
+    for name, raw, stored, all_columns in (("sales", raw_sales, sales, False), ("channel", raw_lookup, channel, True)):
+        profile = raw.profile(release.spark, "raw", all_columns).unionByName(quality.null_profile(stored, "bronze", all_columns))
+        release.write(f"{quality_database}.{name}_null_profile", profile)
+
+
+def check_routes(spark: SparkSession, data_dir: str) -> None:
+    """Fail unless the raw area has a sales export and a lookup."""
     routes = routing.route_paths(tables.landing_objects(spark, data_dir))
     kinds = {r.kind for r in routes.where(F.col("kind") != routing.IGNORED).select("kind").distinct().collect()}
     for kind in (routing.SALES, routing.CHANNEL):
         if kind not in kinds:
             raise RoutingError(f"no {kind} file is routed in the raw area")
-    stamp = _stamp(m.run_ts)
-    catalog.ensure_database(spark, database)
-    rows = [(f"{database}.{name}", catalog.replace_table(df, f"{database}.{name}", data_dir, stamp))
-            for name, df in [("sales_bronze", m.sales_bronze), ("channel_bronze", m.channel_bronze)]]
-    catalog.ensure_database(spark, quality_database)
-    lines = quality.tokenized_lines(m.sales_lines)
-    stored = spark.table(f"{database}.sales_bronze")
-    profile = quality.null_profile(quality.raw_stage_lines(m.sales_lines), "raw").unionByName(
-        quality.null_profile(stored, "bronze"))
-    catalog.replace_table(profile, f"{quality_database}.sales_null_profile", data_dir, stamp)
-    catalog.replace_table(quality.cleaning_audit_sales(lines, stored),
-                          f"{quality_database}.sales_cleaning_audit", data_dir, stamp)
-    return _result(spark, rows, m.run_ts)
 
 
-def _bronze_current(spark: SparkSession, data_dir: str, database: str) -> bool:
-    return all(catalog.table_source(spark, f"{database}.{t}") == data_dir for t in BRONZE_TABLES)
+def _bronze(release: Release, data_dir: str, run_ts: datetime, database: str, quality_database: str) -> None:
+    check_routes(release.spark, data_dir)
+    m = Layers(release.spark, data_dir, run_ts)
+    write_bronze(release, m.sales_lines, m.lookup_lines, run_ts, database, quality_database)
+    audit = quality.cleaning_audit_sales(quality.tokenized_lines(m.sales_lines), release.table(f"{database}.sales_bronze"))
+    release.write(f"{quality_database}.sales_cleaning_audit", audit)
 
 
-def run_silver(spark: SparkSession, data_dir: str, run_ts: datetime | None = None,
-               bronze_db: str = "bronze", database: str = "silver", quality_database: str = "quality") -> DataFrame:
-    """Build the five dimensions and the fact from the stored bronze tables.
+def run_bronze(spark: SparkSession, data_dir: str, run_ts: datetime | None = None,
+               database: str = "bronze", quality_database: str = "quality") -> DataFrame:
+    """Route the raw files, clean sales and lookup, replace both bronze tables, and store
+    their null profiles and the cleaning audit of the sales next to them."""
+    run_ts = config.run_time(run_ts)
+    release = Release(spark, data_dir, run_ts.isoformat())
+    _bronze(release, data_dir, run_ts, database, quality_database)
+    return _result(spark, _stored(release.publish(), database, BRONZE_TABLES), run_ts)
+
+
+def _current(spark: SparkSession, data_dir: str, database: str, names: list[str]) -> bool:
+    """Whether all tables of a layer are stored and were built from this data folder."""
+    sources = catalog.attach_published(spark)
+    return all(sources.get(f"{database}.{name}") == data_dir for name in names)
+
+
+def write_silver(release: Release, run_ts: datetime, bronze_db: str = "bronze", database: str = "silver", quality_database: str = "quality") -> None:
+    """Build the five dimensions and the fact from the bronze tables.
 
     Dimensions are written first and read back, so the fact looks its keys up in stored,
     countable tables (each broadcast only after a row-count check). The fact's amount
     range, mean and distinct region keys are stored as `quality.fact_measures`."""
+    sales, channel = release.table(f"{bronze_db}.sales_bronze"), release.table(f"{bronze_db}.channel_bronze")
+    build = {"dim_brand": (dimensions.dim_brand, sales), "dim_distributor": (dimensions.dim_distributor, sales), "dim_region": (dimensions.dim_region, sales),
+             "dim_channel": (dimensions.dim_channel, channel), "dim_date": (dimensions.dim_date, sales)}
+    dims = {name: release.write(f"{database}.{name}", make(rows)) for name, (make, rows) in build.items()}
+    fact = release.write(f"{database}.fact_sales", dimensions.fact_sales(
+        sales, dims["dim_brand"], dims["dim_channel"], run_ts, dim_distributor_df=dims["dim_distributor"], dim_region_df=dims["dim_region"]))
+    release.write(f"{quality_database}.fact_measures", fact_measure_log(fact))
+
+
+def run_silver(spark: SparkSession, data_dir: str, run_ts: datetime | None = None,
+               bronze_db: str = "bronze", database: str = "silver", quality_database: str = "quality") -> DataFrame:
+    """Replace the dimensions and the fact from the stored bronze tables."""
     run_ts = config.run_time(run_ts)
-    if not _bronze_current(spark, data_dir, bronze_db):
+    if not _current(spark, data_dir, bronze_db, BRONZE_TABLES):
         run_bronze(spark, data_dir, run_ts, bronze_db)
-    sales = spark.table(f"{bronze_db}.sales_bronze")
-    channel = spark.table(f"{bronze_db}.channel_bronze")
-    stamp = _stamp(run_ts)
-    catalog.ensure_database(spark, database)
-    dims = {"dim_brand": dimensions.dim_brand(sales), "dim_distributor": dimensions.dim_distributor(sales),
-            "dim_region": dimensions.dim_region(sales), "dim_channel": dimensions.dim_channel(channel),
-            "dim_date": dimensions.dim_date(sales)}
-    rows = [(f"{database}.{n}", catalog.replace_table(df, f"{database}.{n}", data_dir, stamp)) for n, df in dims.items()]
-    fact = dimensions.fact_sales(sales, spark.table(f"{database}.dim_brand"),
-                                 spark.table(f"{database}.dim_channel"), run_ts,
-                                 dim_distributor_df=spark.table(f"{database}.dim_distributor"),
-                                 dim_region_df=spark.table(f"{database}.dim_region"))
-    rows.append((f"{database}.fact_sales", catalog.replace_table(fact, f"{database}.fact_sales", data_dir, stamp)))
-    catalog.ensure_database(spark, quality_database)
-    catalog.replace_table(fact_measure_log(spark, database), f"{quality_database}.fact_measures", data_dir, stamp)
-    return _result(spark, rows, run_ts)
-
-
-def fact_measure_log(spark: SparkSession, database: str = "silver") -> DataFrame:
+    release = Release(spark, data_dir, run_ts.isoformat())
+    write_silver(release, run_ts, bronze_db, database, quality_database)
+    return _result(spark, _stored(release.publish(), database, SILVER_TABLES), run_ts)
+
+
+def fact_measure_log(fact: DataFrame) -> DataFrame:
     """Amount min, max and mean and the distinct region keys of the stored fact."""
-    fact = spark.table(f"{database}.fact_sales")
     return fact.agg(F.min("USD_VOLUME").cast("double").alias("min_usd"), F.max("USD_VOLUME").cast("double").alias("max_usd"),
                     F.avg("USD_VOLUME").cast("double").alias("mean_usd"),
                     F.count_distinct("region_id").alias("n_region_keys"))
 
 
-def _silver_current(spark: SparkSession, data_dir: str, database: str) -> bool:
-    return all(catalog.table_source(spark, f"{database}.{t}") == data_dir for t in SILVER_TABLES)
+def write_gold(release: Release, silver_db: str = "silver", database: str = "gold") -> None:
+    """Build the three KPI tables from the star schema (never reading the region or date dimensions)."""
+    fact, brand, distributor, channel = (release.table(f"{silver_db}.{n}") for n in ("fact_sales", "dim_brand", "dim_distributor", "dim_channel"))
+    release.write(f"{database}.sales_top3_tradegroups_by_region", kpis.top_channels_per_distributor(fact, distributor, channel))
+    release.write(f"{database}.sales_by_brand_month", kpis.sales_by_brand_month(fact, brand))
+    release.write(f"{database}.lowest_brand_by_region", kpis.lowest_brand_per_distributor(fact, brand, distributor))
 
 
 def run_gold(spark: SparkSession, data_dir: str, run_ts: datetime | None = None,
              silver_db: str = "silver", database: str = "gold", bronze_db: str = "bronze") -> DataFrame:
-    """Replace the three KPI tables from the stored star schema (never reading the
-    region or date dimensions)."""
+    """Replace the three KPI tables from the stored star schema."""
     run_ts = config.run_time(run_ts)
-    if not _silver_current(spark, data_dir, silver_db):
+    if not _current(spark, data_dir, silver_db, SILVER_TABLES):
         run_silver(spark, data_dir, run_ts, bronze_db, silver_db)
-    fact = spark.table(f"{silver_db}.fact_sales")
-    brand = spark.table(f"{silver_db}.dim_brand")
-    distributor = spark.table(f"{silver_db}.dim_distributor")
-    channel = spark.table(f"{silver_db}.dim_channel")
-    stamp = _stamp(run_ts)
-    catalog.ensure_database(spark, database)
-    outputs = [("sales_top3_tradegroups_by_region", kpis.top_channels_per_distributor(fact, distributor, channel)),
-               ("sales_by_brand_month", kpis.sales_by_brand_month(fact, brand)),
-               ("lowest_brand_by_region", kpis.lowest_brand_per_distributor(fact, brand, distributor))]
-    rows = [(f"{database}.{n}", catalog.replace_table(df, f"{database}.{n}", data_dir, stamp)) for n, df in outputs]
-    return _result(spark, rows, None)
+    release = Release(spark, data_dir, run_ts.isoformat())
+    write_gold(release, silver_db, database)
+    return _result(spark, _stored(release.publish(), database, GOLD_TABLES), None)
 
 
 def daily_refresh_all_layers(spark: SparkSession, data_dir: str, run_ts: datetime | None = None) -> DataFrame:
-    """Bronze, silver and gold in order with one run time; each table replaced whole, so
-    a run that stopped part-way is repaired by rerunning from the start."""
+    """Bronze, silver and gold in order with one run time, published together at the end: a
+    run that stops part-way leaves the last complete set, and is repaired by a rerun."""
     run_ts = config.run_time(run_ts)
-    parts = [("bronze", run_bronze(spark, data_dir, run_ts)), ("silver", run_silver(spark, data_dir, run_ts)),
-             ("gold", run_gold(spark, data_dir, run_ts))]
-    rows = []
-    for layer, df in parts:
-        rows.extend((layer, r.table_name.split(".", 1)[1], r.rows_stored) for r in df.collect())
+    release = Release(spark, data_dir, run_ts.isoformat())
+    _bronze(release, data_dir, run_ts, "bronze", "quality")
+    write_silver(release, run_ts)
+    write_gold(release)
+    return _layers(spark, release.publish())
+
+
+def _layers(spark: SparkSession, counts: dict[str, int]) -> DataFrame:
+    rows = [(layer, name, counts[f"{layer}.{name}"]) for layer, names in (("bronze", BRONZE_TABLES), ("silver", SILVER_TABLES), ("gold", GOLD_TABLES)) for name in names]
     return spark.createDataFrame(rows, "layer string, table_name string, rows_stored bigint")
 
 
+def refresh_from_files(spark: SparkSession, delivered: DataFrame, source: str, run_ts: datetime | None = None) -> DataFrame:
+    """All three layers from delivered files (path, content), published together at the end; returns the stored row counts.
+
+    `source` names where the files come from. Missing kinds of files and unusable headers fail before anything is written.
+    """
+    run_ts = config.run_time(run_ts)
+    exports, lookup = raw_area.routed_files(delivered)
+    sales_lines, lookup_lines = raw_area.sales_lines(exports), raw_area.lookup_lines(lookup)
+    release = Release(spark, source, run_ts.isoformat())
+    write_bronze(release, sales_lines, lookup_lines, run_ts, amount_col=files.AMOUNT, source_label="raw_area")
+    write_silver(release, run_ts)
+    write_gold(release)
+    return _layers(spark, release.publish())
+
+
+def raw_area_refresh(spark: SparkSession, data_dir: str, run_ts: datetime | None = None) -> DataFrame:
+    """The three gold tables, as read back from storage after a refresh from the delivered files of a data folder."""
+    refresh_from_files(spark, spark.read.parquet(f"{data_dir}/raw_area_files.parquet"), f"{data_dir}/raw_area_files.parquet", run_ts)
+    named = [spark.table(f"gold.{name}").select(F.lit(name).alias("table_name"), "*") for name in GOLD_TABLES]
+    columns = {"table_name": "string", "region": "string", "trade_group": "string", "brand_name": "string", "year": "bigint", "month": "bigint", "total_sales_usd": "double"}
+    shaped = [t.select(*((F.col(c) if c in t.columns else F.lit(None)).cast(kind).alias(c) for c, kind in columns.items())) for t in named]
+    return shaped[0].unionByName(shaped[1]).unionByName(shaped[2])
+
+
 def run_quarantine(spark: SparkSession, data_dir: str, run_ts: datetime | None = None,
                    database: str = "quality", bronze_db: str = "bronze") -> DataFrame:
     """Validate the routed sales lines: store failing lines with every reason in
     `quality.sales_quarantine`, let the valid lines continue, cleaned, into
     `bronze.sales_valid`, and store the lines per reason in
     `quality.quarantine_reason_counts` (computed from the stored quarantine table)."""
-    from cellarflow.operators import cleaning as clean_ops
-
     m = Layers(spark, data_dir, run_ts)
-    stamp = _stamp(m.run_ts)
+    release = Release(spark, data_dir, m.run_ts.isoformat())
     checked = quality.with_reasons(quality.tokenized_lines(m.sales_lines), m.dim_channel)
-    catalog.ensure_database(spark, database)
-    catalog.ensure_database(spark, bronze_db)
-    quarantine = checked.where(F.size("reasons") > 0).select(*quality.QUARANTINE_COLUMNS, "reasons")
-    rows = [(f"{database}.sales_quarantine",
-             catalog.replace_table(quarantine, f"{database}.sales_quarantine", data_dir, stamp))]
-    valid = clean_ops.clean_sales(checked.where(F.size("reasons") == 0).drop("reasons", quality.EMPTY),
-                                  m.run_ts, file_col="INPUT_FILE")
-    rows.append((f"{bronze_db}.sales_valid", catalog.replace_table(valid, f"{bronze_db}.sales_valid", data_dir, stamp)))
-    counts = quality.quarantine_reason_counts(spark.table(f"{database}.sales_quarantine"))
-    rows.append((f"{database}.quarantine_reason_counts",
-                 catalog.replace_table(counts, f"{database}.quarantine_reason_counts", data_dir, stamp)))
-    return _result(spark, rows, m.run_ts)
+    failing = checked.where(F.size("reasons") > 0).select(*quality.QUARANTINE_COLUMNS, "reasons")
+    stored = release.write(f"{database}.sales_quarantine", failing)
+    valid = checked.where(F.size("reasons") == 0).drop("reasons", quality.EMPTY)
+    release.write(f"{bronze_db}.sales_valid", cleaning.clean_sales(valid, m.run_ts, file_col="INPUT_FILE"))
+    release.write(f"{database}.quarantine_reason_counts", quality.quarantine_reason_counts(stored))
+    return _result(spark, [*release.publish().items()], m.run_ts)

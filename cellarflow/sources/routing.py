@@ -16,6 +16,10 @@ CHANNEL = "channel"
 IGNORED = "ignored"
 
 
+class RoutingError(FileNotFoundError):
+    """A required kind of raw file is missing."""
+
+
 def is_sales_path(path: Column) -> Column:
     return path.endswith(".csv") & F.lower(path).contains("sales")
 

@@ -141,6 +141,17 @@ def clean_legacy_sales(raw: DataFrame, file_col: str = "input_file") -> DataFram
     })
 
 
+def clean_legacy_as_named(raw: DataFrame, file_col: str = "input_file") -> DataFrame:
+    """Legacy-layout lines under their own headers: null tokens, blank lines dropped, keys filled, and the first date and amount columns read by the legacy rules."""
+    exports = [c for c in raw.columns if c != file_col]
+    df = fill_unknown(drop_empty_rows(nullify_tokens(raw, exports), exports), SALES_KEY_COLUMNS)
+    date, amount = date_column(exports), first_column_containing(exports, "VOLUME")
+    new = {date: parse.sale_date(F.col(date), parse.LEGACY_DATE_FORMATS)}
+    if amount:
+        new[amount] = F.coalesce(parse.legacy_money_value(F.col(amount)), F.lit(0).cast(parse.MONEY_TYPE))
+    return df.withColumns(new)
+
+
 def harmonize_layouts(current_bronze: DataFrame, legacy_bronze: DataFrame) -> DataFrame:
     """Union of current and legacy bronze lines in one shape, with their layout."""
     def shaped(df: DataFrame, layout: str) -> DataFrame:

@@ -22,8 +22,11 @@ def sales_bronze(spark: SparkSession, data_dir: str, run_ts: datetime | None = N
 
 
 def channel_bronze(spark: SparkSession, data_dir: str, run_ts: datetime | None = None) -> DataFrame:
-    """The cleaned current channel lookup."""
-    return Layers(spark, data_dir, run_ts).channel_bronze
+    """The cleaned current channel lookup; fails if no lookup file is routed."""
+    m = Layers(spark, data_dir, run_ts)
+    if m.lookup_lines.isEmpty():
+        raise routing.RoutingError("no channel file is routed in the raw area")
+    return m.channel_bronze
 
 
 def harmonize_legacy_exports(spark: SparkSession, data_dir: str) -> DataFrame:

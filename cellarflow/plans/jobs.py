@@ -9,13 +9,14 @@ of a job are published together once the last one is written.
 from __future__ import annotations
 
 from datetime import datetime
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cellarflow import config
 from cellarflow.operators import cleaning, dimensions, kpis, quality
-from cellarflow.plans import raw_area
+from cellarflow.plans import bronze, raw_area
 from cellarflow.plans.layers import Layers
 from cellarflow.sources import catalog, files, routing, tables
 from cellarflow.sources.catalog import Release
@@ -169,10 +170,8 @@ def refresh_from_files(spark: SparkSession, delivered: DataFrame, source: str, r
 def raw_area_refresh(spark: SparkSession, data_dir: str, run_ts: datetime | None = None) -> DataFrame:
     """The three gold tables, as read back from storage after a refresh from the delivered files of a data folder."""
     refresh_from_files(spark, spark.read.parquet(f"{data_dir}/raw_area_files.parquet"), f"{data_dir}/raw_area_files.parquet", run_ts)
-    named = [spark.table(f"gold.{name}").select(F.lit(name).alias("table_name"), "*") for name in GOLD_TABLES]
-    columns = {"table_name": "string", "region": "string", "trade_group": "string", "brand_name": "string", "year": "bigint", "month": "bigint", "total_sales_usd": "double"}
-    shaped = [t.select(*((F.col(c) if c in t.columns else F.lit(None)).cast(kind).alias(c) for c, kind in columns.items())) for t in named]
-    return shaped[0].unionByName(shaped[1]).unionByName(shaped[2])
+    columns = "region string, trade_group string, brand_name string, year bigint, month bigint, total_sales_usd double"
+    return reduce(DataFrame.unionByName, [in_columns(spark.table(f"gold.{name}"), columns).select(F.lit(name).alias("table_name"), "*") for name in GOLD_TABLES])
 
 
 def run_quarantine(spark: SparkSession, data_dir: str, run_ts: datetime | None = None,
@@ -190,3 +189,41 @@ def run_quarantine(spark: SparkSession, data_dir: str, run_ts: datetime | None =
     release.write(f"{bronze_db}.sales_valid", cleaning.clean_sales(valid, m.run_ts, file_col="INPUT_FILE"))
     release.write(f"{database}.quarantine_reason_counts", quality.quarantine_reason_counts(stored))
     return _result(spark, [*release.publish().items()], m.run_ts)
+
+
+def quarantine_invalid_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored lines that fail basic checks, with every reason, after the quarantine job has let the valid ones continue."""
+    run_quarantine(spark, data_dir)
+    return spark.table("quality.sales_quarantine")
+
+
+def harmonize_legacy_exports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Replace the bronze table that holds the sales of both export layouts, and return it."""
+    release = Release(spark, data_dir, config.run_time().isoformat())
+    release.write("bronze.sales_harmonized", bronze.harmonize_legacy_exports(spark, data_dir))
+    release.publish()
+    return spark.table("bronze.sales_harmonized")
+
+
+STORED_COLUMNS = (
+    "DATE timestamp_ntz, INVOICE_NO string, CE_BRAND_FLVR string, BRAND_NM string, BTLR_ORG_LVL_C_DESC string, OUTLET_CD string, TRADE_CHNL_DESC string, "
+    "PKG_CAT_DESC string, UNITS string, VOLUME string, REGION string, INPUT_FILE string, USD_VOLUME decimal(18;4), LOADED_AT timestamp, SOURCE_FILE string, "
+    "TRADE_GROUP_DESC string, TRADE_TYPE_DESC string, brand_id string, brand string, flavor string, distributor_id string, region_id string, region_name string, "
+    "region_code string, channel_id string, year bigint, month bigint, month_name string, week bigint, weekday string, created_at timestamp, trade_group string, "
+    "brand_name string, total_sales_usd double")
+
+
+def in_columns(table: DataFrame, columns: str) -> DataFrame:
+    """The table's values under the given names and types, whatever the case of its own names; null where it lacks a column."""
+    own = {c.lower(): c for c in table.columns}
+    wanted = [c.replace(";", ",").split() for c in columns.split(", ")]
+    return table.select(*((F.col(own[name.lower()]) if name.lower() in own else F.lit(None)).cast(kind).alias(name) for name, kind in wanted))
+
+
+def stored_layer_tables(spark: SparkSession, data_dir: str, run_ts: datetime | None = None) -> DataFrame:
+    """Every row of the bronze, silver and gold tables as read back from storage after a refresh, in one shape."""
+    daily_refresh_all_layers(spark, data_dir, run_ts)
+    layers = (("bronze", BRONZE_TABLES), ("silver", SILVER_TABLES), ("gold", GOLD_TABLES))
+    parts = [in_columns(spark.table(f"{layer}.{name}"), STORED_COLUMNS).select(F.lit(layer).alias("layer"), F.lit(name).alias("table_name"), "*")
+             for layer, names in layers for name in names]
+    return reduce(DataFrame.unionByName, parts)

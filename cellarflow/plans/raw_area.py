@@ -41,10 +41,10 @@ def bronze_from_files(files: DataFrame, run_ts: datetime | None = None, all_file
             cleaning.clean_channel(channels, run_ts, source_label="raw_area"))
 
 
-def sales_lines(exports: DataFrame, columns: list[str] | None = None) -> DataFrame:
-    """The lines of sales exports as text. Without `columns`, the files' headers are read first to find all there are."""
-    names = columns or delivered.column_names(exports, delivered.SALES_EXPORT)
-    return delivered.delivered_lines(exports, delivered.SALES_EXPORT, names)
+def sales_lines(exports: DataFrame) -> DataFrame:
+    """The lines of sales exports as text, in all columns that any export has, and those that later layers need."""
+    names = {*delivered.column_names(exports, delivered.SALES_EXPORT), *cleaning.SALES_KEY_COLUMNS, "BRAND_NM"}
+    return delivered.delivered_lines(exports, delivered.SALES_EXPORT, sorted(names))
 
 
 def lookup_lines(lookup: DataFrame) -> DataFrame:

@@ -5,9 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cellarflow.operators import dimensions, files, lookup, quality, sketches
+from cellarflow import config
+from cellarflow.operators import dimensions, files, key_tests, lookup, quality, sketches
+from cellarflow.plans import silver
 from cellarflow.plans.layers import Layers
-from cellarflow.sources import routing, tables
+from cellarflow.sources import catalog, routing, tables
 
 
 def _lines(m: Layers) -> DataFrame:
@@ -170,34 +172,48 @@ def lookup_version_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     return lookup.version_diff(_reduced_versions(spark, data_dir, m))
 
 
-def channel_scd2_history(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
+def channel_scd2_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Type-2 history of each channel's group and type across lookup versions.
 
-    Versions are merged one at a time, in path order, into a history stored under
-    `state_dir` (default: a fresh folder under the checkpoint folder); each merged
-    history is written as its own version folder and read back, so the stored history
-    is always whole. The number of versions is the number of lookup files, so looping
-    over them on the driver handles metadata only."""
-    from cellarflow import config
-
+    The history is a stored table. Each run merges the versions that it lacks, in path order, and
+    publishes it together with the list of merged versions. If a version arrives that belongs before
+    merged ones, or the table was built from another folder, all versions are merged anew. There are
+    as many versions as lookup files, so looping over them on the driver handles metadata only."""
+    history_table, versions_table = "silver.channel_history", "silver.channel_history_versions"
     m = Layers(spark, data_dir)
     reduced = _reduced_versions(spark, data_dir, m)
     times = lookup.lookup_paths_with_times(tables.landing_objects(spark, data_dir), reduced)
-    state = state_dir or config.shared_state_dir(spark, "channel_history")
-    history = spark.createDataFrame([], lookup.HISTORY_SCHEMA)
-    for i, v in enumerate(times.orderBy("version").collect()):
-        version = reduced.where(F.col("version") == v.version).drop("version")
-        merged = lookup.merge_version(history, version, v.landed_at)
-        merged.write.mode("overwrite").parquet(f"{state}/v={i:06d}")
-        history = spark.read.parquet(f"{state}/v={i:06d}")
-    return history
+    versions = [(r.version, r.landed_at) for r in times.orderBy("version").collect()]
+    merged = []
+    if catalog.attach_published(spark).get(history_table) == data_dir:
+        merged = [(r.version, r.landed_at) for r in spark.table(versions_table).orderBy("version").collect()]
+    if merged and merged == versions[:len(merged)]:
+        history, versions = spark.table(history_table), versions[len(merged):]
+    else:
+        history, merged = spark.createDataFrame([], lookup.HISTORY_SCHEMA), []
+    if versions or not merged:
+        config.ensure_checkpoint_dir(spark)
+        for version, landed_at in versions:
+            history = lookup.merge_version(history, reduced.where(F.col("version") == version).drop("version"), landed_at).checkpoint()
+        release = catalog.Release(spark, data_dir, m.run_ts.isoformat())
+        release.write(history_table, history)
+        release.write(versions_table, spark.createDataFrame(merged + versions, "version string, landed_at timestamp"))
+        release.publish()
+    return spark.table(history_table)
+
+
+def null_profile_channel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The share of nulls in every column of the current channel lookup, as delivered and as cleaned."""
+    m = Layers(spark, data_dir)
+    return quality.null_profile_channel(m.lookup_lines, m.channel_bronze)
 
 
+def catalog_key_tests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The silver tables against the keys that the catalog declares for them."""
+    names = ("dim_brand", "dim_distributor", "dim_region", "dim_channel", "dim_date_daily", "fact_sale_ids")
+    return key_tests.check_keys({name: getattr(silver, name)(spark, data_dir) for name in names})
 
 
 def quarantine_reason_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many routed sales lines fail each validation check."""
     return quality.quarantine_reason_counts(quarantine_invalid_sales(spark, data_dir))
-
-
-__all__ = [n for n in dir() if not n.startswith("_") and n not in ("F", "DataFrame", "SparkSession")]

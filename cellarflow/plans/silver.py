@@ -6,8 +6,9 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cellarflow.operators import dimensions
+from cellarflow.operators import cleaning, dimensions
 from cellarflow.plans.layers import Layers
+from cellarflow.sources import tables
 
 
 def dim_brand(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -54,3 +55,10 @@ def fact_monthly_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     number of fact rows in each cell; the input the gold KPIs aggregate."""
     m = Layers(spark, data_dir)
     return dimensions.fact_monthly_summary(m.sales_bronze, m.dim_brand, m.dim_channel)
+
+
+def legacy_fact_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The sales fact of the legacy exports, whose date, amount and region columns are found by their names."""
+    m = Layers(spark, data_dir)
+    lines = cleaning.clean_legacy_as_named(tables.legacy_sales_raw(spark, data_dir))
+    return dimensions.fact_sales(lines, dimensions.dim_brand(lines), m.dim_channel, m.run_ts).drop("created_at")

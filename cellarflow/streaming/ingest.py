@@ -16,6 +16,9 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from cellarflow.operators import cleaning, quality, ranking
 from cellarflow.operators.kpis import as_double
+from cellarflow.plans import raw_area
+from cellarflow.sources import routing
+from cellarflow.sources.files import AMOUNT
 
 RAW_SALES_COLUMNS = ["DATE", "INVOICE_NO", "CE_BRAND_FLVR", "BRAND_NM", "BTLR_ORG_LVL_C_DESC", "OUTLET_CD",
                      "TRADE_CHNL_DESC", "PKG_CAT_DESC", "UNITS", "VOLUME", "REGION", "input_file"]
@@ -59,6 +62,25 @@ def stream_bronze(stream: DataFrame, sink_dir: str, checkpoint_dir: str) -> None
     _run(stream.writeStream.foreachBatch(write), checkpoint_dir)
 
 
+def landed_files(spark: SparkSession, landing_dir: str, files_per_batch: int = 100) -> DataFrame:
+    """Streaming (path, content) of delivered files, from a folder of Parquet files with such rows."""
+    return spark.readStream.schema("path string, content binary").option("maxFilesPerTrigger", files_per_batch).parquet(landing_dir)
+
+
+def stream_delivered_bronze(files: DataFrame, sink_dir: str, checkpoint_dir: str) -> None:
+    """Append the bronze rows of each batch of delivered `files` (path, content) that are sales exports, every file read by its own header.
+
+    Other objects leave no rows. Spark's binary-file stream over a raw area gives such files, and so does `landed_files`.
+    """
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        exports = batch.where(routing.is_sales_path(F.col("path")))
+        rows = cleaning.clean_sales(raw_area.sales_lines(exports), _now(), amount_col=AMOUNT)
+        raw_area.with_columns(rows, raw_area.SALES_COLUMNS).write.mode("overwrite").parquet(_batch_dir(sink_dir, batch_id))
+
+    _run(files.writeStream.foreachBatch(write), checkpoint_dir)
+
+
 def read_sink(spark: SparkSession, sink_dir: str, latest_only: bool = False) -> DataFrame:
     """All batches of a sink, or only the latest one (for sinks holding a full table)."""
     df = spark.read.parquet(sink_dir)

@@ -61,7 +61,7 @@ def numbered(values: DataFrame, name: str) -> DataFrame:
     return rows.join(F.broadcast(before), part == F.col("part")).select(name, (F.col("before") + F.col("row").bitwiseAND(F.lit((1 << 33) - 1))).cast("int").alias(f"{name}_number"))
 
 
-def recommended_brands(purchases: DataFrame, n: int = 5, rank: int = 16, rounds: int = 10, doubt: float = 0.1, trust: float = 10.0, seed: int = 7) -> DataFrame:
+def recommended_brands(purchases: DataFrame, n: int = 5, rank: int = 8, rounds: int = 10, doubt: float = 2.0, trust: float = 5.0, seed: int = 7) -> DataFrame:
     """(buyer, rank, brand, score): the `n` best brands that each buyer doesn't buy yet.
 
     How often a buyer bought a brand says how sure it is to like it, and brands it never bought count as weak dislikes; buyers and brands get factors whose

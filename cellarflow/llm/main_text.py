@@ -15,13 +15,18 @@ VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "met
 RAW = {"script", "style", "textarea", "title", "noscript", "iframe", "template", "svg"}
 INLINE = {"a", "abbr", "b", "bdi", "bdo", "big", "br", "cite", "code", "data", "del", "dfn", "em", "font", "i", "img", "ins", "kbd", "mark", "q", "s",
           "samp", "small", "span", "strike", "strong", "sub", "sup", "time", "tt", "u", "var", "wbr"}
-#: Elements that hold no main text, wherever they stand; headers and footers may also belong to an article.
-ASIDE = {"nav", "aside", "footer", "form", "button", "select", "dialog", "menu", "head", "object", "audio", "video", "canvas"} | RAW
-ROLES = {"navigation", "banner", "contentinfo", "complementary", "search", "form", "dialog", "alert", "menu"}
-#: Words in a class or id that mark what surrounds an article.
+#: Elements that hold no main text, wherever they stand.
+ASIDE = {"nav", "aside", "footer", "button", "select", "dialog", "menu", "head", "object", "audio", "video", "canvas"} | RAW
+ROLES = {"navigation", "banner", "contentinfo", "complementary", "search", "dialog", "alert", "menu"}
+#: Words in a class or id that hint at what surrounds an article, and names by which an element says that it is one.
 SURROUNDS = re.compile(
     r"(?:^|[\s_-])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|comment-?list|consent|cookies?|disclaimer|disqus|footer|masthead|menu|modal|nav|navbar|navigation|"
     r"newsletter|notices?|pagination|popup|promo\w*|related|replies|responses|share|sharing|sidebar|signup|social|sponsor\w*|subscribe|toolbar|widget)(?=$|[\s_-])", re.I)
+CONTENT = re.compile(r"(?:^|\s)(?:article|content|entry|main|post|story|text)(?=$|\s)", re.I)
+#: Blocks of text: a hint in their names counts only outside the part of the page with the densest text.
+TEXT_BLOCKS = {"p", "h1", "h2", "h3", "h4", "h5", "h6", "li", "dt", "dd", "td", "th", "pre", "blockquote", "figcaption", "header"} | INLINE
+#: A part that hints name is main text all the same if it has so many times the text of all parts without hints.
+OUTWEIGHS = 10
 #: An open element that the start of another one ends, and where the search for it stops.
 ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
 BORDERS = {"ul", "ol", "dl", "table", "select", "html"}
@@ -31,26 +36,24 @@ SPACE = re.compile(r"[\x20\x09-\x0D]+")
 
 
 class Node:
-    __slots__ = ("name", "parent", "children", "skipped", "chars", "tags", "link_chars", "link_tags", "density", "total")
+    __slots__ = ("name", "parent", "children", "skipped", "hinted", "chars", "tags", "link_chars", "link_tags", "density", "total")
 
     def __init__(self, name: str, parent: Node | None, skipped: bool = False):
-        self.name, self.parent, self.skipped = name, parent, skipped
+        self.name, self.parent, self.skipped, self.hinted = name, parent, skipped, False
         self.children: list[Node | str] = []
         self.chars = self.tags = self.link_chars = self.link_tags = 0
         self.density = self.total = 0.0
 
 
-def surrounds(name: str, attributes: str, inside: set[str]) -> bool:
-    """Whether an element is one of a page's parts around the article."""
-    if name in ASIDE or name == "header" and "article" not in inside:
-        return True
+def marks(name: str, attributes: str) -> tuple[bool, bool]:
+    """Whether an element can't hold main text, and whether its name hints that it stands around an article."""
+    aside, hinted, content = name in ASIDE, name in ("form", "header"), False
     for key, *values in ATTRIBUTE.findall(attributes) if attributes else ():
         value, key = "".join(values), key.lower()
-        if key == "hidden" or key == "aria-hidden" and value == "true" or key == "role" and value.lower() in ROLES:
-            return True
-        if key in ("class", "id") and name not in ("html", "body", "article", "main") and SURROUNDS.search(value):
-            return True
-    return False
+        aside |= key == "hidden" or key == "aria-hidden" and value == "true" or key == "role" and value.lower() in ROLES
+        if key in ("class", "id"):
+            hinted, content = hinted or bool(SURROUNDS.search(value)), content or bool(CONTENT.search(value))
+    return aside, hinted and not content
 
 
 def parse(page: str) -> tuple[Node, list[Node]]:
@@ -81,8 +84,9 @@ def parse(page: str) -> tuple[Node, list[Node]]:
             close(ENDS[name], BORDERS)
         if name in ("html", "body"):
             continue
-        skipped = stack[-1].skipped or surrounds(name, tag[3], {n.name for n in stack} if name == "header" else set())
-        node = Node(name, stack[-1], skipped)
+        aside, hinted = marks(name, tag[3])
+        node = Node(name, stack[-1], stack[-1].skipped or aside)
+        node.hinted = hinted
         stack[-1].children.append(node)
         nodes.append(node)
         if name in RAW and not tag[3].endswith("/"):
@@ -95,8 +99,10 @@ def parse(page: str) -> tuple[Node, list[Node]]:
     return root, nodes
 
 
-def weigh(root: Node, nodes: list[Node]) -> None:
-    """Give each element its density, characters by tags made less by links, and the sum of its children's."""
+def count(nodes: list[Node]) -> None:
+    """Give each element its characters and tags, and those of the links in it."""
+    for node in nodes:
+        node.chars = node.tags = node.link_chars = node.link_tags = 0
     for node in reversed(nodes):
         if node.skipped:
             continue
@@ -107,6 +113,27 @@ def weigh(root: Node, nodes: list[Node]) -> None:
             for part in ("chars", "link_chars", "link_tags"):
                 setattr(node.parent, part, getattr(node.parent, part) + getattr(node, part))
             node.parent.tags += node.tags + 1
+
+
+def follow_hints(root: Node, nodes: list[Node]) -> None:
+    """Skip larger parts that their names call surroundings, unless nearly all of the page's text is in them."""
+    tops, covered = [], set()
+    for node in nodes:
+        if node.parent in covered:
+            covered.add(node)
+        elif node.hinted and not node.skipped and node.name not in TEXT_BLOCKS:
+            tops.append(node)
+            covered.add(node)
+    text = lambda node: node.chars - node.link_chars
+    plain = text(root) - sum(map(text, tops))
+    for node in tops:
+        node.skipped = text(node) <= OUTWEIGHS * plain
+    for node in nodes:
+        node.skipped |= node.parent is not None and node.parent.skipped
+
+
+def weigh(root: Node, nodes: list[Node]) -> None:
+    """Give each element its density, characters by tags made less by links, and the sum of its children's."""
     whole, links = max(root.chars, 1), root.link_chars
     for node in nodes:
         if node.chars and not node.skipped:
@@ -129,9 +156,9 @@ def main_nodes(root: Node, nodes: list[Node]) -> list[Node | str | None]:
     while best.parent and best.name in INLINE | {"p"}:
         best = best.parent
     path = [best]
-    while path[-1].parent and path[-1].name not in ("article", "main"):
+    while path[-1].parent:
         path.append(path[-1].parent)
-    return [path[-1]] if path[-1].name in ("article", "main") else _dense(path, min(n.density for n in path))
+    return _dense(path, min(n.density for n in path))
 
 
 def _dense(path: list[Node], threshold: float) -> list[Node | str | None]:
@@ -152,7 +179,7 @@ def _beside(children: list[Node | str], threshold: float) -> list[Node | str | N
             chars = sum(len(SPACE.sub("", c)) if isinstance(c, str) else c.chars for c in run)
             kept += [None, *run, None] if 2 * linked <= chars else []
         else:
-            kept += [c for c in run if not c.skipped and (2 * c.link_chars <= c.chars or c.density >= threshold or re.fullmatch("h[1-6]|p", c.name))]
+            kept += [c for c in run if not (c.skipped or c.hinted) and (2 * c.link_chars <= c.chars or c.density >= threshold or re.fullmatch("h[1-6]|p", c.name))]
     return kept
 
 
@@ -188,6 +215,9 @@ def main_text(page: str | None) -> str:
     if not page:
         return ""
     root, nodes = parse(page)
+    count(nodes)
+    follow_hints(root, nodes)
+    count(nodes)
     weigh(root, nodes)
     return "\n\n".join(text_blocks(main_nodes(root, nodes)))
 

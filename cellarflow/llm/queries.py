@@ -18,7 +18,7 @@ from cellarflow.llm.repeated_passages import remove_repeats
 from cellarflow.llm.sequence_records import read_records, write_records
 from cellarflow.llm.suffix_tree_lm import score_texts
 from cellarflow.llm.template_matching import benchmark_matches
-from cellarflow.llm.token_attribution import section_tokens
+from cellarflow.llm.token_attribution import passage_sections, section_tokens
 from cellarflow.llm.word_tokens import tokenizer_definition
 
 
@@ -57,10 +57,10 @@ def document_language_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored.select("document.doc_id", "document.held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score")
 
 
-def document_line_tokens(spark: SparkSession, data_dir: str, tokenizer: str | None = None) -> DataFrame:
-    """How many tokens each line of each document has when the document is encoded whole."""
+def document_passage_tokens(spark: SparkSession, data_dir: str, tokenizer: str | None = None) -> DataFrame:
+    """How many tokens each passage of each document has when the document is encoded whole: lines, and the parts of 1,000 characters of longer ones."""
     documents = spark.read.parquet(f"{data_dir}/documents.parquet")
-    return section_tokens(documents, tokenizer_definition(tokenizer)).withColumnRenamed("key", "doc_id")
+    return section_tokens(documents, tokenizer_definition(tokenizer), sections=passage_sections).withColumnRenamed("key", "doc_id")
 
 
 def page_main_text(spark: SparkSession, data_dir: str) -> DataFrame:

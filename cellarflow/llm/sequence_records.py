@@ -11,6 +11,7 @@ A folder holds `manifest/` (Parquet, one row for each file) and pairs of files:
 
 from __future__ import annotations
 
+import re
 import uuid
 import zlib
 from collections.abc import Iterator
@@ -52,6 +53,14 @@ def unframe(record) -> bytes:
     return bytes(data)
 
 
+def arrow_uri(spark: SparkSession, folder: str) -> str:
+    """The folder's address as Arrow spells it. A path without a scheme is in Spark's default store, not on each machine's own disk."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+    if not path.toUri().getScheme():
+        path = path.getFileSystem(spark._jsc.hadoopConfiguration()).makeQualified(path)
+    return re.sub("^s3[an]:", "s3:", path.toString())
+
+
 def write_records(documents: DataFrame, folder: str, tokenizer: str, end_id: int, key: str = "doc_id", text: str = "text") -> None:
     """Encode every whole text, append `end_id`, and write the sequences to `folder` in ascending order of `key`.
 
@@ -61,6 +70,7 @@ def write_records(documents: DataFrame, folder: str, tokenizer: str, end_id: int
     names count, so a lost executor leaves no half-written or doubled records.
     """
     id_bytes = 2 if _vocabulary(tokenizer) <= 1 << 16 else 4
+    store_uri = arrow_uri(documents.sparkSession, folder)
     order = [F.col("key").asc_nulls_first(), F.xxhash64("text")]
     rows = documents.select(F.col(key).cast("long").alias("key"), F.coalesce(F.col(text), F.lit("")).alias("text"))
 
@@ -69,7 +79,7 @@ def write_records(documents: DataFrame, folder: str, tokenizer: str, end_id: int
         for batch in batches:
             for start, length in text_groups(batch.column(1), 2 * GROUP_BYTES):
                 if store is None:
-                    at, base = fs.FileSystem.from_uri(folder) if "://" in folder or folder.startswith("file:") else (fs.LocalFileSystem(), folder)
+                    at, base = fs.FileSystem.from_uri(store_uri)
                     at.create_dir(base)
                     name = f"{TaskContext.get().partitionId():08d}-{uuid.uuid4().hex}"
                     store = at.open_output_stream(f"{base}/{name}.records"), at.open_output_stream(f"{base}/{name}.index")
@@ -111,11 +121,12 @@ def read_records(spark: SparkSession, folder: str, shuffle_seed: int | None = No
     `start` is the number of ids before the record in the whole folder, `ids` holds the sequence as
     little-endian unsigned 32-bit numbers. With a seed, each file's records are read in random order by the index.
     """
+    store_uri = arrow_uri(spark, folder)
     before = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)  # a row for each file
     files = spark.read.parquet(f"{folder}/manifest").withColumn("first", F.coalesce(F.sum("n_ids").over(before), F.lit(0)))
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        at, base = fs.FileSystem.from_uri(folder) if "://" in folder or folder.startswith("file:") else (fs.LocalFileSystem(), folder)
+        at, base = fs.FileSystem.from_uri(store_uri)
         for file in (row for batch in batches for row in batch.to_pylist()):
             with at.open_input_file(f"{base}/{file['name']}.index") as index:
                 entries = np.frombuffer(index.read(), INDEX)

@@ -43,6 +43,15 @@ def line_sections(characters: Characters) -> tuple[np.ndarray, np.ndarray, np.nd
             np.concatenate([breaks, characters.text_ends])[ends])
 
 
+def passage_sections(characters: Characters, most: int = 1000) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(text, first character, end) of every line, longer ones cut into passages of `most` characters wherever that falls, so tokens may cross a cut."""
+    texts, firsts, ends = line_sections(characters)
+    pieces = np.maximum(-(-(ends - firsts) // most), 1)
+    line = np.repeat(np.arange(len(texts)), pieces)
+    starts = firsts[line] + most * (np.arange(len(line)) - np.repeat(np.cumsum(pieces) - pieces, pieces))
+    return texts[line], starts, np.minimum(starts + most, ends[line])
+
+
 def attribute(begins: np.ndarray, ends: np.ndarray, firsts: np.ndarray, lasts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The section that each token counts for, or -1, and whether the token reaches beyond that section.
 

@@ -7,10 +7,11 @@ from collections import Counter
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from cellarflow.llm.compression_bands import compression_quality
 from cellarflow.llm.curriculum import mix_sources, training_order, word_count
-from cellarflow.llm.main_text import main_text
+from cellarflow.llm.main_text import extract_main_text, main_text
 from cellarflow.llm.near_duplicates import near_duplicate_groups
 from cellarflow.llm.preference_pairs import preference_turns
 from cellarflow.llm import repeated_passages
@@ -18,7 +19,7 @@ from cellarflow.llm.repeated_passages import remove_repeats
 from cellarflow.llm.sequence_records import frame, read_records, unframe, write_records
 from cellarflow.llm.suffix_tree_lm import score_texts
 from cellarflow.llm.template_matching import benchmark_matches
-from cellarflow.llm.token_attribution import attribute, section_tokens
+from cellarflow.llm.token_attribution import attribute, passage_sections, section_tokens
 from cellarflow.llm.word_tokens import tokenizer_definition
 
 KIND = "doc_id long, text string, source string, kept string"
@@ -230,3 +231,37 @@ def test_main_text_without_article():
     assert main_text(page).split("\n\n") == [
         "Bare text with a link first.", "A long and dense paragraph of text that has no tags at all in it.",
         "Another long and dense paragraph of text without tags.", "one", "two", "1", "2", "Bare text last."]
+
+
+def test_main_text_does_not_hang_on_names():
+    paragraphs = "<p>Some long text that is what the page is about.</p><p class='social-history'>More of the same text stands here.</p>"
+    expected = "Some long text that is what the page is about.\n\nMore of the same text stands here."
+    comments = f"<div class='comments'>{'<p>A comment that a reader left here.</p>' * 9}</div>"
+    for start, end in (("<article>", "</article>"), ("<div>", "</div>"), ("<form>", "</form>"), ("<div class='content comments-open'>", "</div>"), ("<main>", f"</main>{comments}")):
+        assert main_text(f"<body><nav><a href=1>Home</a></nav>{start}{paragraphs}{end}<div class='ad'>Buy this now.</div><footer>Imprint</footer></body>") == expected
+
+
+@pytest.mark.parametrize("pages", [[], [(1, None, "a", "b"), (1, "", None, None), (2, "<p>one two</p>" * 2000, "", ""), (2, "<p>x", "", "")]])
+def test_main_text_of_tables(spark, pages):
+    found = extract_main_text(spark.createDataFrame(pages, "page_id long, html string, text string, page string")).select("page.*", "text").collect()
+    assert sorted((r[0], r[-1]) for r in found) == sorted((p, main_text(h)) for p, h, *_ in pages)
+
+
+def test_tokens_that_cross_passages(spark):
+    # Made-up words that are split into tokens of several letters, and passages that end inside them.
+    text = "internationalisation " * 120 + "\nshort\n\n" + "é" * 2500
+    tokenizer = tokenizer_definition(None)
+    found = section_tokens(spark.createDataFrame([(1, text), (2, None)], "doc_id long, text string"), tokenizer, sections=passage_sections).collect()
+    spans = [o for o in Tokenizer.from_str(tokenizer).encode(text, add_special_tokens=False).offsets if o[0] < o[1]]
+    expected = []
+    for line_start, line in zip(np.cumsum([0] + [len(x) + 1 for x in text.split("\n")]), text.split("\n")):
+        expected += [[line_start + a, line_start + min(a + 1000, len(line)), 0, 0] for a in range(0, max(len(line), 1), 1000)]
+    for begin, end in spans:
+        overlaps = [min(end, s[1]) - max(begin, s[0]) for s in expected]
+        if max(overlaps) > 0:
+            best = overlaps.index(max(overlaps))
+            expected[best][2] += 1
+            expected[best][3] += max(overlaps) < end - begin
+    rows = sorted(found, key=lambda r: (r.key, r.section))
+    assert [[r.first_char, r.end_char, r.n_tokens, r.n_crossing] for r in rows if r.key == 1] == expected
+    assert sum(r.n_crossing for r in rows) > 0 and [tuple(r)[1:] for r in rows if r.key == 2] == [(0, 0, 0, 0, 0)]

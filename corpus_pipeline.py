@@ -18,14 +18,17 @@ from cellarflow.llm.template_matching import benchmark_matches
 
 
 def good_text(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Documents whose words, repeats and compression are those of prose."""
+    """Documents whose words, repeats and compression are those of prose.
+
+    Null and empty texts have under 20 words and go. Each row is judged by its own text alone, so repeated rows stay or go together.
+    """
     return compression_quality(docs).where("measures.kept").select("document.*")
 
 
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """One document of each group whose runs of five words are at least 80 % the same.
+    """One document of each group whose runs of five words are at least 80 % the same: the one with the least id.
 
-    Documents without an id are not compared. Of rows with the same id, all stay if one does.
+    Documents without an id are not compared and stay, and so do null and empty texts. Of rows with the same id, all stay if one does.
     """
     known = docs.where("doc_id is not null")
     groups = near_duplicate_groups(known, shared_state_dir(spark, "near-duplicates"))
@@ -34,18 +37,27 @@ def without_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str)
 
 
 def without_benchmarks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Documents that hold no benchmark question, neither as it is nor with other numbers, names or units."""
-    found = benchmark_matches(docs, spark.read.parquet(f"{data_dir}/benchmark.parquet")).select(F.col("doc_id").alias("found"), "text_hash").distinct()
-    return docs.join(found, F.col("doc_id").eqNullSafe(F.col("found")) & (F.xxhash64("text") == F.col("text_hash")), "left_anti")
+    """Documents that hold no benchmark question, neither as it is nor with other numbers, names or units.
+
+    Null and empty texts hold none and stay. Rows with the same id are judged each by its own text.
+    """
+    matches = benchmark_matches(docs.select("doc_id", "text"), spark.read.parquet(f"{data_dir}/benchmark.parquet"))
+    found = matches.select(F.col("doc_id").alias("found_id"), F.col("text_hash").alias("found_hash")).distinct()
+    rows = docs.select(F.struct("*").alias("document"))
+    same = F.col("document.doc_id").eqNullSafe(F.col("found_id")) & (F.xxhash64("document.text") == F.col("found_hash"))
+    return rows.join(found, same, "left_anti").select("document.*")
 
 
 def mixed_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Documents as often as the mix of sources takes them, in training order."""
+    """Documents as often as the mix of sources takes them, in training order.
+
+    Documents without words, null texts included, are never taken. A null source is one of its own, and repeated rows count each.
+    """
     return training_order(mix_sources(docs, word_count(F.col("text"))))
 
 
 def binary_records(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """The token records of the documents, as read back from their files."""
+    """The token records of the documents, as read back from their files: one for each row, null texts as empty ones, in order of id, nulls first."""
     return token_records(spark, docs)
 
 

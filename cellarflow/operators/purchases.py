@@ -10,8 +10,8 @@ from pyspark.ml.recommendation import ALS
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cellarflow.config import ensure_checkpoint_dir
 from cellarflow.functions import text
+from cellarflow.operators.ranking import numbered
 
 
 def brand_purchases(bronze: DataFrame, buyer: str) -> DataFrame:
@@ -51,16 +51,6 @@ def cohort_retention(bronze: DataFrame) -> DataFrame:
                          size.alias("cohort_size"), "n_active", (F.col("n_active") / size).alias("retention"))
 
 
-def numbered(values: DataFrame, name: str) -> DataFrame:
-    """The different values of a column with numbers from 0 on, as `name` and `<name>_number`; counted off in each task, then shifted."""
-    ensure_checkpoint_dir(values.sparkSession)
-    rows = values.select(name).distinct().withColumn("row", F.monotonically_increasing_id()).checkpoint()
-    part = F.shiftright("row", 33)
-    sizes = rows.groupBy(part.alias("part")).agg(F.count("*").alias("n"))
-    before = sizes.withColumn("before", F.sum("n").over(Window.orderBy("part")) - F.col("n")).select("part", "before")  # one row for each task
-    return rows.join(F.broadcast(before), part == F.col("part")).select(name, (F.col("before") + F.col("row").bitwiseAND(F.lit((1 << 33) - 1))).cast("int").alias(f"{name}_number"))
-
-
 def recommended_brands(purchases: DataFrame, n: int = 5, rank: int = 8, rounds: int = 10, doubt: float = 2.0, trust: float = 5.0, seed: int = 7) -> DataFrame:
     """(buyer, rank, brand, score): the `n` best brands that each buyer doesn't buy yet.
 

@@ -9,6 +9,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from cellarflow.operators import graph, stats
+from cellarflow.operators.models import distributor_segments
+from cellarflow.operators.similarity import top_k_cosine_peers
 from cellarflow.plans import advanced
 from cellarflow.plans import sql_reference as ref
 from tests.helpers import duck
@@ -138,3 +140,30 @@ def test_exact_median_with_and_without_exchange_reuse(spark, reuse):
         assert {r.g: r["median"] for r in stats.exact_group_median(values, ["g"], "v").collect()} == want
     finally:
         spark.conf.unset("spark.sql.exchange.reuse")
+
+
+def test_similarity_in_small_blocks(spark):
+    # Made-up vectors over several blocks, with returns, entities that share nothing and one without sales.
+    rows = [(f"e{i}", f"d{(i * j) % 17}-{i % 3}", float(i % 5 - j)) for i in range(40) for j in range(4)] + [("alone", "x", 1.0), ("also alone", "y", -2.0), ("none", "x", 0.0)]
+    vectors = {}
+    for e, d, v in rows:
+        vectors.setdefault(e, {}).setdefault(d, 0.0)
+        vectors[e][d] += v
+    norm = {e: math.sqrt(sum(x * x for x in v.values())) for e, v in vectors.items()}
+    live = [e for e in vectors if norm[e] > 0]
+    dot = lambda a, b: sum(x * vectors[b].get(d, 0.0) for d, x in vectors[a].items())
+    want = {a: sorted((-round(dot(a, b) / norm[a] / norm[b], 9) + 0.0, b) for b in live if b != a)[:5] for a in live}
+    summed = spark.createDataFrame([(e, d, v) for e, of in vectors.items() for d, v in of.items()], "e string, d string, v double")
+    got = {}
+    for r in top_k_cosine_peers(summed, "e", "d", "v", block=8).orderBy("e", "rank").collect():
+        got.setdefault(r.e, []).append((-round(r.similarity, 9) + 0.0, r.peer))
+    assert {a: [s for s, _ in x] for a, x in got.items()} == {a: [s for s, _ in x] for a, x in want.items()}
+    assert got["alone"] == want["alone"] and got["also alone"] == want["also alone"]
+
+
+def test_segments_of_twenty_thousand_brands(spark):
+    # Made-up lines: two kinds of distributors, with 10,000 brands each.
+    lines = spark.range(40_000).selectExpr("concat('D', id % 8) as BTLR_ORG_LVL_C_DESC", "concat('B', id % 2 * 10000 + id div 4) as BRAND_NM", "'K' as TRADE_CHNL_DESC", "cast(1 + id % 2 * 0 as decimal(18,4)) as USD_VOLUME")
+    channels = spark.createDataFrame([("K", "G")], "TRADE_CHNL_DESC string, TRADE_GROUP_DESC string")
+    found = distributor_segments(lines, channels, k=2).collect()
+    assert len(found) == 8 and sum(r.n_lines for r in found) == 40_000

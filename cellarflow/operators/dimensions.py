@@ -180,7 +180,7 @@ def fact_monthly_summary(bronze: DataFrame, dim_brand_df: DataFrame, dim_channel
     lines. `date` is the first day of the month and `n_rows` the fact rows summed.
     With `one_row_per_cell=False` a cell may be split over several rows (one per raw
     name of its code or per unmatched channel label), which saves an aggregation when
-    the result is summed again anyway.
+    the result is summed again anyway; such rows also have the distributor's label.
     """
     region = cleaning.region_column(bronze.columns)
     region_key = (keys.surrogate_key(F.col("_region"), null_text="None") if region
@@ -190,13 +190,13 @@ def fact_monthly_summary(bronze: DataFrame, dim_brand_df: DataFrame, dim_channel
                            (F.col(region) if region else F.lit(None).cast("string")).alias("_region"),
                            month_start.alias("date"))
             .agg(F.sum("USD_VOLUME").alias("USD_VOLUME"), F.count(F.lit(1)).alias("n_rows")))
-    sums = sums.select("date", "CE_BRAND_FLVR", "TRADE_CHNL_DESC",
+    sums = sums.select("date", "CE_BRAND_FLVR", "TRADE_CHNL_DESC", "BTLR_ORG_LVL_C_DESC",
                        keys.surrogate_key(F.col("BTLR_ORG_LVL_C_DESC")).alias("distributor_id"),
                        region_key.alias("region_id"), "USD_VOLUME", "n_rows")
     with_brand = sums.join(dim_brand_df.select("CE_BRAND_FLVR", "brand_id"), "CE_BRAND_FLVR")
     channels = joins.broadcast_if_bounded(dim_channel_df.select("TRADE_CHNL_DESC", "channel_id"))
     cells = (with_brand.join(channels, "TRADE_CHNL_DESC", "left")
-             .select("date", "brand_id", "distributor_id", "channel_id", "region_id", "USD_VOLUME", "n_rows"))
+             .select("date", "brand_id", "distributor_id", "channel_id", "region_id", "USD_VOLUME", "n_rows", "BTLR_ORG_LVL_C_DESC"))
     if not one_row_per_cell:
         return cells
     return (cells.groupBy("date", "brand_id", "distributor_id", "channel_id", "region_id")

@@ -25,12 +25,17 @@ def as_double(c: Column | str) -> Column:
     return (F.col(c) if isinstance(c, str) else c).cast("double")
 
 
-def top_channels_per_distributor(fact: DataFrame, dim_distributor: DataFrame, dim_channel: DataFrame,
+def summed_by_distributor(fact: DataFrame, dim_distributor: DataFrame | None, key: str) -> DataFrame:
+    """Totals per distributor label and `key`. Without the dimension, the fact's rows must have the label themselves."""
+    if dim_distributor is None:
+        return fact.groupBy("BTLR_ORG_LVL_C_DESC", key).agg(total())
+    return fact.groupBy("distributor_id", key).agg(total()).join(dim_distributor, "distributor_id")
+
+
+def top_channels_per_distributor(fact: DataFrame, dim_distributor: DataFrame | None, dim_channel: DataFrame,
                                  n: int = 3) -> DataFrame:
     """Each distributor's n best-selling channel labels; unmatched channels drop out."""
-    per_key = (fact.where(F.col("channel_id").isNotNull())
-               .groupBy("distributor_id", "channel_id").agg(total()))
-    labelled = (per_key.join(dim_distributor, "distributor_id")
+    labelled = (summed_by_distributor(fact.where(F.col("channel_id").isNotNull()), dim_distributor, "channel_id")
                 .join(dim_channel, "channel_id")
                 .groupBy(F.col("BTLR_ORG_LVL_C_DESC").alias("region"),
                          F.col("TRADE_CHNL_DESC").alias("trade_group"))
@@ -56,16 +61,15 @@ def sales_by_brand_month(fact: DataFrame, dim_brand: DataFrame) -> DataFrame:
             .orderBy("brand_name", "year", "month"))
 
 
-def distributor_brand_totals(fact: DataFrame, dim_brand: DataFrame, dim_distributor: DataFrame) -> DataFrame:
+def distributor_brand_totals(fact: DataFrame, dim_brand: DataFrame, dim_distributor: DataFrame | None) -> DataFrame:
     """Exact totals per (region = distributor label, brand_name) over fact x dim_brand."""
-    per_key = fact.groupBy("distributor_id", "brand_id").agg(total())
-    return (per_key.join(dim_brand.select("brand_id", F.col("brand").alias("brand_name")), "brand_id")
-            .join(dim_distributor, "distributor_id")
+    return (summed_by_distributor(fact, dim_distributor, "brand_id")
+            .join(dim_brand.select("brand_id", F.col("brand").alias("brand_name")), "brand_id")
             .groupBy(F.col("BTLR_ORG_LVL_C_DESC").alias("region"), "brand_name")
             .agg(F.sum("t").alias("t")))
 
 
-def lowest_brand_per_distributor(fact: DataFrame, dim_brand: DataFrame, dim_distributor: DataFrame) -> DataFrame:
+def lowest_brand_per_distributor(fact: DataFrame, dim_brand: DataFrame, dim_distributor: DataFrame | None) -> DataFrame:
     """The brand with the smallest total of each distributor (ties: brand ascending)."""
     totals = distributor_brand_totals(fact, dim_brand, dim_distributor)
     ranked = ranking.top_n_per_group(totals, ["region"], [F.asc("t"), F.asc("brand_name")], 1)
@@ -79,7 +83,7 @@ def share_of(total_col: str, group_cols: list[str]) -> Column:
     return F.try_divide(F.col(total_col).cast("double"), group_sum.cast("double"))
 
 
-def market_share_by_distributor(fact: DataFrame, dim_brand: DataFrame, dim_distributor: DataFrame) -> DataFrame:
+def market_share_by_distributor(fact: DataFrame, dim_brand: DataFrame, dim_distributor: DataFrame | None) -> DataFrame:
     totals = distributor_brand_totals(fact, dim_brand, dim_distributor)
     return totals.select("region", "brand_name", as_double("t").alias("total_sales_usd"),
                          share_of("t", ["region"]).alias("share"))
@@ -108,13 +112,9 @@ def channel_mix_over_time(fact: DataFrame, dim_channel: DataFrame) -> DataFrame:
                          share_of("t", ["year", "month"]).alias("share"))
 
 
-def portfolio_diversity(bronze: DataFrame, dim_brand: DataFrame, dim_distributor: DataFrame) -> DataFrame:
+def portfolio_diversity(bronze: DataFrame, dim_brand: DataFrame) -> DataFrame:
     """Distinct brand codes and distinct dim_brand brands sold per distributor."""
     pairs = bronze.select(F.col("BTLR_ORG_LVL_C_DESC").alias("distributor"), "CE_BRAND_FLVR").distinct()
-    products = pairs.groupBy("distributor").agg(F.count(F.lit(1)).alias("n_products"))
-    brands = (pairs.join(dim_brand.select("CE_BRAND_FLVR", "brand").distinct(), "CE_BRAND_FLVR")
-              .groupBy("distributor").agg(F.count_distinct("brand").alias("n_brands")))
-    return (dim_distributor.select(F.col("BTLR_ORG_LVL_C_DESC").alias("distributor"))
-            .join(brands, "distributor", "left").join(products, "distributor", "left")
-            .select("distributor", F.coalesce("n_brands", F.lit(0)).cast("bigint").alias("n_brands"),
-                    F.coalesce("n_products", F.lit(0)).cast("bigint").alias("n_products")))
+    brands = dim_brand.groupBy("CE_BRAND_FLVR").agg(F.collect_set("brand").alias("brands"))
+    sold = pairs.join(brands, "CE_BRAND_FLVR", "left").select("distributor", "CE_BRAND_FLVR", F.explode_outer("brands").alias("brand"))
+    return sold.groupBy("distributor").agg(F.count_distinct("brand").alias("n_brands"), F.count_distinct("CE_BRAND_FLVR").alias("n_products"))

@@ -140,7 +140,9 @@ def cleaning_audit_sales(lines: DataFrame, bronze: DataFrame) -> DataFrame:
                        ("TRADE_CHNL_DESC", "channel")]],
         F.count_if(kept & parse.amount_is_bad(F.col("VOLUME"))).alias("bad_amounts"),
         F.count_if(kept & parse.date_value(F.col("DATE")).isNull()).alias("bad_dates"))
-    distinct_rows = bronze.drop("LOADED_AT").distinct().agg(F.count(F.lit(1))).scalar()
+    # Rows are told apart by a digest of their values, so that not whole rows are shuffled.
+    row = F.to_json(F.struct(*[F.col(c) for c in bronze.columns if c != "LOADED_AT"]), {"ignoreNullFields": "false"})
+    distinct_rows = bronze.select(F.unhex(F.sha2(row, 256)).alias("row")).distinct().agg(F.count(F.lit(1))).scalar()
     out = counts.withColumn("distinct_rows", distinct_rows)
     rows_out = F.col("rows_in") - F.col("empty_rows")
     return out.select(

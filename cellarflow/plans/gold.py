@@ -15,7 +15,7 @@ from cellarflow.plans.layers import Layers
 def sales_top3_tradegroups_by_region(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each distributor's three best-selling trade channels."""
     m = Layers(spark, data_dir)
-    return kpis.top_channels_per_distributor(m.fact_summary, m.dim_distributor, m.dim_channel)
+    return kpis.top_channels_per_distributor(m.fact_summary, None, m.dim_channel)
 
 
 def sales_by_brand_month(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -27,13 +27,13 @@ def sales_by_brand_month(spark: SparkSession, data_dir: str) -> DataFrame:
 def lowest_brand_by_region(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each distributor's weakest brand."""
     m = Layers(spark, data_dir)
-    return kpis.lowest_brand_per_distributor(m.fact_summary, m.dim_brand, m.dim_distributor)
+    return kpis.lowest_brand_per_distributor(m.fact_summary, m.dim_brand, None)
 
 
 def sales_market_share_by_region(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each brand's share of its distributor's sales."""
     m = Layers(spark, data_dir)
-    return kpis.market_share_by_distributor(m.fact_summary, m.dim_brand, m.dim_distributor)
+    return kpis.market_share_by_distributor(m.fact_summary, m.dim_brand, None)
 
 
 def sales_growth_monthly_by_brand(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -50,4 +50,4 @@ def sales_channel_mix_over_time(spark: SparkSession, data_dir: str) -> DataFrame
 def distributor_portfolio_diversity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct brands and brand codes sold per distributor."""
     m = Layers(spark, data_dir)
-    return kpis.portfolio_diversity(m.sales_bronze, m.dim_brand, m.dim_distributor)
+    return kpis.portfolio_diversity(m.sales_bronze, m.dim_brand)

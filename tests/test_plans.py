@@ -51,6 +51,14 @@ def test_gold_reads_only_needed_raw_columns(spark, sf0001):
     assert "ReadSchema: struct<TRADE_CHNL_DESC:string,input_file:string>" in plan
 
 
+@pytest.mark.parametrize("job", [gold.sales_top3_tradegroups_by_region, gold.lowest_brand_by_region, gold.sales_market_share_by_region, gold.distributor_portfolio_diversity])
+def test_kpis_scan_the_sales_at_most_twice(spark, sf0001, job):
+    result = job(spark, sf0001)
+    result.collect()
+    scans = [line for line in _plan(result).split("== Initial Plan ==")[0].splitlines() if "FileScan" in line and "sales_raw" in line]
+    assert 1 <= len(scans) <= 2
+
+
 def test_broadcast_only_within_the_checked_bound(spark):
     from cellarflow.operators import joins
 

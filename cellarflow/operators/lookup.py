@@ -110,3 +110,19 @@ def merge_version(history: DataFrame, version: DataFrame, effective: datetime) -
                       eff.alias("valid_from"), F.lit(None).cast("timestamp").alias("valid_to"),
                       F.lit(True).alias("is_current")))
     return closed.unionByName(kept).unionByName(ended).unionByName(opened)
+
+
+def sales_by_group_then_and_now(bronze: DataFrame, history: DataFrame, time_zone: str) -> DataFrame:
+    """Sales per year by the group that each channel had on the sale date, and by its present one.
+
+    Lines without a real date don't count. They are summed per channel and date first. A channel's history is a short list beside its sums, so no join
+    on dates is needed. Sale dates are in UTC; `time_zone` is the session's.
+    """
+    utc = lambda c: F.to_utc_timestamp(F.col(c), time_zone).cast("timestamp_ntz")
+    rows = F.collect_list(F.struct(utc("valid_from").alias("since"), utc("valid_to").alias("until"), "trade_group"))
+    groups = history.groupBy("channel").agg(rows.alias("past"), F.max(F.when(F.col("is_current"), F.col("trade_group"))).alias("group_now"))
+    sums = bronze.where(~F.col("DATE_DEFAULTED")).groupBy(F.col("TRADE_CHNL_DESC").alias("channel"), "DATE").agg(F.sum("USD_VOLUME").alias("total"), F.count("*").alias("n"))
+    valid = F.filter("past", lambda g: (g.since <= F.col("DATE")) & (g.until.isNull() | (g.until > F.col("DATE"))))
+    joined = sums.join(groups, "channel", "left").withColumn("group_then", F.array_max(valid)["trade_group"])
+    return joined.groupBy(F.year("DATE").cast("bigint").alias("year"), "group_then", "group_now").agg(
+        F.sum("total").cast("double").alias("total_sales_usd"), F.sum("n").alias("n_lines"))

@@ -202,6 +202,12 @@ def channel_scd2_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.table(history_table)
 
 
+def channel_regrouping_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sales by the channel group valid on the sale date against the present group, to reconcile reports from before and after a regrouping."""
+    history = channel_scd2_history(spark, data_dir)
+    return lookup.sales_by_group_then_and_now(Layers(spark, data_dir).sales_flagged, history, spark.conf.get("spark.sql.session.timeZone"))
+
+
 def null_profile_channel(spark: SparkSession, data_dir: str) -> DataFrame:
     """The share of nulls in every column of the current channel lookup, as delivered and as cleaned."""
     m = Layers(spark, data_dir)

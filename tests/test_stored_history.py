@@ -1,14 +1,17 @@
 """Declared keys, stored channel history and the stream of delivered files, on rows made up for the tests."""
 
 import os
-from collections import Counter
+from collections import Counter, defaultdict
 from datetime import datetime
+from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
 from cellarflow import config
 from cellarflow.operators.key_tests import check_keys
 from cellarflow.plans import raw_area, reports
+from cellarflow.plans.layers import Layers
 from cellarflow.streaming import ingest
 from tests.test_raw_area import FILES, WHOLE, delivered
 
@@ -58,3 +61,19 @@ def test_delivered_files_arrive_in_any_order(spark, scratch_dir, files_per_batch
     expected = raw_area.with_columns(whole, raw_area.SALES_COLUMNS)
     assert Counter(map(tuple, ingest.read_sink(spark, sink).collect())) == Counter(map(tuple, expected.collect()))
     assert os.path.isdir(progress)
+
+
+@pytest.mark.parametrize("folder", ["sf001", "odd"])
+def test_sales_by_group_then_and_now(spark, request, folder):
+    folder = request.getfixturevalue(folder)
+    history = defaultdict(list)
+    for r in reports.channel_scd2_history(spark, folder).withColumns({c: F.date_format(c, "yyyy-MM-dd HH:mm:ss") for c in ("valid_from", "valid_to")}).collect():
+        history[r.channel].append(r)
+    sums = defaultdict(lambda: [Decimal(0), 0])
+    for r in Layers(spark, folder).sales_flagged.where("not DATE_DEFAULTED").collect():
+        then = [h for h in history[r.TRADE_CHNL_DESC] if h.valid_from <= str(r.DATE) and (h.valid_to is None or h.valid_to > str(r.DATE))]
+        now = [h.trade_group for h in history[r.TRADE_CHNL_DESC] if h.is_current]
+        cell = sums[(r.DATE.year, max(then, key=lambda h: h.valid_from).trade_group if then else None, now[0] if now else None)]
+        cell[0], cell[1] = cell[0] + r.USD_VOLUME, cell[1] + 1
+    found = {(r.year, r.group_then, r.group_now): (r.total_sales_usd, r.n_lines) for r in reports.channel_regrouping_bridge(spark, folder).collect()}
+    assert found == {k: (pytest.approx(float(total)), n) for k, (total, n) in sums.items()}

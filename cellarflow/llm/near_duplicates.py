@@ -20,6 +20,8 @@ BANDS, ROWS = 42, 6
 REGISTERS = BANDS * ROWS
 #: A finer set of registers, of which one bit each is kept to compare candidates where they meet.
 SKETCH_BITS = 768
+#: Sets of fewer shingles have too few values for estimates from registers.
+LEAST_SHINGLES = 64
 MANTISSA_BITS = 10
 #: The chance that registers of different values are equal: equal leading zeros, then equal mantissas.
 COLLISION = 2.0**-MANTISSA_BITS / 3
@@ -118,9 +120,10 @@ def near_duplicate_groups(documents: DataFrame, folder: str, key: str = "doc_id"
     """(key, n_shingles, component_id, kept) for every row: texts are linked if their shingle sets' Jaccard similarity reaches `least_percent`.
 
     Words are in lower case (A to Z). Equal sets are one node from the start, so copies cost nothing more. Nodes that share a band of
-    registers are candidates. First each band's nodes are compared with the one that shares most bands with others. That is the text
-    that the others were made from, if there is one, so large groups are joined without listing their pairs. Then all
-    candidates that are still in different groups are compared. The last bits of registers, then whole registers rule out pairs
+    registers are candidates. First each is compared with two centres only: the node of its band that shares most bands with others, and
+    the centre of the whole neighbourhood. That is the text that the others were made from, if there is one, so large groups are
+    joined without listing their pairs. What is still apart is compared by its differences from the centre (see `_by_differences`) or, if it
+    isn't like the centre, within its band. The last bits of registers, then whole registers rule out pairs
     that are clearly less similar; the rest are confirmed on whole sets.
     A component's id is its least key, and the row with that key is kept. Null and empty texts have no shingles and
     stay alone. Rows without a key take part, and have a null component if no row of it has a key. `folder` takes intermediate tables.
@@ -149,22 +152,31 @@ def near_duplicate_groups(documents: DataFrame, folder: str, key: str = "doc_id"
     bits = table(signed.join(company, "node").select("node", "bits", "company", "n_shingles").distinct(), "bits")
     sets = table(_whole_sets(rows, nodes.join(bits, "node", "left_semi"), shingle_words), "sets")
 
-    groups = bits.select("node", F.col("node").alias("group"))
-    for stars in (True, False):
-        placed = buckets.join(bits, "node").join(groups, "node").select("band", F.struct("node", "group", "bits", "company", "n_shingles").alias("a"))
-        if stars:
-            other = placed.groupBy("band").agg(F.max_by("a", F.struct("a.company", "a.node")).alias("b"))
-            pairs = placed.join(other, "band").where(F.col("a.group") != F.col("b.group"))
-        else:
-            other = placed.select("band", F.col("a").alias("b"))
-            pairs = placed.join(other, "band").where(F.col("a.group") < F.col("b.group"))
-        pairs = pairs.where(_bits_agree(least_percent)).select(F.least("a.node", "b.node").alias("a"), F.greatest("a.node", "b.node").alias("b")).distinct()
-        links = _confirmed(_similar(pairs, sets, least_percent), sets, least_percent)
-        named = lambda node, name: groups.select(F.col("node").alias(node), F.col("group").alias(name))
-        merged = table(links.join(named("a", "x"), "a").join(named("b", "y"), "b").select(F.col("x").alias("a"), F.col("y").alias("b")).distinct(), f"merged-{stars}")
-        if not merged.isEmpty():
-            new = linked_components(merged).select(F.col("node").alias("group"), "component")
-            groups = table(groups.join(new, "group", "left").select("node", F.coalesce("component", "group").alias("group")), f"groups-{stars}")
+    placed = table(_centres(buckets, bits), "placed")
+    around = placed.select("node", F.explode(F.array("own", "hub")).alias("centre")).where("node != centre").distinct()
+    side = lambda name: bits.select(F.col("node").alias(name), F.struct("bits", "n_shingles").alias("a" if name == "node" else "b"))
+    compared = table(around.join(side("node"), "node").join(side("centre"), "centre").select(
+        "node", "centre", F.col("a.n_shingles").alias("n"), _different_bits().alias("differ"), _bits_agree(least_percent).alias("alike")), "compared")
+
+    def joined(groups: DataFrame, links: DataFrame, name: str) -> DataFrame:
+        """Groups after those that links(a, b) tie together are made one."""
+        named = lambda node, group: groups.select(F.col("node").alias(node), F.col("group").alias(group))
+        merged = table(links.join(named("a", "x"), "a").join(named("b", "y"), "b").select(F.col("x").alias("a"), F.col("y").alias("b")).distinct(), f"merged-{name}")
+        if merged.isEmpty():
+            return groups
+        new = linked_components(merged).select(F.col("node").alias("group"), "component")
+        return table(groups.join(new, "group", "left").select("node", F.coalesce("component", "group").alias("group")), f"groups-{name}")
+
+    confirmed = lambda pairs: _confirmed(_similar(pairs, sets, least_percent), sets, least_percent)
+    stars = compared.where("alike").select(F.least("node", "centre").alias("a"), F.greatest("node", "centre").alias("b")).distinct()
+    groups = joined(bits.select("node", F.col("node").alias("group")), confirmed(stars), "centres")
+    margin = (1 - least_percent / 100) / 2 + 0.1
+    bits_apart = lambda similarity: SKETCH_BITS * (1 - similarity) / 2
+    near = compared.where((F.col("differ") <= bits_apart(0.5 - margin)) | (F.col("n") * least_percent < 100 * LEAST_SHINGLES))
+    far = placed.join(compared.where((F.col("differ") > bits_apart(0.5 + margin)) & (F.col("n") >= LEAST_SHINGLES)).withColumnRenamed("centre", "hub"), ["node", "hub"])
+    hubs = placed.select(F.col("hub").alias("centre")).distinct()
+    rest = _by_differences(near.join(hubs, "centre", "left_semi"), groups, sets, least_percent).union(_within_bands(far.select("band", "node"), groups, bits, least_percent))
+    groups = joined(groups, confirmed(table(rest.distinct(), "rest")), "rest")
     least = groups.join(nodes, "node").groupBy("group").agg(F.min("id").alias("least"))
     grouped = nodes.join(groups, "node", "left").join(least, "group", "left").select("node", F.coalesce("least", "id").alias("least"))
     component = F.when(F.col("node").isNull(), F.col("id")).otherwise(F.col("least"))
@@ -177,15 +189,68 @@ def last_bits(found: np.ndarray) -> np.ndarray:
     return np.packbits((found & 1).astype(np.uint8), axis=1).view(np.int64)
 
 
+def _different_bits() -> Column:
+    """How many of the last bits of a's and b's registers differ."""
+    return sum((F.bit_count(F.col("a.bits")[i].bitwiseXOR(F.col("b.bits")[i])) for i in range(SKETCH_BITS // 64)), F.lit(0))
+
+
 def _bits_agree(least_percent: int) -> Column:
     """Whether the last bits of two nodes' registers differ no more than similar sets' do, 4.5 standard errors allowed.
 
-    Bits of different registers are equal by chance half of the time. Sets of under 64 shingles have too few values to tell.
+    Bits of different registers are equal by chance half of the time. Small sets have too few values to tell.
     """
     differ = (1 - least_percent / 100) / 2
     most = SKETCH_BITS * (differ + 4.5 * (differ * (1 - differ) / SKETCH_BITS) ** 0.5)
-    words = range(SKETCH_BITS // 64)
-    return (F.least("a.n_shingles", "b.n_shingles") < 64) | (sum((F.bit_count(F.col("a.bits")[i].bitwiseXOR(F.col("b.bits")[i])) for i in words), F.lit(0)) <= most)
+    return (F.least("a.n_shingles", "b.n_shingles") < LEAST_SHINGLES) | (_different_bits() <= most)
+
+
+def _centres(buckets: DataFrame, bits: DataFrame) -> DataFrame:
+    """(band, node, own, hub): `own` is the band's node with most company, `hub` the one with most company in any band that shares a node with this one."""
+    ranked = buckets.join(bits.select("node", F.struct("company", "node").alias("rank")), "node")
+    own = ranked.groupBy("band").agg(F.max("rank").alias("own"))
+    reach = buckets.join(own, "band").groupBy("node").agg(F.max("own").alias("reach"))
+    hubs = buckets.join(reach, "node").groupBy("band").agg(F.max("reach").alias("hub"))
+    return buckets.join(own.join(hubs, "band"), "band").select("band", "node", F.col("own.node").alias("own"), F.col("hub.node").alias("hub"))
+
+
+def _within_bands(placed: DataFrame, groups: DataFrame, bits: DataFrame, least_percent: int) -> DataFrame:
+    """Pairs (a, b) of nodes that share a band, are in different groups and may be similar."""
+    rows = placed.join(bits, "node").join(groups, "node").select("band", F.struct("node", "group", "bits", "n_shingles").alias("a"))
+    pairs = rows.join(rows.select("band", F.col("a").alias("b")), "band").where((F.col("a.group") < F.col("b.group")) & _bits_agree(least_percent))
+    return pairs.select(F.least("a.node", "b.node").alias("a"), F.greatest("a.node", "b.node").alias("b"))
+
+
+def _by_differences(near: DataFrame, groups: DataFrame, sets: DataFrame, least_percent: int) -> DataFrame:
+    """Pairs (a, b) of nodes around the same centre that are in different groups and may be similar. `near` holds (node, centre).
+
+    Call the shingles that only one of a node and its centre has the node's differences. Two sets x and y of n shingles and d differences are similar
+    if they share at least (excess(x) + excess(y)) / (2 * (100 + p)) differences, where excess = (100 + p) * d - (100 - p) * n and p is
+    the wanted percentage. Of two nodes in different groups, at least one isn't similar to the centre, and then the other shares over half
+    of its differences with it. So in any fixed order, one of the first half must be shared. Shingles that the centre lacks come first, for few nodes
+    share them. The first shared one also tells how many more there can be, which rules out nearly all other pairs.
+    """
+    plus, minus = 100 + least_percent, 100 - least_percent
+    named = lambda node, group: groups.select(F.col("node").alias(node), F.col("group").alias(group))
+    placed = near.select("node", "centre").join(named("node", "group"), "node").join(named("centre", "inner"), "centre")
+    open_centres = placed.where("group != inner").select("centre").distinct()
+    whole = lambda name, shingles: sets.select(F.col("node").alias(name), F.col("shingles").alias(shingles))
+    measured = placed.join(open_centres, "centre", "left_semi").join(whole("node", "own"), "node").join(whole("centre", "common"), "centre").select(
+        "centre", "node", "group", F.expr("group != inner").alias("outside"), F.size("own").alias("n"), (minus * F.size("common")).alias("slack"),
+        F.concat(F.array_sort(F.array_except("own", "common")), F.array_sort(F.array_except("common", "own"))).alias("differences"),
+    ).withColumn("d", F.size("differences")).withColumn("excess", plus * F.col("d") - minus * F.col("n"))
+
+    def first(rows: DataFrame, least_shared: Column, name: str) -> DataFrame:
+        """The differences of which one must be shared, if at least `least_shared` are."""
+        count = F.col("d") - F.greatest(F.lit(1), F.ceil(least_shared / (2 * plus))).cast("int") + 1
+        listed = rows.where(count > 0).select("centre", "node", "group", "excess", "d", F.posexplode(F.slice("differences", F.lit(1), count)).alias("place", "shingle"))
+        return listed.select("centre", "shingle", F.struct("node", "group", "excess", (F.col("d") - F.col("place")).alias("left")).alias(name))
+
+    apart = first(measured.where("outside and excess > slack"), F.col("excess") - F.col("slack"), "x")
+    others = first(measured, F.col("excess") + F.col("slack") + 1, "y")
+    pairs = apart.join(others, ["centre", "shingle"]).where(
+        (F.col("x.group") != F.col("y.group")) & (2 * plus * F.least("x.left", "y.left") >= F.col("x.excess") + F.col("y.excess"))).select("x.node", F.col("y.node").alias("other"))
+    missed = measured.where("outside and excess <= slack").select("node", F.col("centre").alias("other"))
+    return pairs.union(missed).select(F.least("node", "other").alias("a"), F.greatest("node", "other").alias("b"))
 
 
 def _similar(pairs: DataFrame, sets: DataFrame, least_percent: int) -> DataFrame:
@@ -197,7 +262,7 @@ def _similar(pairs: DataFrame, sets: DataFrame, least_percent: int) -> DataFrame
         for batch in batches:
             a, b = (np.frombuffer(b"".join(c.to_pylist()), np.uint16).reshape(-1, REGISTERS) for c in batch.columns[2:4])
             estimate = ((a == b).mean(axis=1) - COLLISION) / (1 - COLLISION)
-            small = np.asarray(batch.column(4)) < 64
+            small = np.asarray(batch.column(4)) < LEAST_SHINGLES
             yield pa.RecordBatch.from_arrays(batch.columns[:2], names=["a", "b"]).filter(pa.array(small | (estimate >= least)))
 
     side = lambda name: sets.select(F.col("node").alias(name), F.col("registers").alias(f"of_{name}"), F.size("shingles").alias(f"n_{name}"))

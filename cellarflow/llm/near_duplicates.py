@@ -175,7 +175,7 @@ def near_duplicate_groups(documents: DataFrame, folder: str, key: str = "doc_id"
     near = compared.where((F.col("differ") <= bits_apart(0.5 - margin)) | (F.col("n") * least_percent < 100 * LEAST_SHINGLES))
     far = placed.join(compared.where((F.col("differ") > bits_apart(0.5 + margin)) & (F.col("n") >= LEAST_SHINGLES)).withColumnRenamed("centre", "hub"), ["node", "hub"])
     hubs = placed.select(F.col("hub").alias("centre")).distinct()
-    rest = _by_differences(near.join(hubs, "centre", "left_semi"), groups, sets, least_percent).union(_within_bands(far.select("band", "node"), groups, bits, least_percent))
+    rest = _by_differences(near.join(hubs, "centre", "left_semi"), groups, bits, sets, least_percent).union(_within_bands(far.select("band", "node"), groups, bits, least_percent))
     groups = joined(groups, confirmed(table(rest.distinct(), "rest")), "rest")
     least = groups.join(nodes, "node").groupBy("group").agg(F.min("id").alias("least"))
     grouped = nodes.join(groups, "node", "left").join(least, "group", "left").select("node", F.coalesce("least", "id").alias("least"))
@@ -220,7 +220,7 @@ def _within_bands(placed: DataFrame, groups: DataFrame, bits: DataFrame, least_p
     return pairs.select(F.least("a.node", "b.node").alias("a"), F.greatest("a.node", "b.node").alias("b"))
 
 
-def _by_differences(near: DataFrame, groups: DataFrame, sets: DataFrame, least_percent: int) -> DataFrame:
+def _by_differences(near: DataFrame, groups: DataFrame, bits: DataFrame, sets: DataFrame, least_percent: int) -> DataFrame:
     """Pairs (a, b) of nodes around the same centre that are in different groups and may be similar. `near` holds (node, centre).
 
     Call the shingles that only one of a node and its centre has the node's differences. Two sets x and y of n shingles and d differences are similar
@@ -231,24 +231,25 @@ def _by_differences(near: DataFrame, groups: DataFrame, sets: DataFrame, least_p
     """
     plus, minus = 100 + least_percent, 100 - least_percent
     named = lambda node, group: groups.select(F.col("node").alias(node), F.col("group").alias(group))
-    placed = near.select("node", "centre").join(named("node", "group"), "node").join(named("centre", "inner"), "centre")
+    placed = near.select("node", "centre").join(named("node", "group"), "node").join(named("centre", "inner"), "centre").join(bits.select("node", "bits", "n_shingles"), "node")
     open_centres = placed.where("group != inner").select("centre").distinct()
     whole = lambda name, shingles: sets.select(F.col("node").alias(name), F.col("shingles").alias(shingles))
     measured = placed.join(open_centres, "centre", "left_semi").join(whole("node", "own"), "node").join(whole("centre", "common"), "centre").select(
-        "centre", "node", "group", F.expr("group != inner").alias("outside"), F.size("own").alias("n"), (minus * F.size("common")).alias("slack"),
+        "centre", "node", "group", F.expr("group != inner").alias("outside"), "bits", "n_shingles", (minus * F.size("common")).alias("slack"),
         F.concat(F.array_sort(F.array_except("own", "common")), F.array_sort(F.array_except("common", "own"))).alias("differences"),
-    ).withColumn("d", F.size("differences")).withColumn("excess", plus * F.col("d") - minus * F.col("n"))
+    ).withColumn("d", F.size("differences")).withColumn("excess", plus * F.col("d") - minus * F.col("n_shingles"))
 
     def first(rows: DataFrame, least_shared: Column, name: str) -> DataFrame:
         """The differences of which one must be shared, if at least `least_shared` are."""
         count = F.col("d") - F.greatest(F.lit(1), F.ceil(least_shared / (2 * plus))).cast("int") + 1
-        listed = rows.where(count > 0).select("centre", "node", "group", "excess", "d", F.posexplode(F.slice("differences", F.lit(1), count)).alias("place", "shingle"))
-        return listed.select("centre", "shingle", F.struct("node", "group", "excess", (F.col("d") - F.col("place")).alias("left")).alias(name))
+        listed = rows.where(count > 0).select("centre", "node", "group", "bits", "n_shingles", "excess", "d", F.posexplode(F.slice("differences", F.lit(1), count)).alias("place", "shingle"))
+        return listed.select("centre", "shingle", F.struct("node", "group", "bits", "n_shingles", "excess", (F.col("d") - F.col("place")).alias("left")).alias(name))
 
-    apart = first(measured.where("outside and excess > slack"), F.col("excess") - F.col("slack"), "x")
-    others = first(measured, F.col("excess") + F.col("slack") + 1, "y")
+    apart = first(measured.where("outside and excess > slack"), F.col("excess") - F.col("slack"), "a")
+    others = first(measured, F.col("excess") + F.col("slack") + 1, "b")
     pairs = apart.join(others, ["centre", "shingle"]).where(
-        (F.col("x.group") != F.col("y.group")) & (2 * plus * F.least("x.left", "y.left") >= F.col("x.excess") + F.col("y.excess"))).select("x.node", F.col("y.node").alias("other"))
+        (F.col("a.group") != F.col("b.group")) & (2 * plus * F.least("a.left", "b.left") >= F.col("a.excess") + F.col("b.excess")) & _bits_agree(least_percent)
+    ).select("a.node", F.col("b.node").alias("other"))
     missed = measured.where("outside and excess <= slack").select("node", F.col("centre").alias("other"))
     return pairs.union(missed).select(F.least("node", "other").alias("a"), F.greatest("node", "other").alias("b"))
 

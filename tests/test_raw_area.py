@@ -80,6 +80,8 @@ def gold(spark):
 
 
 def test_a_run_that_stops_leaves_the_last_set(spark, monkeypatch):
+    folder = os.path.join(catalog.store_folder(spark).removeprefix("file:"), "bronze", "sales_bronze")
+    earlier = set(os.listdir(folder)) if os.path.exists(folder) else set()
     jobs.refresh_from_files(spark, delivered(spark, [*FILES, WHOLE]), "first", RUN)
     first, bronze = gold(spark), spark.table("bronze.sales_bronze").count()
     with monkeypatch.context() as patched:
@@ -90,8 +92,7 @@ def test_a_run_that_stops_leaves_the_last_set(spark, monkeypatch):
     for files_now in (FILES[1:], FILES):
         jobs.refresh_from_files(spark, delivered(spark, [*files_now, WHOLE]), "third", RUN)
     assert gold(spark) == first
-    folder = os.path.join(catalog.store_folder(spark).removeprefix("file:"), "bronze", "sales_bronze")
-    assert sorted(os.listdir(folder)) == ["a", "b"]  # earlier copies don't pile up
+    assert earlier < set(os.listdir(folder)) and len(os.listdir(folder)) == len(earlier) + 4  # each run has a folder of its own, also the one that stopped
 
 
 ANOTHER_RUN = """

@@ -65,3 +65,13 @@ def test_running_totals_do_not_depend_on_batching(spark, scratch_dir):
                                .select("distributor", "channel", "total_sales_usd", "n_lines").collect()))
     assert results[0] == results[1]
     assert results[0][("NORTH", "CINEMA", 25.0, 3)] == 1
+
+
+def test_a_long_backlog_needs_few_batches(spark, scratch_dir):
+    landing, sink = os.path.join(scratch_dir, "landing"), os.path.join(scratch_dir, "sink")
+    os.makedirs(landing)
+    for i in range(7):
+        _land(landing, f"f{i}.parquet", FILE_A, 1_000_000 + 60 * i)
+    ingest.stream_bronze(ingest.landed_sales(spark, landing, most_batches=2), sink, os.path.join(scratch_dir, "ckpt"))
+    assert ingest.read_sink(spark, sink).count() == 7 * len(FILE_A)
+    assert sorted(d for d in os.listdir(sink) if d.startswith("batch_id=")) == ["batch_id=0", "batch_id=1"]

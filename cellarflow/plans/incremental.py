@@ -27,8 +27,11 @@ BRONZE_SCHEMA = ("DATE timestamp_ntz, CE_BRAND_FLVR string, BRAND_NM string, BTL
                  "TRADE_CHNL_DESC string, REGION string, INPUT_FILE string, USD_VOLUME decimal(18,4)")
 BRONZE_COLUMNS = [c.split()[0] for c in BRONZE_SCHEMA.split(", ")]
 LEDGER_SCHEMA = "path string, content_md5 string, status string, batch bigint, attempt string, landed_at timestamp"
-#: Files per batch. Each batch reads its files' lines once; only this many listing rows reach Spark's driver at a time.
+#: Files in the first batch. Later ones have as many files as are loaded already, so that a long backlog needs few batches and what each of them
+#: reads again of earlier ones adds up to no more than a few times the input.
 BATCH_FILES = 1000
+#: No batch has more than this many times the files of the first; their listing rows reach Spark's driver.
+LARGEST_BATCH = 50
 
 
 def routed_sales_files(landing: DataFrame) -> DataFrame:
@@ -52,9 +55,10 @@ class FileBatchLoader:
 
     def next_files(self) -> list[Row]:
         """The next batch: the first files (path, landed_at, content_md5) in order that the ledger lacks."""
+        size = min(max(self.batch_size, self.ledger().count()), LARGEST_BATCH * self.batch_size)
         files = routed_sales_files(tables.landing_objects(self.spark, self.data_dir))
         pending = files.join(self.ledger().select("path"), "path", "left_anti")
-        return pending.orderBy("landed_at", "path").limit(self.batch_size).collect()
+        return pending.orderBy("landed_at", "path").limit(size).collect()
 
     def process_batch(self, attempt: str, files: list[Row]) -> list[str]:
         """Write the batch's output into the attempt's folders and return each file's status."""
@@ -85,7 +89,9 @@ class FileBatchLoader:
     def clean_lines(self, paths: list[str]) -> DataFrame:
         """Bronze rows of the given files."""
         raw = routing.routed_sales_lines(tables.sales_raw(self.spark, self.data_dir))
-        return cleaning.clean_sales(raw.where(F.col("input_file").isin(paths)), self.run_ts).select(*BRONZE_COLUMNS)
+        wanted = F.broadcast(self.spark.createDataFrame([(path,) for path in paths], "input_file string"))
+        near = raw.where(F.col("input_file").between(min(paths), max(paths)))  # lets the scan skip what holds other files only
+        return cleaning.clean_sales(near.join(wanted, "input_file", "left_semi"), self.run_ts).select(*BRONZE_COLUMNS)
 
 
 class BronzeLoader(FileBatchLoader):
@@ -93,8 +99,8 @@ class BronzeLoader(FileBatchLoader):
     digest as a file already loaded). Files without a digest are always loaded."""
 
     def process_batch(self, attempt, files):
-        digests = [f.content_md5 for f in files if f.content_md5 is not None]
-        known = self.ledger().where((F.col("status") == "loaded") & F.col("content_md5").isin(digests))
+        digests = self.spark.createDataFrame([(f.content_md5,) for f in files], "content_md5 string")
+        known = self.ledger().where("status = 'loaded'").join(digests, "content_md5", "left_semi")
         seen = {r.content_md5 for r in known.select("content_md5").distinct().collect()}
         statuses = []
         for f in files:
@@ -193,7 +199,11 @@ class BrandMonthRefresh(FileBatchLoader):
         feeding = brands.join(cells, "brand_name", "left_semi").select("CE_BRAND_FLVR")
         scope = (all_lines.join(cells.select("year", "month").distinct(), ["year", "month"], "left_semi")
                  .join(feeding, "CE_BRAND_FLVR", "left_semi").select(*BRONZE_COLUMNS))
-        fact = dimensions.fact_sales(scope, dim_brand, self.dim_channel, self.run_ts)
+        # A code with k raw names has k fact rows for each line. They are summed once and counted k times.
+        fact = dimensions.fact_sales(scope, None, self.dim_channel, self.run_ts, unique_keys=True)
+        sums = fact.groupBy("brand_id", F.date_trunc("month", "date").cast("timestamp_ntz").alias("date")).agg(F.sum("USD_VOLUME").alias("t"))
+        names = dim_brand.groupBy("brand_id").agg(F.count("*").cast("decimal(9,0)").alias("k"))
+        fact = sums.join(names, "brand_id").select("brand_id", "date", (F.col("t") * F.col("k")).alias("USD_VOLUME"))
         fresh = cells.join(kpis.sales_by_brand_month(fact, dim_brand), ["brand_name", "year", "month"], "left")
         fresh.select("brand_name", F.col("year").cast("bigint"), F.col("month").cast("bigint"),
                      F.col("total_sales_usd").cast("double")).write.parquet(self.folder("cells", attempt))

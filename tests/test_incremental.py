@@ -76,3 +76,9 @@ def test_brand_month_refresh_equals_full_recompute(spark, sf0001):
     got = incremental.incremental_brand_month_refresh(spark, sf0001, batch_size=3)
     want = gold.sales_by_brand_month(spark, sf0001)
     assert _rows(got) == _rows(want.select("brand_name", "year", "month", "total_sales_usd"))
+
+
+def test_batches_grow_with_what_is_loaded(spark, sf0001, scratch_dir):
+    job = incremental.BronzeLoader(spark, sf0001, scratch_dir + "/growing", 1, Layers(spark, sf0001).run_ts)
+    job.run(max_batches=3)
+    assert [r["count"] for r in job.ledger().groupBy("batch").count().orderBy("batch").collect()] == [1, 1, 2]

@@ -10,6 +10,7 @@ from pyspark.ml.recommendation import ALS
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from cellarflow.config import ensure_checkpoint_dir
 from cellarflow.functions import text
 from cellarflow.operators.ranking import numbered
 
@@ -57,10 +58,12 @@ def recommended_brands(purchases: DataFrame, n: int = 5, rank: int = 8, rounds:
     How often a buyer bought a brand says how sure it is to like it, and brands it never bought count as weak dislikes; buyers and brands get factors whose
     products come near to that. Brand factors are sent to every task: their number is the catalog's, not that of sales. Buyers of all brands get none.
     """
-    counts = purchases.groupBy("buyer", "brand").agg(F.log1p(F.count("*")).cast("float").alias("weight"))
-    buyers, brands = numbered(counts, "buyer"), numbered(counts, "brand")
-    ratings = counts.join(buyers, "buyer").join(brands, "brand")
     spark = purchases.sparkSession
+    ensure_checkpoint_dir(spark)
+    # Both are read several times, so they are kept instead of being made from all lines again.
+    counts = purchases.groupBy("buyer", "brand").agg(F.log1p(F.count("*")).cast("float").alias("weight")).checkpoint()
+    buyers, brands = numbered(counts, "buyer"), numbered(counts, "brand")
+    ratings = counts.join(buyers, "buyer").join(F.broadcast(brands), "brand").select("buyer", "buyer_number", "brand_number", "weight").checkpoint()
     if ratings.isEmpty():
         return spark.createDataFrame([], "buyer string, rank int, brand string, score double")
     model = ALS(userCol="buyer_number", itemCol="brand_number", ratingCol="weight", implicitPrefs=True, rank=rank, maxIter=rounds, regParam=doubt, alpha=trust, seed=seed).fit(ratings)
@@ -71,10 +74,14 @@ def recommended_brands(purchases: DataFrame, n: int = 5, rank: int = 8, rounds:
         names, numbers, factors = shared.value
         for rows in batches:
             scores = np.stack(rows.features.to_numpy()).astype(np.float32) @ factors.T
-            for i, bought in enumerate(rows.bought):
-                scores[i, np.searchsorted(numbers, bought)] = -np.inf
-            order = np.argsort(-scores, axis=1, kind="stable")[:, :n]
-            top = np.take_along_axis(scores, order, axis=1)
+            each = np.arange(len(rows))
+            scores[np.repeat(each, rows.bought.str.len()), np.searchsorted(numbers, np.concatenate(rows.bought.to_numpy()))] = -np.inf
+            order = np.empty((len(rows), min(n, len(names))), int)
+            top = np.empty(order.shape, np.float32)
+            for i in range(order.shape[1]):  # a few times the best is much less work than sorting all
+                order[:, i] = scores.argmax(axis=1)
+                top[:, i] = scores[each, order[:, i]]
+                scores[each, order[:, i]] = -np.inf
             found = pd.DataFrame({"buyer": np.repeat(rows.buyer.to_numpy(), order.shape[1]), "rank": np.tile(np.arange(1, order.shape[1] + 1), len(rows)), "brand": names[order].ravel(), "score": top.ravel().astype(float)})
             yield found[np.isfinite(found.score)]
 

@@ -75,3 +75,27 @@ def test_a_long_backlog_needs_few_batches(spark, scratch_dir):
     ingest.stream_bronze(ingest.landed_sales(spark, landing, most_batches=2), sink, os.path.join(scratch_dir, "ckpt"))
     assert ingest.read_sink(spark, sink).count() == 7 * len(FILE_A)
     assert sorted(d for d in os.listdir(sink) if d.startswith("batch_id=")) == ["batch_id=0", "batch_id=1"]
+
+
+def _three_batches(spark, scratch_dir):
+    landing = os.path.join(scratch_dir, "landing")
+    os.makedirs(landing)
+    for i, rows in enumerate([FILE_A, FILE_B, FILE_C]):
+        _land(landing, f"f{i}.parquet", rows, 1_000_000 + 60 * i)
+    return ingest.landed_sales(spark, landing), os.path.join(scratch_dir, "sink"), os.path.join(scratch_dir, "ckpt")
+
+
+def _count_cleaning(monkeypatch):
+    calls, clean = [], ingest.cleaning.clean_sales
+    monkeypatch.setattr(ingest.cleaning, "clean_sales", lambda *args, **kwargs: calls.append(1) or clean(*args, **kwargs))
+    return calls
+
+
+def test_bronze_cleaning_is_planned_once_for_all_batches(spark, scratch_dir, monkeypatch):
+    stream, sink, ckpt = _three_batches(spark, scratch_dir)
+    calls = _count_cleaning(monkeypatch)
+    ingest.stream_bronze(stream, sink, ckpt)
+    rows = ingest.read_sink(spark, sink)
+    assert rows.columns == ingest.BRONZE_STREAM_COLUMNS and rows.count() == 5
+    assert rows.select("LOADED_AT").distinct().count() == 3  # each batch has its own time
+    assert len(calls) == 1

@@ -99,3 +99,14 @@ def test_bronze_cleaning_is_planned_once_for_all_batches(spark, scratch_dir, mon
     assert rows.columns == ingest.BRONZE_STREAM_COLUMNS and rows.count() == 5
     assert rows.select("LOADED_AT").distinct().count() == 3  # each batch has its own time
     assert len(calls) == 1
+
+
+def test_quarantine_plans_its_checks_once_for_all_batches(spark, scratch_dir, monkeypatch):
+    stream, sink, ckpt = _three_batches(spark, scratch_dir)
+    valid = os.path.join(scratch_dir, "valid")
+    calls = _count_cleaning(monkeypatch)
+    ingest.quarantine(stream, spark.createDataFrame([("CINEMA",)], "TRADE_CHNL_DESC string"), sink, valid, ckpt)
+    failing = Counter((r.TRADE_CHNL_DESC, tuple(r.reasons)) for r in ingest.read_sink(spark, sink).collect())
+    assert failing == {("KIOSK", ("missing_amount", "unknown_channel")): 1, ("KIOSK", ("bad_amount", "unknown_channel")): 1}
+    assert sorted(float(r.USD_VOLUME) for r in ingest.read_sink(spark, valid).collect()) == [5.0, 10.0, 10.0]
+    assert len(calls) == 1

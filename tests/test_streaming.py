@@ -5,6 +5,7 @@ from collections import Counter
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+from pyspark.sql import functions as F
 
 from cellarflow.streaming import ingest
 
@@ -110,3 +111,18 @@ def test_quarantine_plans_its_checks_once_for_all_batches(spark, scratch_dir, mo
     assert failing == {("KIOSK", ("missing_amount", "unknown_channel")): 1, ("KIOSK", ("bad_amount", "unknown_channel")): 1}
     assert sorted(float(r.USD_VOLUME) for r in ingest.read_sink(spark, valid).collect()) == [5.0, 10.0, 10.0]
     assert len(calls) == 1
+
+
+def test_top_channels_work_out_the_channels_once_for_all_batches(spark, scratch_dir):
+    stream, sink, ckpt = _three_batches(spark, scratch_dir)
+    made = spark.sparkContext.accumulator(0)
+
+    @F.udf("string")
+    def label(text):
+        made.add(1)
+        return text
+
+    channels = spark.createDataFrame([("CINEMA",)], "label string").select(label("label").alias("TRADE_CHNL_DESC"))
+    ingest.top_channels(stream, channels, sink, ckpt)
+    assert [tuple(r) for r in ingest.read_sink(spark, sink, latest_only=True).collect()] == [("NORTH", 1, "CINEMA", 25.0)]
+    assert made.value == 1

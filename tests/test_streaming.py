@@ -126,3 +126,17 @@ def test_top_channels_work_out_the_channels_once_for_all_batches(spark, scratch_
     ingest.top_channels(stream, channels, sink, ckpt)
     assert [tuple(r) for r in ingest.read_sink(spark, sink, latest_only=True).collect()] == [("NORTH", 1, "CINEMA", 25.0)]
     assert made.value == 1
+
+
+def test_daily_state_stays_in_few_partitions(spark, scratch_dir):
+    stream, sink, ckpt = _three_batches(spark, scratch_dir)
+    before = spark.conf.get(ingest.SHUFFLE_PARTITIONS)
+    spark.conf.set(ingest.SHUFFLE_PARTITIONS, 20)
+    try:
+        ingest.daily_sales_with_watermark(stream, sink, ckpt, lateness="0 days")
+        assert spark.conf.get(ingest.SHUFFLE_PARTITIONS) == "20"
+    finally:
+        spark.conf.set(ingest.SHUFFLE_PARTITIONS, before)
+    days = {(r.distributor, str(r.day), r.total_sales_usd, r.n_lines) for r in ingest.read_sink(spark, sink).collect()}
+    assert days == {("NORTH", "2024-01-02", 20.0, 2), ("SOUTH", "2024-01-03", 0.0, 1), ("NORTH", "2024-01-05", 5.0, 1)}
+    assert len([d for d in os.listdir(os.path.join(ckpt, "state", "0")) if d.isdigit()]) == ingest.STATE_PARTITIONS

@@ -157,12 +157,13 @@ def tree_score(learned, text, least_divergence=0.02):
 
 
 @pytest.mark.parametrize("common_share", [2e-6, 0.05, 2])
-def test_scores_equal_plain_counts(spark, scratch_dir, common_share):
+@pytest.mark.parametrize("branch_words", [1 << 19, 30])
+def test_scores_equal_plain_counts(spark, scratch_dir, common_share, branch_words):
     random = np.random.default_rng(4)
     texts = [" ".join(random.choice(list("abcde"), 12, p=[0.4, 0.3, 0.1, 0.1, 0.1])) + " x y z" * (i % 3) for i in range(30)] + ["", "a", "new a b", "x y z"]
     rows = spark.createDataFrame([(i, t, i % 5 > 0) for i, t in enumerate(texts)], "id long, text string, learn boolean")
     learned = [t for i, t in enumerate(texts) if i % 5]
-    for r in score_texts(rows, "text", F.col("learn"), scratch_dir, common_share=common_share).collect():
+    for r in score_texts(rows, "text", F.col("learn"), scratch_dir, common_share=common_share, branch_words=branch_words).collect():
         assert r.score == pytest.approx(tree_score(learned, r.document.text))
 
 

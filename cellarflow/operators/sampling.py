@@ -28,7 +28,7 @@ def stratified_sample(df: DataFrame, stratum: str, fraction: float, seed: int, c
     cum = (buckets.withColumn("_cum", F.sum("_c").over(w)).join(sizes, stratum).withColumn("_k", want)
            .where((F.col("_cum") - F.col("_c") < F.col("_k")) & (F.col("_cum") >= F.col("_k")))
            .select(stratum, F.col("_b").alias("_edge"), (F.col("_k") - (F.col("_cum") - F.col("_c"))).alias("_take")))
-    marked = ranked.join(cum, stratum)
+    marked = ranked.join(F.broadcast(cum), stratum)  # one row for each stratum
     below = marked.where(F.col("_b") < F.col("_edge"))
     edge = marked.where(F.col("_b") == F.col("_edge"))
     order = Window.partitionBy(stratum).orderBy("_r", *[F.asc_nulls_first(c) for c in content_cols])

@@ -8,7 +8,7 @@ from collections import Counter, defaultdict
 import pytest
 from pyspark.sql import functions as F
 
-from cellarflow.operators import graph, stats
+from cellarflow.operators import graph, sampling, stats
 from cellarflow.operators.models import distributor_segments
 from cellarflow.operators.similarity import top_k_cosine_peers
 from cellarflow.plans import advanced
@@ -79,6 +79,18 @@ def test_outliers_match_brute_force(spark, request, folder):
     assert got == want and sum(want.values()) > 0
 
 
+def test_sample_leaves_lines_where_they_are(spark, capsys):
+    """Large strata aren't gathered in one task each, whatever sizes Spark expects."""
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        sample = sampling.stratified_sample(spark.range(1000).select(F.col("id") % 2, "id").toDF("s", "v"), "s", 0.01, 1, ["s", "v"])
+        sample.explain()
+        assert "BroadcastHashJoin" in capsys.readouterr().out
+        assert Counter(r.s for r in sample.collect()) == {0: 5, 1: 5}
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
 @pytest.mark.parametrize("folder", ["sf001", "odd"])
 def test_sample_sizes_exact_and_reproducible(spark, request, folder):
     sf001 = request.getfixturevalue(folder)

@@ -49,15 +49,17 @@ def exact_group_median(values: DataFrame, group_cols: list[str], value_col: str)
 def robust_outliers(lines: DataFrame, group_cols: list[str], value_col: str, min_lines: int = 20,
                     threshold: float = 3.5, scale: float = 1.4826) -> DataFrame:
     """Lines whose robust z-score (value - median) / (scale * MAD) exceeds the threshold in
-    absolute value, for groups with at least `min_lines` lines and a non-zero MAD."""
-    counted = lines.groupBy(*group_cols, value_col).agg(F.count(F.lit(1)).alias("_n"))
+    absolute value, for groups with at least `min_lines` lines and a non-zero MAD.
+
+    The lines are read twice, to count their values and to score them. All steps between work on the stored counts."""
+    counted = config.stored_once(lines.groupBy(*group_cols, value_col).agg(F.count(F.lit(1)).alias("_n")), "value-counts")
     sizes = counted.groupBy(*group_cols).agg(F.sum("_n").alias("_size")).where(F.col("_size") >= min_lines)
-    counted = counted.join(sizes.select(*group_cols), group_cols)
-    medians = exact_group_median(counted, group_cols, value_col)
+    counted = config.stored_once(counted.join(sizes.select(*group_cols), group_cols), "kept-counts")
+    medians = config.stored_once(exact_group_median(counted, group_cols, value_col), "medians")
     devs = (counted.join(medians, group_cols)
             .groupBy(*group_cols, F.abs(F.col(value_col) - F.col("median")).alias("_dev"))
             .agg(F.sum("_n").alias("_n")))
-    mads = exact_group_median(devs, group_cols, "_dev").withColumnRenamed("median", "mad")
+    mads = exact_group_median(config.stored_once(devs, "deviations"), group_cols, "_dev").withColumnRenamed("median", "mad")
     stats = medians.join(mads, group_cols).where(F.col("mad") != 0)
     z = (F.col(value_col).cast("double") - F.col("median").cast("double")) / (F.lit(scale) * F.col("mad").cast("double"))
     scored = lines.join(stats, group_cols).withColumn("robust_z", z)

@@ -15,26 +15,28 @@ REFERENCES = {"fact_sale_ids": {"brand_id": "dim_brand", "distributor_id": "dim_
 def check_keys(tables: dict[str, DataFrame], identifiers: dict[str, str] = IDENTIFIERS, references: dict[str, dict[str, str]] = REFERENCES) -> DataFrame:
     """One row for each declared key and test: identifiers are present and unique, references are found in the table they name. Null references pass.
 
-    Every table is read once; its rows are reduced to the number of times that each value of a key occurs.
+    Every table is read once. One aggregation counts, for each value of an identifier, the rows that have it and those that refer to it by each key.
     """
     spark = next(iter(tables.values())).sparkSession
+    uses = {name: [(name, column)] for name, column in identifiers.items()}  # the identifier itself, then the keys that refer to it
+    for name, columns in references.items():
+        for column, target in columns.items():
+            uses[target].append((name, column))
 
     def values(name: str) -> DataFrame:
-        columns = {identifiers[name]: None, **references.get(name, {})}
-        keys = F.array(*(F.struct(F.lit(c).alias("column_name"), F.col(c).cast("string").alias("value"), F.lit(t).cast("string").alias("target")) for c, t in columns.items()))
-        return tables[name].select(F.lit(name).alias("table_name"), F.explode(keys).alias("k")).select("table_name", "k.*")
-
-    counts = reduce(DataFrame.unionByName, map(values, identifiers)).groupBy("table_name", "column_name", "target", "value").agg(F.count("*").alias("n"))
-    is_null = F.col("value").isNull()
-    own = counts.where("target is null").groupBy("table_name", "column_name").agg(
-        F.sum("n").alias("n_rows"), F.sum(F.when(is_null, F.col("n"))).alias("not_null"), F.sum(F.when(~is_null & (F.col("n") > 1), F.col("n"))).alias("unique"))
-    members = counts.where("target is null and value is not null").select(F.col("table_name").alias("target"), "value", F.lit(True).alias("found"))
-    orphans = counts.where("target is not null").join(members, ["target", "value"], "left").groupBy("table_name", "column_name").agg(
-        F.sum("n").alias("n_rows"), F.sum(F.when(~is_null & F.col("found").isNull(), F.col("n"))).alias("foreign_key"))
-    results = own.unpivot(["table_name", "column_name", "n_rows"], ["not_null", "unique"], "test", "n_failing").unionByName(
-        orphans.unpivot(["table_name", "column_name", "n_rows"], ["foreign_key"], "test", "n_failing"))
-    declared = [(t, c, test) for t, c in identifiers.items() for test in ("not_null", "unique")] + [(t, c, "foreign_key") for t, of in references.items() for c in of]
-    tests = spark.createDataFrame(declared, "table_name string, column_name string, test string")
+        keys = [F.struct(F.lit(target).alias("target"), F.lit(place).alias("place"), F.col(column).cast("string").alias("value"))
+                for target, of in uses.items() for place, (table, column) in enumerate(of) if table == name]
+        return tables[name].select(F.explode(F.array(*keys)).alias("k")).select("k.*")
+
+    places = range(max(map(len, uses.values())))
+    counts = reduce(DataFrame.unionByName, map(values, identifiers)).groupBy("target", "value").agg(*(F.count_if(F.col("place") == i).alias(f"n{i}") for i in places))
+    known = F.col("value").isNotNull()
+    failing = [(0, "not_null", ~known), (0, "unique", known & (F.col("n0") > 1)), *((i, "foreign_key", known & (F.col("n0") == 0)) for i in places[1:])]
+    sums = counts.groupBy("target").agg(*(F.struct(F.lit(i).alias("place"), F.lit(test).alias("test"), F.sum(f"n{i}").alias("n_rows"), F.sum(F.when(fails, F.col(f"n{i}"))).alias("n_failing")).alias(f"{test}{i}")
+                                          for i, test, fails in failing))
+    results = sums.select("target", F.explode(F.array(*(f"{test}{i}" for i, test, _ in failing))).alias("r")).select("target", "r.*")
+    declared = [(table, column, test, target, i) for target, of in uses.items() for i, (table, column) in enumerate(of) for test in (["foreign_key"] if i else ["not_null", "unique"])]
+    tests = spark.createDataFrame(declared, "table_name string, column_name string, test string, target string, place int")
     zero = lambda c: F.coalesce(c, F.lit(0)).cast("bigint").alias(c)
-    return tests.join(results, ["table_name", "column_name", "test"], "left").select(
+    return tests.join(results, ["target", "place", "test"], "left").select(
         "table_name", "column_name", "test", zero("n_rows"), zero("n_failing"), (F.coalesce("n_failing", F.lit(0)) == 0).alias("passed"))

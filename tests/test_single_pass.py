@@ -2,7 +2,7 @@
 
 from decimal import Decimal
 
-from cellarflow.operators import stats
+from cellarflow.operators import key_tests, stats
 
 
 def watched(frame):
@@ -23,3 +23,12 @@ def test_outliers_read_the_lines_twice(spark):
     found = stats.robust_outliers(lines, ["code"], "amount").collect()
     assert [(r.code, r.amount, r.median, r.mad) for r in found] == [("a", 500, 3, 2)]
     assert seen.value == 2 * len(rows)
+
+
+def test_key_tests_read_each_table_once(spark):
+    dim, dim_seen = watched(spark.createDataFrame([(1,), (2,), (2,), (None,)], "id int"))
+    fact, fact_seen = watched(spark.createDataFrame([(1, 1, 2), (2, 3, 2), (3, None, 4)], "n int, dim_id int, other_id int"))
+    found = key_tests.check_keys({"dim": dim, "fact": fact}, {"dim": "id", "fact": "n"}, {"fact": {"dim_id": "dim", "other_id": "dim"}}).collect()
+    assert {(r.column_name, r.test, r.n_rows, r.n_failing) for r in found} == {
+        ("id", "not_null", 4, 1), ("id", "unique", 4, 2), ("n", "not_null", 3, 0), ("n", "unique", 3, 0), ("dim_id", "foreign_key", 3, 1), ("other_id", "foreign_key", 3, 1)}
+    assert (dim_seen.value, fact_seen.value) == (4, 3)

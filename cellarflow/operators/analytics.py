@@ -23,6 +23,12 @@ def line_brand(bronze: DataFrame) -> Column:
     return text.brand_and_flavor(F.col("BRAND_NM"))[0]
 
 
+def brand_totals(bronze: DataFrame, **keys: Column) -> DataFrame:
+    """Exact totals `t` per brand and `keys`. Lines are summed by raw name first, so that names are split once for each sum and not for each line."""
+    sums = bronze.groupBy("BRAND_NM", *(c.alias(name) for name, c in keys.items())).agg(F.sum(USD).alias("t"))
+    return sums.groupBy(*keys, line_brand(sums).alias("brand")).agg(F.sum("t").alias("t"))
+
+
 def sales_by_distributor_month(bronze: DataFrame) -> DataFrame:
     d = F.col("DATE")
     return (bronze.groupBy(F.col("BTLR_ORG_LVL_C_DESC").alias("distributor"),
@@ -42,9 +48,8 @@ def sales_by_region_month(bronze: DataFrame, region_col: str = "REGION") -> Data
 def brand_month_totals(bronze: DataFrame) -> DataFrame:
     """Exact monthly totals per line brand: (brand, year, month, month_total decimal)."""
     d = F.col("DATE")
-    return (bronze.groupBy(line_brand(bronze).alias("brand"), calendar.year(d).alias("year"),
-                           calendar.month(d).alias("month"))
-            .agg(F.sum(USD).alias("month_total")))
+    totals = brand_totals(bronze, year=calendar.year(d), month=calendar.month(d))
+    return totals.select("brand", "year", "month", F.col("t").alias("month_total"))
 
 
 def _by_month(frame_start: int, frame_end: int):

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from cellarflow.config import stored_once
 from cellarflow.operators import ranking
 from cellarflow.operators.ranking import numbered
 
@@ -55,8 +56,10 @@ def pair_dot_products(vec: DataFrame, block: int = BLOCK) -> DataFrame:
 
 
 def top_k_cosine_peers(vectors: DataFrame, entity: str, dim: str, value: str, k: int = 5, block: int = BLOCK) -> DataFrame:
-    """Each entity's `k` most similar others, ties by name; entities whose values are all 0 take no part."""
-    vec = vectors.select(F.col(entity).alias("e"), F.col(dim).alias("d"), F.col(value).cast("double").alias("v")).where("v != 0")
+    """Each entity's `k` most similar others, ties by name; entities whose values are all 0 take no part.
+
+    The vectors are stored first: numbering, norms and products all read them, and what they come from may be long to work out."""
+    vec = stored_once(vectors.select(F.col(entity).alias("e"), F.col(dim).alias("d"), F.col(value).cast("double").alias("v")).where("v != 0"), "vectors")
     norms = vec.groupBy("e").agg(F.sqrt(F.sum(F.col("v") * F.col("v"))).alias("norm"))
     dots = pair_dot_products(vec, block)
     na = norms.select(F.col("e").alias("a"), F.col("norm").alias("na"))

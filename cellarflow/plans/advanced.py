@@ -37,7 +37,5 @@ def stratified_audit_sample(spark: SparkSession, data_dir: str, seed: int = 42,
 def brand_mix_similarity(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each distributor, the five with the most similar brand sales mix (cosine)."""
     bronze = Layers(spark, data_dir).sales_bronze
-    vectors = (bronze.groupBy(F.col("BTLR_ORG_LVL_C_DESC").alias("distributor"),
-                              analytics.line_brand(bronze).alias("brand"))
-               .agg(F.sum("USD_VOLUME").alias("total")))
-    return similarity.top_k_cosine_peers(vectors, "distributor", "brand", "total", 5)
+    vectors = analytics.brand_totals(bronze, distributor=F.col("BTLR_ORG_LVL_C_DESC"))
+    return similarity.top_k_cosine_peers(vectors, "distributor", "brand", "t", 5)

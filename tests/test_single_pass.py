@@ -2,7 +2,7 @@
 
 from decimal import Decimal
 
-from cellarflow.operators import key_tests, stats
+from cellarflow.operators import key_tests, similarity, stats
 
 
 def watched(frame):
@@ -32,3 +32,10 @@ def test_key_tests_read_each_table_once(spark):
     assert {(r.column_name, r.test, r.n_rows, r.n_failing) for r in found} == {
         ("id", "not_null", 4, 1), ("id", "unique", 4, 2), ("n", "not_null", 3, 0), ("n", "unique", 3, 0), ("dim_id", "foreign_key", 3, 1), ("other_id", "foreign_key", 3, 1)}
     assert (dim_seen.value, fact_seen.value) == (4, 3)
+
+
+def test_similar_vectors_are_worked_out_once(spark):
+    vectors, seen = watched(spark.createDataFrame([("a", "x", 1.0), ("b", "x", 2.0), ("c", "y", 1.0)], "name string, part string, v double"))
+    found = similarity.top_k_cosine_peers(vectors, "name", "part", "v", 1).collect()
+    assert {(r.name, r.peer, r.similarity) for r in found} == {("a", "b", 1.0), ("b", "a", 1.0), ("c", "a", 0.0)}
+    assert seen.value == 3

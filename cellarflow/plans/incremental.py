@@ -141,8 +141,8 @@ class BrandUpsert(FileBatchLoader):
         firsts = (rows.groupBy("CE_BRAND_FLVR", "BRAND_NM")
                   .agg(F.min(F.struct("seq", "INPUT_FILE")).alias("first")))
         existing = self.dim()
-        new = firsts.join(existing, (firsts["CE_BRAND_FLVR"] == existing["CE_BRAND_FLVR"])
-                          & firsts["BRAND_NM"].eqNullSafe(existing["BRAND_NM"]), "left_anti")
+        new = config.stored_once(firsts.join(existing, (firsts["CE_BRAND_FLVR"] == existing["CE_BRAND_FLVR"])
+                                             & firsts["BRAND_NM"].eqNullSafe(existing["BRAND_NM"]), "left_anti"), "new-brands")
         members = dimensions.brand_members(new.select("CE_BRAND_FLVR", "BRAND_NM"))
         out = members.join(new.select("CE_BRAND_FLVR", "BRAND_NM", F.col("first.INPUT_FILE").alias("first_seen_file")),
                            (members["CE_BRAND_FLVR"] == new["CE_BRAND_FLVR"]) & members["BRAND_NM"].eqNullSafe(new["BRAND_NM"]))

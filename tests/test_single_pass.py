@@ -3,6 +3,7 @@
 from decimal import Decimal
 
 from cellarflow.operators import key_tests, similarity, stats
+from cellarflow.plans import incremental
 
 
 def watched(frame):
@@ -39,3 +40,16 @@ def test_similar_vectors_are_worked_out_once(spark):
     found = similarity.top_k_cosine_peers(vectors, "name", "part", "v", 1).collect()
     assert {(r.name, r.peer, r.similarity) for r in found} == {("a", "b", 1.0), ("b", "a", 1.0), ("c", "a", 0.0)}
     assert seen.value == 3
+
+
+def test_brand_upsert_cleans_each_batch_once(spark, sf0001, scratch_dir, monkeypatch):
+    clean, counts = incremental.BrandUpsert.clean_lines, []
+
+    def noted(self, paths):
+        lines, seen = watched(clean(self, paths))
+        counts.append((clean(self, paths).count(), seen))
+        return lines
+
+    monkeypatch.setattr(incremental.BrandUpsert, "clean_lines", noted)
+    incremental.dim_brand_upsert(spark, sf0001, scratch_dir).collect()
+    assert counts and all(seen.value == n for n, seen in counts)

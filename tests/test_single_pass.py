@@ -2,7 +2,7 @@
 
 from decimal import Decimal
 
-from cellarflow.operators import key_tests, similarity, stats
+from cellarflow.operators import key_tests, models, similarity, stats
 from cellarflow.plans import incremental
 
 
@@ -53,3 +53,10 @@ def test_brand_upsert_cleans_each_batch_once(spark, sf0001, scratch_dir, monkeyp
     monkeypatch.setattr(incremental.BrandUpsert, "clean_lines", noted)
     incremental.dim_brand_upsert(spark, sf0001, scratch_dir).collect()
     assert counts and all(seen.value == n for n, seen in counts)
+
+
+def test_forecast_reads_the_months_once(spark):
+    months, seen = watched(spark.createDataFrame([("a", 2024, 11, 3.0), ("a", 2025, 1, 3.0)], "brand string, year long, month long, month_total double"))
+    found = models.monthly_forecast(months, 1).collect()
+    assert [(r.year, r.month, round(r.forecast_usd, 6), r.n_history_months) for r in found] == [(2025, 2, 2.0, 3)]
+    assert seen.value == 2

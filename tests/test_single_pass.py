@@ -2,7 +2,7 @@
 
 from decimal import Decimal
 
-from cellarflow.operators import key_tests, models, similarity, stats
+from cellarflow.operators import files, key_tests, models, similarity, stats
 from cellarflow.plans import incremental
 
 
@@ -60,3 +60,9 @@ def test_forecast_reads_the_months_once(spark):
     found = models.monthly_forecast(months, 1).collect()
     assert [(r.year, r.month, round(r.forecast_usd, 6), r.n_history_months) for r in found] == [(2025, 2, 2.0, 3)]
     assert seen.value == 2
+
+
+def test_lines_are_compared_by_short_keys(spark):
+    rows = spark.createDataFrame([("a", None), ("a", ""), ("a", "b"), ("a", "b")], "x string, y string")
+    keys = [bytes(r[0]) for r in rows.select(files.content_key(["x", "y"])).collect()]
+    assert {len(k) for k in keys} == {16} and len(set(keys)) == 3 and keys[2] == keys[3]

@@ -66,3 +66,12 @@ def test_lines_are_compared_by_short_keys(spark):
     rows = spark.createDataFrame([("a", None), ("a", ""), ("a", "b"), ("a", "b")], "x string, y string")
     keys = [bytes(r[0]) for r in rows.select(files.content_key(["x", "y"])).collect()]
     assert {len(k) for k in keys} == {16} and len(set(keys)) == 3 and keys[2] == keys[3]
+
+
+def test_segments_read_the_lines_once(spark):
+    rows = [("d1", "shop", "COLA", Decimal(2)), ("d1", "shop", "COLA ZERO", Decimal(-1)), ("d2", "bar", None, Decimal(5))]
+    lines, seen = watched(spark.createDataFrame(rows, "BTLR_ORG_LVL_C_DESC string, TRADE_CHNL_DESC string, BRAND_NM string, USD_VOLUME decimal(18,4)"))
+    channels = spark.createDataFrame([("shop", "GROCERY")], "TRADE_CHNL_DESC string, TRADE_GROUP_DESC string")
+    found = models.distributor_segments(lines, channels, 2).collect()
+    assert {(r.distributor, r.n_lines, r.abs_sales_usd) for r in found} == {("d1", 2, 3.0), ("d2", 1, 5.0)}
+    assert seen.value == len(rows)

@@ -38,7 +38,7 @@ def connected_components(edges: DataFrame, node: str, via: str) -> DataFrame:
     Returns (node, component) where component is the smallest node in the component.
     Nodes that share a value are each linked to the smallest of them, not to each other.
     """
-    edges = edges.select(node, via).distinct()
+    edges = config.stored_once(edges.select(node, via).distinct(), "edges")
     least = edges.groupBy(via).agg(F.min(node).alias("b"))
     found = linked_components(edges.join(least, via).select(F.col(node).alias("a"), "b")).withColumnRenamed("node", node)
     return edges.select(node).distinct().join(found, node, "left").select(node, F.coalesce("component", node).alias("component"))
@@ -50,7 +50,8 @@ def brand_code_families(bronze: DataFrame) -> DataFrame:
     from cellarflow.functions import text
 
     stripped = text.strip_whitespace(F.col("BRAND_NM"))
-    edges = (bronze.where((F.col("CE_BRAND_FLVR") != "UNKNOWN") & F.col("BRAND_NM").isNotNull()
+    pairs = bronze.select("CE_BRAND_FLVR", "BRAND_NM").distinct()  # names are normalized once each, not on every line
+    edges = (pairs.where((F.col("CE_BRAND_FLVR") != "UNKNOWN") & F.col("BRAND_NM").isNotNull()
                           & (stripped != "") & (stripped != "nan"))
              .select("CE_BRAND_FLVR", text.normalized_brand_name(F.col("BRAND_NM")).alias("name")))
     comps = connected_components(edges, "CE_BRAND_FLVR", "name")

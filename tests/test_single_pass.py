@@ -2,7 +2,7 @@
 
 from decimal import Decimal
 
-from cellarflow.operators import files, key_tests, models, similarity, stats
+from cellarflow.operators import files, graph, key_tests, models, similarity, stats
 from cellarflow.plans import incremental
 
 
@@ -75,3 +75,11 @@ def test_segments_read_the_lines_once(spark):
     found = models.distributor_segments(lines, channels, 2).collect()
     assert {(r.distributor, r.n_lines, r.abs_sales_usd) for r in found} == {("d1", 2, 3.0), ("d2", 1, 5.0)}
     assert seen.value == len(rows)
+
+
+def test_code_families_read_the_lines_once(spark):
+    rows = [("1", "Cola"), ("2", " cola"), ("2", "Lime"), ("3", "Lemon"), ("UNKNOWN", "Lemon")]
+    lines, seen = watched(spark.createDataFrame(rows, "CE_BRAND_FLVR string, BRAND_NM string"))
+    found = graph.brand_code_families(lines).collect()
+    assert {(r.CE_BRAND_FLVR, r.family_id, r.family_size) for r in found} == {("1", "1", 2), ("2", "1", 2), ("3", "3", 1)}
+    assert seen.value == len(rows)
